@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators import scd
+from dimflow.operators.changes import BatchReplay
 from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.operators.merge import SOURCE, Insert, Update, keyed_merge
 from dimflow.operators.windows import interval_overlap_pairs
@@ -345,3 +346,31 @@ CUSTOMER_HISTORY_SORTED_SQL = """
 SELECT customer_id, name, address, is_current, effective_ts, end_ts FROM customer_versions
 ORDER BY customer_id, effective_ts, is_current, end_ts
 """
+
+
+# ---------------------------------------------------------------- batch replay
+
+
+BATCH_ORDER = ["effective_ts", "location", "address", "name"]
+
+
+def type2_batch_step(dim: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """One feed batch as a type 2 merge: reduce within the batch, then merge."""
+    source = latest_per_key(batch_rows, [KEY], BATCH_ORDER)
+    return scd.type2_merge(dim, source, KEY, tracked=["address"], attributes=["name", "address"])
+
+
+def customer_type2_batch_replay(
+    spark: SparkSession, base: str, root: str | None = None, stop_after: int | None = None
+) -> DataFrame:
+    """Apply the feed batch by batch as successive type 2 merges.
+
+    The dimension is published after every batch and the log records the
+    batch applied, so passing the ``root`` of a stopped run resumes it at
+    the next unapplied batch.
+    """
+    replay = BatchReplay(
+        spark, root or new_run_dir(spark, "customer_type2_batch_replay"), [KEY], "batch_no", type2_batch_step
+    )
+    replay.start(read_table(spark, base, "customer_versions"))
+    return replay.run(read_table(spark, base, "customer_feed"), stop_after=stop_after)
