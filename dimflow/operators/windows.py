@@ -100,3 +100,104 @@ def pct_change(value: Column, previous: Column) -> Column:
     raise there).
     """
     return F.try_divide((value - previous).cast("double"), previous.cast("double"))
+
+
+def ranks_by_histogram(
+    df: DataFrame,
+    partition: Sequence[str],
+    value: str,
+    descending: bool = False,
+    nulls_first: bool = True,
+    rank: str | None = "rank",
+    dense_rank: str | None = None,
+    percent_rank: str | None = None,
+) -> DataFrame:
+    """``rank``, ``dense_rank`` and ``percent_rank`` of ``value`` within ``partition``.
+
+    Same results as the window functions ordered by ``value`` alone, ties
+    kept. Instead of sorting every row of a partition in one task, rows are
+    first counted per distinct ``(partition, value)`` with a partially
+    aggregated ``groupBy``; the ranking window then runs over that histogram,
+    whose size is the number of distinct values, and the ranks are joined
+    back on a NULL-safe key. A partition holding a large share of the rows
+    therefore costs no more than one holding a few.
+    """
+    v = F.col(value)
+    if descending:
+        order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
+    else:
+        order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
+    hist = df.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_count"))
+    w = Window.partitionBy(*partition).orderBy(order)
+    before = F.coalesce(
+        F.sum("_count").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    ranked = hist.withColumn("_rank", (before + 1).cast("int"))
+    ranked = ranked.withColumn("_dense", F.row_number().over(w).cast("int"))
+    total = F.sum("_count").over(Window.partitionBy(*partition))
+    ranked = ranked.withColumn(
+        "_pct",
+        F.when(total <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (total - 1)),
+    )
+    keys = [*partition, value]
+    right = ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_rank", "_dense", "_pct")
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(right[f"_h_{k}"])
+        cond = c if cond is None else cond & c
+    joined = df.join(right, cond, "inner")
+    out = [F.col(c) for c in df.columns]
+    if rank:
+        out.append(F.col("_rank").alias(rank))
+    if dense_rank:
+        out.append(F.col("_dense").alias(dense_rank))
+    if percent_rank:
+        out.append(F.col("_pct").cast("double").alias(percent_rank))
+    return joined.select(*out)
+
+
+def first_in_partition(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Attach to every row the ``value`` of its partition's first row in ``order``.
+
+    ``order`` must be given as sort keys that grow with priority, e.g. for
+    "age descending, NULL last, then id ascending" pass ``[age, -id]``:
+    the first row is the one with the greatest key tuple (NULL lowest). The
+    winner is found with a partially aggregated ``max`` per partition and
+    joined back on a NULL-safe key, so a hot partition is never sorted in
+    one task.
+    """
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("_v"))
+    firsts = df.groupBy(*partition).agg(F.max(packed)["_v"].alias(name))
+    right = firsts.select(*[F.col(p).alias(f"_f_{p}") for p in partition], name)
+    cond = None
+    for p in partition:
+        c = df[p].eqNullSafe(right[f"_f_{p}"])
+        cond = c if cond is None else cond & c
+    return df.join(right, cond, "left").select(*df.columns, name)
+
+
+def running_last(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    unique_order: bool = False,
+) -> DataFrame:
+    """``last(value)`` over the default running frame of ``order`` within ``partition``.
+
+    The default frame runs from the partition's first row to the current
+    row's last peer, so the result is the value of a row tied with the
+    current one. When ``unique_order`` declares that the order has no ties,
+    that row is the current row and no window is needed.
+    """
+    if unique_order:
+        return df.withColumn(name, F.col(value))
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return df.withColumn(name, F.last(value).over(w))

@@ -45,9 +45,9 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
@@ -63,11 +63,7 @@ def _spark_rows(df: DataFrame):
             cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(f.name))
         else:
             cols.append(F.col(f.name))
-    return [_norm(tuple(r)) for r in df.select(*cols).collect()]
-
-
-def _fix_spark_ts(rows):
-    return rows
+    return [tuple(_norm(x) for x in r) for r in df.select(*cols).collect()]
 
 
 def assert_same_rows(df: DataFrame, base: str, sql: str, ordered: bool = False) -> int:
@@ -77,6 +73,7 @@ def assert_same_rows(df: DataFrame, base: str, sql: str, ordered: bool = False)
     names = [d[0] for d in ref.description]
     expected = [_norm(tuple(r)) for r in ref.fetchall()]
     got = _spark_rows(df)
+    expected = [tuple(r) for r in expected]
     assert [n.lower() for n in df.columns] == [n.lower() for n in names], (df.columns, names)
     if not ordered:
         expected.sort(key=_sort_key)
