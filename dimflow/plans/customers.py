@@ -24,7 +24,7 @@ from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.operators.merge import SOURCE, Insert, Update, keyed_merge
 from dimflow.operators.windows import interval_overlap_pairs
 from dimflow.session import new_run_dir
-from dimflow.sources.publish import publish_result
+from dimflow.sources.publish import publish, publish_result
 from dimflow.sources.tables import append_rows, read_table, recreate_table
 
 KEY = "customer_id"
@@ -266,7 +266,8 @@ def customer_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
         ),
     )
     rejected = checked.where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
-    return publish_result(spark, "customer_feed_quarantine", "customer_feed_quarantine", rejected)
+    accepted = checked.where(F.col("reason").isNull()).select(*feed.columns)
+    return publish(spark, "customer_feed_quarantine", "customer_feed_accepted", accepted, rejected).quarantine
 
 
 CUSTOMER_FEED_QUARANTINE_SQL = """

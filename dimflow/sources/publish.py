@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.session import new_run_dir
 from dimflow.sources.tables import VersionedTable
 
 
-def publish_result(
+@dataclass(frozen=True)
+class Published:
+    """A published table state and the rows quarantined with it."""
+
+    root: str
+    state: DataFrame
+    quarantine: DataFrame | None
+
+
+def publish(
     spark: SparkSession,
     job: str,
     table: str,
     df: DataFrame,
     quarantine: DataFrame | None = None,
     run_dir: str | None = None,
-) -> DataFrame:
+) -> Published:
     """Write ``df`` (and its quarantined rows) as the next state of ``table``.
 
     The quarantine, when given, is written first to a folder of its own and
     named in the log entry of the new state, so the clean table and the rows
-    set aside are published together. Returns the published state read back
+    set aside become visible together. The returned frames are read back
     from storage, which also cuts the lineage of ``df``.
     """
     run_dir = run_dir or new_run_dir(spark, job)
@@ -31,12 +42,17 @@ def publish_result(
         quarantine.write.mode("errorifexists").parquet(folder)
         attachments["quarantine"] = folder
     versioned.publish(df, attachments=attachments)
-    return versioned.read()
+    rejected = spark.read.parquet(attachments["quarantine"]) if quarantine is not None else None
+    return Published(versioned.root, versioned.read(), rejected)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined rows published with the newest state of the table at ``root``."""
-    head = VersionedTable(spark, root).head()
-    if head is None or "quarantine" not in head[2]:
-        raise LookupError(f"no quarantine published under {root}")
-    return spark.read.parquet(head[2]["quarantine"])
+def publish_result(
+    spark: SparkSession,
+    job: str,
+    table: str,
+    df: DataFrame,
+    quarantine: DataFrame | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """:func:`publish`, returning the published state."""
+    return publish(spark, job, table, df, quarantine, run_dir).state
