@@ -43,9 +43,13 @@ def type0_append(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     keys are de-duplicated before the anti join, so a key repeated many times
     in the target costs one row per map task in the shuffle.
     """
+    return target.unionByName(type0_new_rows(target, source, keys).select(*target.columns))
+
+
+def type0_new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key equals no target key (NULL keys included)."""
     known = target.select(*keys).dropna().distinct()
-    new_rows = source.join(known, list(keys), "left_anti")
-    return target.unionByName(new_rows.select(*target.columns))
+    return source.join(known, list(keys), "left_anti")
 
 
 def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
