@@ -11,11 +11,15 @@ Delay statistics count only rows that were not cancelled and have a value.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow.functions.dates import days_between
 from dimflow.operators.windows import global_row_number, pct_change
+from dimflow.sources import csv
 from dimflow.sources.profile import scan_profile
 from dimflow.sources.publish import publish
 from dimflow.sources.sinks import drain
@@ -310,3 +314,55 @@ SELECT strftime(flight_date, '%Y-%m') AS month, (SELECT origin FROM hub) AS hub,
        (count(*) FILTER (WHERE origin = (SELECT origin FROM hub)))::DOUBLE / count(*) AS share
 FROM flights GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- delimited files
+
+# The flights table's column types, which an ingested file is cast to.
+FLIGHTS_DDL = (
+    "flight_date DATE, airline STRING, carrier STRING, flight_number INT, tail_number STRING, "
+    "origin STRING, dest STRING, crs_dep_time INT, dep_time INT, dep_delay DOUBLE, arr_time INT, "
+    "arr_delay DOUBLE, cancelled BOOLEAN, cancellation_code STRING, diverted BOOLEAN, "
+    "crs_elapsed_time DOUBLE, air_time DOUBLE, distance DOUBLE"
+)
+# Input split caps compared when sizing scans of a large delimited file, in MiB:
+# the stock default and three hand-picked alternatives.
+SPLIT_CAPS_MIB = (128, 384, 160, 178)
+
+
+def flights_schema() -> T.StructType:
+    return T.StructType.fromDDL(FLIGHTS_DDL)
+
+
+def ingest_flights_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a flights CSV with a header and inferred types, cast to the flights schema.
+
+    Every row and column is evaluated once through the discarding sink (a
+    full scan, as the timing harness needs); the conformed frame is returned.
+    """
+    inferred = csv.infer_schema(spark, path)
+    rows = csv.conform(csv.read_csv(spark, path, inferred), flights_schema())
+    drain(rows)
+    return rows
+
+
+def split_scan_report(
+    spark: SparkSession, path: str, caps_mib: tuple[int, ...] = SPLIT_CAPS_MIB
+) -> DataFrame:
+    """Scan the CSV under ``path`` once per split cap; report partitions, rows and seconds.
+
+    Schema inference runs once, before and apart from the timed scans. Each
+    scan runs inside its own scoped cap, so the setting is restored after it.
+    """
+    inferred = csv.infer_schema(spark, path)
+    report = []
+    for cap in caps_mib:
+        with csv.split_size(spark, cap * csv.MIB):
+            scan = csv.conform(csv.read_csv(spark, path, inferred), flights_schema())
+            partitions = csv.scan_partitions(scan)
+            started = time.perf_counter()
+            rows = drain(scan)
+            seconds = time.perf_counter() - started
+        report.append((cap, partitions, rows, seconds))
+    schema = "split_cap_mib int, partitions int, row_count bigint, seconds double"
+    return spark.createDataFrame(report, schema)
