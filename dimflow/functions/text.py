@@ -28,6 +28,6 @@ def space_tokens(line: Column) -> Column:
 
 def normalized_words(line: Column) -> Column:
     """Array of the normalized words of ``line`` (empty for NULL)."""
-    pieces = F.split(F.trim(F.coalesce(line, F.lit("")), " "), WHITESPACE_RUN, -1)
+    pieces = F.split(F.coalesce(line, F.lit("")), WHITESPACE_RUN, -1)
     cleaned = F.transform(pieces, lambda w: F.regexp_replace(F.lower(w), EDGE_PUNCTUATION, ""))
     return F.filter(cleaned, lambda w: w != "")
