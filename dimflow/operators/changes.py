@@ -66,9 +66,20 @@ class BatchReplay:
         self.keys = list(keys)
         self.batch_column = batch_column
         self.step = step
+        self._head = None
+
+    def head(self) -> tuple[int, str, dict] | None:
+        """Newest published ``(version, folder, attachments)``.
+
+        Read from the log once, then kept up to date by :meth:`apply`; a
+        replay root has one writer at a time.
+        """
+        if self._head is None:
+            self._head = self.table.head()
+        return self._head
 
     def last_applied(self) -> int | None:
-        head = self.table.head()
+        head = self.head()
         if head is None:
             return None
         batch = head[2].get(BATCH_ATTACHMENT, "")
@@ -76,24 +87,23 @@ class BatchReplay:
 
     def start(self, initial: DataFrame) -> None:
         """Publish the initial state unless a previous run already did."""
-        if self.table.head() is None:
+        if self.head() is None:
             self.table.publish(initial, version=0, attachments={BATCH_ATTACHMENT: ""})
+            self._head = None
 
     def apply(self, batch_no: int, rows: DataFrame) -> bool:
         """Apply batch ``batch_no`` unless it (or a later batch) is already applied."""
-        head = self.table.head()
         last = self.last_applied()
         if last is not None and batch_no <= last:
             return False
+        version, folder, _ = self.head()
         keyed, null_keys = non_null_key(rows, self.keys)
-        state = self.spark.read.parquet(head[1])
+        state = self.spark.read.parquet(folder)
         quarantine = self.table.new_folder(f"quarantine-b{batch_no}")
         null_keys.write.mode("errorifexists").parquet(quarantine)
-        self.table.publish(
-            self.step(state, keyed),
-            version=head[0] + 1,
-            attachments={BATCH_ATTACHMENT: str(batch_no), QUARANTINE_ATTACHMENT: quarantine},
-        )
+        attachments = {BATCH_ATTACHMENT: str(batch_no), QUARANTINE_ATTACHMENT: quarantine}
+        published = self.table.publish(self.step(state, keyed), version=version + 1, attachments=attachments)
+        self._head = (version + 1, published, attachments)
         return True
 
     def run(self, feed: DataFrame, stop_after: int | None = None) -> DataFrame:
@@ -111,10 +121,10 @@ class BatchReplay:
             if stop_after is not None and batch_no > stop_after:
                 break
             self.apply(batch_no, feed.where(F.col(self.batch_column) == batch_no))
-        return self.table.read()
+        return self.state()
 
     def state(self) -> DataFrame:
-        return self.table.read()
+        return self.spark.read.parquet(self.head()[1])
 
     def quarantined(self) -> DataFrame | None:
         """All rows quarantined by the applied batches."""
