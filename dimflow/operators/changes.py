@@ -85,22 +85,36 @@ class BatchReplay:
         batch = head[2].get(BATCH_ATTACHMENT, "")
         return int(batch) if batch else None
 
-    def start(self, initial: DataFrame) -> None:
-        """Publish the initial state unless a previous run already did."""
-        if self.head() is None:
+    def start(self, initial: DataFrame | None = None, initial_path: str | None = None) -> None:
+        """Record the initial state unless a previous run already did.
+
+        With ``initial_path`` (a Parquet table already holding the state's
+        columns) the log points at it and nothing is copied; otherwise
+        ``initial`` is written as version 0.
+        """
+        if self.head() is not None:
+            return
+        if initial_path is not None:
+            self.table.commit(0, initial_path, {BATCH_ATTACHMENT: ""})
+        else:
             self.table.publish(initial, version=0, attachments={BATCH_ATTACHMENT: ""})
-            self._head = None
+        self._head = None
 
-    def apply(self, batch_no: int, rows: DataFrame) -> bool:
-        """Apply batch ``batch_no`` unless it (or a later batch) is already applied."""
+    def apply(self, batch_no: int, rows: DataFrame, quarantine: str | None = None) -> bool:
+        """Apply batch ``batch_no`` unless it (or a later batch) is already applied.
+
+        ``quarantine`` names a folder already holding the batch's NULL-key
+        rows (as written by :meth:`run`); without it they are written here.
+        """
         last = self.last_applied()
         if last is not None and batch_no <= last:
             return False
         version, folder, _ = self.head()
         keyed, null_keys = non_null_key(rows, self.keys)
         state = self.spark.read.parquet(folder)
-        quarantine = self.table.new_folder(f"quarantine-b{batch_no}")
-        null_keys.write.mode("errorifexists").parquet(quarantine)
+        if quarantine is None:
+            quarantine = self.table.new_folder(f"quarantine-b{batch_no}")
+            null_keys.write.mode("errorifexists").parquet(quarantine)
         attachments = {BATCH_ATTACHMENT: str(batch_no), QUARANTINE_ATTACHMENT: quarantine}
         published = self.table.publish(self.step(state, keyed), version=version + 1, attachments=attachments)
         self._head = (version + 1, published, attachments)
@@ -110,35 +124,45 @@ class BatchReplay:
         """Apply every batch of ``feed`` not yet applied, in ascending order.
 
         Only the distinct batch numbers come to the Spark driver; each batch
-        is merged by the cluster. ``stop_after`` ends the run after that
-        batch, as a stop between batches would.
+        is merged by the cluster. The NULL-key rows of all pending batches
+        are quarantined in one job first, one subfolder per batch, and each
+        batch's log entry names its own subfolder. ``stop_after`` ends the
+        run after that batch, as a stop between batches would.
         """
         last = self.last_applied()
-        pending = feed.select(self.batch_column).distinct()
+        pending = feed
         if last is not None:
             pending = pending.where(F.col(self.batch_column) > last)
-        for (batch_no,) in sorted(pending.collect()):
-            if stop_after is not None and batch_no > stop_after:
-                break
-            self.apply(batch_no, feed.where(F.col(self.batch_column) == batch_no))
+        if stop_after is not None:
+            pending = pending.where(F.col(self.batch_column) <= stop_after)
+        numbers = sorted(r[0] for r in pending.select(self.batch_column).distinct().collect())
+        if not numbers:
+            return self.state()
+        _, null_keys = non_null_key(pending, self.keys)
+        quarantine = self.table.new_folder("quarantine")
+        null_keys.write.partitionBy(self.batch_column).mode("errorifexists").parquet(quarantine)
+        for batch_no in numbers:
+            rows = feed.where(F.col(self.batch_column) == batch_no)
+            self.apply(batch_no, rows, quarantine=f"{quarantine}/{self.batch_column}={batch_no}")
         return self.state()
 
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.head()[1])
 
-    def quarantined(self) -> DataFrame | None:
-        """All rows quarantined by the applied batches."""
+    def quarantine_folders(self) -> dict[int, str]:
+        """Folder of the quarantined rows of every applied batch.
+
+        A batch without NULL-key rows may have no folder on storage.
+        """
         log = self.table.attachments()
         if log is None:
-            return None
-        folders = [
-            r["q"]
-            for r in log.select(F.col("attachments")[QUARANTINE_ATTACHMENT].alias("q")).collect()
-            if r["q"]
-        ]
-        if not folders:
-            return None
-        return self.spark.read.parquet(*folders)
+            return {}
+        entries = log.select(
+            F.col("attachments")[BATCH_ATTACHMENT].alias("b"),
+            F.col("attachments")[QUARANTINE_ATTACHMENT].alias("q"),
+        ).collect()
+        folders = {int(e["b"]): e["q"] for e in entries if e["q"]}
+        return folders
 
 
 def presence_before_change(

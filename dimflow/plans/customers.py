@@ -25,7 +25,7 @@ from dimflow.operators.merge import SOURCE, Insert, Update, keyed_merge
 from dimflow.operators.windows import interval_overlap_pairs
 from dimflow.session import new_run_dir
 from dimflow.sources.publish import publish, publish_result
-from dimflow.sources.tables import append_rows, read_table, recreate_table
+from dimflow.sources.tables import append_rows, read_table, recreate_table, table_path
 
 KEY = "customer_id"
 FEED_ORDER = ["batch_no", "effective_ts", "location", "address", "name"]
@@ -373,5 +373,5 @@ def customer_type2_batch_replay(
     replay = BatchReplay(
         spark, root or new_run_dir(spark, "customer_type2_batch_replay"), [KEY], "batch_no", type2_batch_step
     )
-    replay.start(read_table(spark, base, "customer_versions"))
+    replay.start(initial_path=table_path(base, "customer_versions"))
     return replay.run(read_table(spark, base, "customer_feed"), stop_after=stop_after)

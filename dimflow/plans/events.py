@@ -25,7 +25,7 @@ from dimflow.operators.changes import (
 from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.session import new_run_dir
 from dimflow.sources.publish import publish_result
-from dimflow.sources.tables import read_table
+from dimflow.sources.tables import read_table, table_path
 
 KEY = "event_id"
 STORE_COLUMNS = ["event_id", "event_date", "data", "deleted"]
@@ -91,7 +91,7 @@ def event_change_batch_replay(
     Pass the ``root`` of an earlier, stopped run to resume it.
     """
     replay = event_replay(spark, root or new_run_dir(spark, "event_change_batch_replay"))
-    replay.start(read_table(spark, base, "event_store").select(*STORE_COLUMNS))
+    replay.start(initial_path=table_path(base, "event_store"))
     return replay.run(read_table(spark, base, "event_changes"), stop_after=stop_after)
 
 

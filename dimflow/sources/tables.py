@@ -11,7 +11,6 @@ never a mix, and a crash between the two steps leaves the old state current.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from collections.abc import Mapping
 
@@ -107,12 +106,21 @@ class VersionedTable:
         return folder
 
     def commit(self, version: int, folder: str, attachments: Mapping[str, str] | None = None) -> None:
-        """Append the log row that makes ``folder`` the state for ``version``."""
-        now = _dt.datetime.now(_dt.timezone.utc)
-        entry = self.spark.createDataFrame(
-            [(int(version), folder, now, dict(attachments or {}))], LOG_SCHEMA
+        """Append the log row that makes ``folder`` the state for ``version``.
+
+        The row is built from literals on the executors (no rows are shipped
+        from Python), so a commit costs one small write job.
+        """
+        pairs = []
+        for k, v in (attachments or {}).items():
+            pairs += [F.lit(k), F.lit(v)]
+        entry = self.spark.range(1).select(
+            F.lit(int(version)).cast("bigint").alias("version"),
+            F.lit(folder).alias("path"),
+            F.current_timestamp().alias("published_at"),
+            (F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")).alias("attachments"),
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry.write.mode("append").parquet(self.log_path)
 
 
 def recreate_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:

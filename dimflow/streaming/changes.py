@@ -70,7 +70,7 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType) -> Data
 def event_change_stream(
     spark: SparkSession,
     landing: str,
-    store: DataFrame,
+    store_path: str,
     root: str,
     checkpoint: str,
     schema: T.StructType,
@@ -78,11 +78,12 @@ def event_change_stream(
 ) -> DataFrame:
     """Keep the event store current from event change batches landing under ``landing``.
 
-    ``root`` holds the published store states and ``checkpoint`` the
-    stream's progress; pass the same two to resume after a stop.
+    ``store_path`` is the Parquet store the stream starts from, ``root``
+    holds the published store states and ``checkpoint`` the stream's
+    progress; pass the same ``root`` and ``checkpoint`` to resume after a stop.
     """
     replay = events.event_replay(spark, root)
-    replay.start(store.select(*events.STORE_COLUMNS))
+    replay.start(initial_path=store_path)
     query = start_replay_stream(file_stream(spark, landing, schema), replay, checkpoint, after_batch)
     query.awaitTermination()
     return replay.state()
