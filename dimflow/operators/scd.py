@@ -112,10 +112,13 @@ def type2_merge(
     each source key absent from ``dim``. Keys with only closed versions are
     matched and not reopened. Effective times are not compared.
 
-    Plan: the dimension is left-joined to the source (one row per key), so a
-    key with many versions can be split by adaptive skew handling; the new
-    versions come from a partially aggregated de-duplication and an anti join
-    against the de-duplicated dimension keys.
+    Plan: the dimension is left-joined to the source (one row per key), so
+    when the source is small enough to broadcast the dimension is only
+    scanned, never shuffled, and a key with many versions costs nothing
+    extra. The matched rows are reduced to one status row per source key
+    (partially aggregated, at most one row per source key), and the new
+    versions are the source rows whose key was unmatched or had a changed
+    current version.
     """
     s_cols = {a: f"_s_{a}" for a in attributes}
     s = source.select(
@@ -143,14 +146,16 @@ def type2_merge(
             for c in dim.columns
         ]
     )
-    reopened = (
-        joined.where(F.col("_changed"))
+    status = (
+        joined.where(F.col("_s_seen").isNotNull())
+        .groupBy(key)
+        .agg(F.max("_changed").alias("_reopen"))
+    )
+    opened = (
+        s.join(status, key, "left")
+        .where(F.col("_reopen").isNull() | F.col("_reopen"))
         .select(key, *s_cols.values(), "_s_start")
-        .dropDuplicates([key])
     )
-    known = dim.select(key).where(F.col(key).isNotNull()).distinct()
-    brand_new = s.join(known, key, "left_anti").select(key, *s_cols.values(), "_s_start")
-    opened = reopened.unionByName(brand_new)
     new_values = {a: F.col(s_cols[a]) for a in attributes}
     new_values.update({current: F.lit(True), start: F.col("_s_start"), end: open_end()})
     opened = opened.select(
