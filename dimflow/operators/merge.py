@@ -1,21 +1,25 @@
 """Keyed merge of a source into a target, returning the target's next state.
 
-This is ``MERGE INTO`` for tables without a transactional format. The plan is
-one full outer join on the key plus a single projection:
+This is ``MERGE INTO`` for tables without a transactional format:
 
 1. Each side gets a presence marker (keys may be NULL, so they cannot tell
    a missing side from a NULL key).
-2. The sides are joined on plain key equality, so NULL keys never match and
-   such source rows can only be inserted.
-3. One ordered ``when`` chain picks each row's action: the first matched
-   clause whose condition holds wins; a matched row with no true clause is
-   kept unchanged; target rows without a source row survive; unmatched
-   source rows are inserted when the insert clause allows it.
-4. One ``select`` builds every target column, cast to the target's type.
-   Assignments read the row as it was before the merge.
+2. The target is left-joined to the source on plain key equality, so NULL
+   keys never match. A small source is broadcast by the planner and the
+   target is then only scanned, never shuffled.
+3. One ordered ``when`` chain picks each target row's action: the first
+   matched clause whose condition holds wins; a matched row with no true
+   clause is kept unchanged; target rows without a source row survive.
+   One ``select`` builds every target column, cast to the target's type;
+   assignments read the row as it was before the merge.
+4. Source rows whose key matched no target row are inserted when the
+   insert clause allows it. The matched keys come from the join itself,
+   reduced to one row per source key, so the anti join that finds the
+   unmatched rows only involves source-sized data.
 
 Column references in conditions and assignments use the aliases ``t`` (the
-target) and ``s`` (the source), e.g. ``F.col("s.location")``.
+target) and ``s`` (the source), e.g. ``F.col("s.location")``; the insert
+clause may only use source columns.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TARGET = "t"
@@ -31,7 +35,7 @@ SOURCE = "s"
 _T_SEEN = "_t_seen"
 _S_SEEN = "_s_seen"
 _ACTION = "_merge_action"
-_KEEP, _DROP, _INSERT = -1, -2, -3
+_KEEP = -1
 
 
 @dataclass(frozen=True)
@@ -82,9 +86,11 @@ def keyed_merge(
 
     ``on`` names the key columns, either shared names or ``(target, source)``
     pairs. ``matched`` clauses are tried in order. With ``strict`` the merge
-    fails, as standard SQL ``MERGE`` does, when one target row is matched by
-    more than one source row; the check counts source rows per key over the
-    join's own partitioning, so it adds no shuffle.
+    is refused with ``ValueError``, as standard SQL ``MERGE`` refuses it, when
+    one target row is matched by more than one source row; the check runs at
+    once, counting source rows per matched key with a partially aggregated
+    ``groupBy``. Without it such a target row is repeated once per matching
+    source row.
     """
     pairs = _pairs(on)
     t = target.withColumn(_T_SEEN, F.lit(True)).alias(TARGET)
@@ -93,58 +99,49 @@ def keyed_merge(
     for tk, sk in pairs:
         c = F.col(f"{TARGET}.{tk}") == F.col(f"{SOURCE}.{sk}")
         cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
+    joined = t.join(s, cond, "left")
+    is_matched = F.col(f"{SOURCE}.{_S_SEEN}").isNotNull()
 
-    t_seen = F.col(f"{TARGET}.{_T_SEEN}").isNotNull()
-    s_seen = F.col(f"{SOURCE}.{_S_SEEN}").isNotNull()
-    is_matched = t_seen & s_seen
-
-    if strict:
-        per_key = Window.partitionBy(*[F.col(f"{TARGET}.{tk}") for tk, _ in pairs])
-        n_src = F.count(F.col(f"{SOURCE}.{_S_SEEN}")).over(per_key)
-        joined = joined.withColumn("_n_src", F.when(t_seen, n_src))
-        joined = joined.where(
-            F.when(
-                is_matched & (F.col("_n_src") > 1),
-                F.raise_error(F.lit("MERGE: several source rows match one target row")),
-            ).isNull()
-        )
-
-    action = None
+    action = F.when(F.lit(False), F.lit(0))
     for i, clause in enumerate(matched):
         c = is_matched if clause.condition is None else is_matched & F.coalesce(clause.condition, F.lit(False))
-        action = F.when(c, F.lit(i)) if action is None else action.when(c, F.lit(i))
-    action = F.when(F.lit(False), F.lit(0)) if action is None else action
-    action = action.when(is_matched | (t_seen & ~s_seen), F.lit(_KEEP))
-    if not_matched is not None:
-        ins = s_seen & ~t_seen
-        if not_matched.condition is not None:
-            ins = ins & F.coalesce(not_matched.condition, F.lit(False))
-        action = action.when(ins, F.lit(_INSERT))
-    action = action.otherwise(F.lit(_DROP))
-    joined = joined.withColumn(_ACTION, action)
-
+        action = action.when(c, F.lit(i))
+    joined = joined.withColumn(_ACTION, action.otherwise(F.lit(_KEEP)))
     deletes = [i for i, c in enumerate(matched) if isinstance(c, Delete)]
-    kept = joined.where(~F.col(_ACTION).isin([_DROP, *deletes]))
+    kept = joined.where(~F.col(_ACTION).isin(deletes)) if deletes else joined
 
     out = []
     for f in target.schema.fields:
-        name = f.name
-        old = F.col(f"{TARGET}.{name}")
+        old = F.col(f"{TARGET}.{f.name}")
         value = F.when(F.col(_ACTION) == _KEEP, old)
         for i, clause in enumerate(matched):
-            if not isinstance(clause, Update):
-                continue
-            if clause.assignments is None:
-                new = F.col(f"{SOURCE}.{name}")
-            else:
-                new = clause.assignments.get(name, old)
-            value = value.when(F.col(_ACTION) == i, new)
-        if not_matched is not None:
-            if not_matched.values is None:
-                new = F.col(f"{SOURCE}.{name}")
-            else:
-                new = not_matched.values.get(name, F.lit(None))
-            value = value.when(F.col(_ACTION) == _INSERT, new)
-        out.append(value.cast(f.dataType).alias(name))
-    return kept.select(*out)
+            if isinstance(clause, Update):
+                new = F.col(f"{SOURCE}.{f.name}") if clause.assignments is None else clause.assignments.get(f.name, old)
+                value = value.when(F.col(_ACTION) == i, new)
+        out.append(value.cast(f.dataType).alias(f.name))
+    result = kept.select(*out)
+
+    source_keys = [sk for _, sk in pairs]
+    matched_keys = joined.where(is_matched).select(
+        *[F.col(f"{SOURCE}.{sk}").alias(sk) for sk in source_keys]
+    ).distinct()
+    if strict:
+        per_key = source.groupBy(*source_keys).agg(F.count(F.lit(1)).alias("_n_src"))
+        clash = matched_keys.join(per_key.where(F.col("_n_src") > 1), source_keys).limit(1)
+        if clash.first() is not None:
+            raise ValueError("MERGE: several source rows match one target row")
+    if not_matched is None:
+        return result
+
+    key_match = [F.col(f"{SOURCE}.{sk}") == F.col(f"_m.{sk}") for sk in source_keys]
+    unmatched = s.join(matched_keys.alias("_m"), key_match, "left_anti")
+    if not_matched.condition is not None:
+        unmatched = unmatched.where(F.coalesce(not_matched.condition, F.lit(False)))
+    inserted = []
+    for f in target.schema.fields:
+        if not_matched.values is None:
+            new = F.col(f"{SOURCE}.{f.name}")
+        else:
+            new = not_matched.values.get(f.name, F.lit(None))
+        inserted.append(new.cast(f.dataType).alias(f.name))
+    return result.unionByName(unmatched.select(*inserted))

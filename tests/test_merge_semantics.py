@@ -196,9 +196,10 @@ def test_keyed_merge_clause_order_old_values_and_null_keys(spark):
 def test_strict_merge_refuses_ambiguous_source(spark):
     target = spark.createDataFrame([(1, "a")], "k int, v string")
     source = spark.createDataFrame([(1, "x"), (1, "y")], "k int, v string")
-    merged = keyed_merge(target, source, ["k"], [Update()], Insert(), strict=True)
-    with pytest.raises(Exception, match="several source rows"):
-        merged.collect()
+    with pytest.raises(ValueError, match="several source rows"):
+        keyed_merge(target, source, ["k"], [Update()], Insert(), strict=True)
+    with pytest.raises(ValueError, match="several source rows"):
+        keyed_merge(target, source, ["k"], [Update()], strict=True)
     unmatched = spark.createDataFrame([(2, "x"), (2, "y")], "k int, v string")
     ok = keyed_merge(target, unmatched, ["k"], [Update()], Insert(), strict=True)
     assert len(ok.collect()) == 3
