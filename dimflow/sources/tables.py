@@ -152,3 +152,19 @@ def append_rows(df: DataFrame, table: str, columns: list[str] | None = None) ->
         spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
+
+
+def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> None:
+    """Append literal rows to ``table`` by position, as ``INSERT INTO t VALUES``.
+
+    Values are converted to the table's column types (for example an ISO
+    string to a timestamp) with explicit casts, since ANSI mode refuses
+    implicit ones.
+    """
+    schema = spark.table(table).schema
+    as_text = spark.createDataFrame(
+        [tuple(None if v is None else str(v) for v in row) for row in rows],
+        T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]),
+    )
+    typed = as_text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.insertInto(table)

@@ -203,3 +203,20 @@ def test_strict_merge_refuses_ambiguous_source(spark):
     unmatched = spark.createDataFrame([(2, "x"), (2, "y")], "k int, v string")
     ok = keyed_merge(target, unmatched, ["k"], [Update()], Insert(), strict=True)
     assert len(ok.collect()) == 3
+
+
+def test_typed_table_insert_values_and_columns(spark):
+    from dimflow.session import new_run_dir
+    from dimflow.sources.tables import append_rows, insert_values, recreate_table
+
+    ddl = "id INT, name STRING, seen TIMESTAMP, active BOOLEAN, code DECIMAL(2,0)"
+    recreate_table(spark, "insert_check", ddl, new_run_dir(spark, "insert_check"))
+    insert_values(spark, "insert_check", [(1, "a", "2024-01-01 00:00:00", True, 10), (2, None, None, False, None)])
+    extra = spark.createDataFrame([(3, "c")], "id int, name string")
+    append_rows(extra, "insert_check", columns=["id", "name"])
+    got = sorted(spark.table("insert_check").collect(), key=lambda r: r.id)
+    assert [r.id for r in got] == [1, 2, 3]
+    assert got[0].seen == dt.datetime(2024, 1, 1) and got[0].active is True and int(got[0].code) == 10
+    assert got[2].seen is None and got[2].active is None
+    with pytest.raises(Exception):
+        insert_values(spark, "insert_check", [(4, "d", None, None, 100)])
