@@ -6,6 +6,9 @@
   partition, and numbered from per-partition offsets.
 * :func:`interval_overlap_pairs` counts overlapping validity intervals per
   key with an event sweep instead of a self join, so no pairs are built.
+* :func:`ranks_by_histogram`, :func:`first_in_partition` and
+  :func:`neighbour_value` give window results without sorting a whole
+  window partition in one task.
 * :func:`pct_change` is the period-over-period change of a value.
 """
 
@@ -22,45 +25,76 @@ from dimflow.session import ensure_checkpoint_dir
 _RECORD_INDEX_BITS = 33
 
 
-def global_row_number(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    name: str = "row_number",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = 1..N over the whole of ``df`` in ``order``.
+def _range_sorted(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, with ``_part`` and ``_pos``.
 
-    The range-partitioned, sorted rows are checkpointed to the session's
-    checkpoint folder, which freezes the sampled partition bounds and each
-    row's position, so the per-partition counts and the numbering agree.
-    The offsets table has one row per partition and is broadcast.
+    The result is checkpointed to the session's checkpoint folder, which
+    freezes the sampled partition bounds and each row's position, so later
+    per-partition counts or sums agree with the positions.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     mask = (1 << _RECORD_INDEX_BITS) - 1
-    ranged = (
+    return (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(mask)))
         .checkpoint()
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+
+
+def _partition_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
+    """Per range partition, the total of ``amount`` over all earlier partitions."""
+    totals = ranged.groupBy("_part").agg(F.sum(amount).alias("_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+
+
+def global_row_number(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "row_number",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1..N over the whole of ``df`` in ``order``.
+
+    Rows are range-partitioned on the order and sorted within partitions;
+    a row's number is its position in its partition plus the row count of
+    all earlier partitions. The offsets table has one row per partition
+    and is broadcast; no step runs in a single partition.
+    """
+    ranged = _range_sorted(df, order, partitions)
+    offsets = _partition_offsets(ranged, F.lit(1))
     numbered = ranged.join(F.broadcast(offsets), "_part")
     return numbered.select(
         (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(name), *df.columns
     )
 
 
+def global_running_sum(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over all rows before this one in ``order``.
+
+    The exclusive prefix sum over the whole table, computed like
+    :func:`global_row_number`: a running sum inside each balanced range
+    partition plus the totals of all earlier partitions.
+    """
+    ranged = _range_sorted(df, order, partitions)
+    offsets = _partition_offsets(ranged, F.col(value))
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    summed = local.join(F.broadcast(offsets), "_part")
+    return summed.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
+
+
 def interval_overlap_pairs(
     df: DataFrame,
     keys: Sequence[str],
@@ -71,10 +105,13 @@ def interval_overlap_pairs(
     """Per key, the number of unordered row pairs whose ``[start, end)`` intervals intersect.
 
     Each non-empty interval becomes a start event (+1) and an end event (-1).
-    Sorted by time with ends before starts at equal instants (half-open
-    intervals that only touch do not overlap), the running count just before
-    a start event is the number of earlier intervals still open, i.e. the
-    pairs it closes. Summing those gives the pair count in one sort per key.
+    Sorted by key, then time, with ends before starts at equal instants
+    (half-open intervals that only touch do not overlap), the sum of the
+    steps before a start event is the number of earlier intervals of the same
+    key still open, i.e. the pairs it closes: every earlier key's steps add
+    up to zero. That prefix sum is taken over the whole table with
+    :func:`global_running_sum`, so a key with a large share of the rows is
+    spread over many tasks, and summing per key gives the pair counts.
     Empty and inverted intervals contain no instant and are left out.
     """
     valid = df.where(F.col(start) < F.col(end)).select(*keys, start, end)
@@ -87,9 +124,8 @@ def interval_overlap_pairs(
             )
         ),
     )
-    w = Window.partitionBy(*keys).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    open_before = F.coalesce(F.sum("_step").over(w), F.lit(0))
-    swept = events.withColumn("_open", open_before)
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_at"), F.col("_kind")]
+    swept = global_running_sum(events, order, "_step", "_open")
     return swept.where(F.col("_kind") == 1).groupBy(*keys).agg(F.sum("_open").cast("bigint").alias(name))
 
 
@@ -201,3 +237,38 @@ def running_last(
         return df.withColumn(name, F.col(value))
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.last(value).over(w))
+
+
+def neighbour_value(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    offset: int,
+    name: str,
+) -> DataFrame:
+    """``lag`` (``offset`` < 0) or ``lead`` (``offset`` > 0) of ``value`` within ``partition``.
+
+    Same result as ``lag``/``lead`` over ``Window.partitionBy(partition)
+    .orderBy(order)``, without gathering a partition in one task: all rows
+    are numbered globally in ``(partition, order)`` order (range-partitioned,
+    so a partition holding a large share of the rows is spread over many
+    tasks), and each row is joined to the row ``offset`` numbers away on that
+    unique number. The neighbour counts only if it belongs to the same
+    partition (compared NULL-safely). Rows tied on the whole order are
+    interchangeable, as they are for the window functions.
+    """
+    cols = [F.col(p).asc_nulls_first() for p in partition] + [
+        F.col(o) if isinstance(o, str) else o for o in order
+    ]
+    numbered = global_row_number(df, cols, name="_rn")
+    other = numbered.select(
+        (F.col("_rn") - offset).alias("_rn"),
+        *[F.col(p).alias(f"_n_{p}") for p in partition],
+        F.col(value).alias("_n_value"),
+    )
+    joined = numbered.join(other, "_rn", "left")
+    same = F.lit(True)
+    for p in partition:
+        same = same & F.col(p).eqNullSafe(F.col(f"_n_{p}"))
+    return joined.select(*df.columns, F.when(same, F.col("_n_value")).alias(name))

@@ -8,10 +8,10 @@ month order, so a missing month is skipped over rather than filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.windows import global_row_number, pct_change, ranks_by_histogram
+from dimflow.operators.windows import global_row_number, neighbour_value, pct_change, ranks_by_histogram
 from dimflow.sources.tables import read_table
 
 
@@ -57,14 +57,15 @@ FROM monthly_totals
 """
 
 
-def _product_steps() -> Window:
-    return Window.partitionBy("product").orderBy("month", F.col("units").asc_nulls_first())
+def _step_order() -> list:
+    """A product's rows in month order, then units with NULL first."""
+    return [F.col("month").asc(), F.col("units").asc_nulls_first()]
 
 
 def monthly_prev_units(spark: SparkSession, base: str) -> DataFrame:
     """Units of the product's previous row in month order (NULL for its first row)."""
     df = _totals(spark, base)
-    return df.withColumn("prev_units", F.lag("units").over(_product_steps()))
+    return neighbour_value(df, ["product"], _step_order(), "units", -1, "prev_units")
 
 
 MONTHLY_PREV_UNITS_SQL = """
@@ -77,7 +78,7 @@ FROM monthly_totals
 def monthly_next_units(spark: SparkSession, base: str) -> DataFrame:
     """Units of the product's next row in month order (NULL for its last row)."""
     df = _totals(spark, base)
-    return df.withColumn("next_units", F.lead("units").over(_product_steps()))
+    return neighbour_value(df, ["product"], _step_order(), "units", 1, "next_units")
 
 
 MONTHLY_NEXT_UNITS_SQL = """
@@ -90,8 +91,8 @@ FROM monthly_totals
 def monthly_pct_change(spark: SparkSession, base: str) -> DataFrame:
     """``(units - prev) / prev`` against the product's previous row; NULL when undefined."""
     df = _totals(spark, base)
-    prev = F.lag("units").over(_product_steps())
-    return df.withColumn("pct_change", pct_change(F.col("units"), prev))
+    with_prev = neighbour_value(df, ["product"], _step_order(), "units", -1, "_prev")
+    return with_prev.select("month", "product", "units", pct_change(F.col("units"), F.col("_prev")).alias("pct_change"))
 
 
 MONTHLY_PCT_CHANGE_SQL = """

@@ -104,3 +104,16 @@ def test_lower_steps_and_calendars(spark):
     assert cal[0].date == dt.date(2023, 1, 1) and cal[-1].date == dt.date(2023, 12, 31)
     span = spark.range(1).select(F.explode(days_between(F.lit("2024-02-27"), F.lit("2024-03-01"))).alias("d"))
     assert [r.d.day for r in span.collect()] == [27, 28, 29, 1]
+
+
+def test_neighbour_value_equals_lag_and_lead(spark):
+    from dimflow.operators.windows import neighbour_value
+
+    rows = [(i, g, v) for i, g, v in _random_rows(4, 600)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
+    w = Window.partitionBy("g").orderBy(*order)
+    for offset, fn in ((-1, F.lag), (1, F.lead), (-2, F.lag)):
+        expected = df.select("id", fn("v", abs(offset)).over(w).alias("n"))
+        got = neighbour_value(df, ["g"], order, "v", offset, "n").select("id", "n")
+        assert sorted(got.collect()) == sorted(expected.collect())
