@@ -24,7 +24,7 @@ from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.operators.merge import SOURCE, Insert, Update, keyed_merge
 from dimflow.operators.windows import interval_overlap_pairs
 from dimflow.session import new_run_dir
-from dimflow.sources.publish import publish, publish_result
+from dimflow.sources.publish import publish_result, publish_split
 from dimflow.sources.tables import append_rows, read_table, recreate_table, table_path
 
 KEY = "customer_id"
@@ -265,9 +265,10 @@ def customer_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
             F.col("_current_start") > F.col("effective_ts"), F.lit("late")
         ),
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
-    accepted = checked.where(F.col("reason").isNull()).select(*feed.columns)
-    return publish(spark, "customer_feed_quarantine", "customer_feed_accepted", accepted, rejected).quarantine
+    split = publish_split(
+        spark, "customer_feed_quarantine", "customer_feed_accepted", checked.select(*feed.columns, "reason")
+    )
+    return split.quarantine
 
 
 CUSTOMER_FEED_QUARANTINE_SQL = """

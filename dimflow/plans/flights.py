@@ -21,7 +21,7 @@ from dimflow.functions.dates import days_between
 from dimflow.operators.windows import global_row_number, pct_change
 from dimflow.sources import csv
 from dimflow.sources.profile import scan_profile
-from dimflow.sources.publish import publish
+from dimflow.sources.publish import publish_split
 from dimflow.sources.sinks import drain
 from dimflow.sources.tables import read_table
 
@@ -63,14 +63,15 @@ def quarantine_reasons() -> Column:
 def flights_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rows breaking a consistency rule, once per broken rule, with the reason.
 
-    Publishes the passing rows as the clean table together with the
-    quarantined rows; returns the quarantined rows.
+    The clean table (rows breaking no rule) and the quarantined rows are
+    written in one pass and published together; returns the quarantined rows.
     """
     flights = _flights(spark, base)
-    checked = flights.withColumn("_reasons", quarantine_reasons())
-    clean = checked.where(F.size("_reasons") == 0).drop("_reasons")
-    rejected = checked.select(*flights.columns, F.explode("_reasons").alias("reason"))
-    return publish(spark, "flights_quarantine", "flights_clean", clean, quarantine=rejected).quarantine
+    reasons = quarantine_reasons()
+    # A clean row gets one NULL reason; a failing row one row per broken rule.
+    outcomes = F.when(F.size(reasons) == 0, F.array(F.lit(None).cast("string"))).otherwise(reasons)
+    checked = flights.select(*flights.columns, F.explode(outcomes).alias("reason"))
+    return publish_split(spark, "flights_quarantine", "flights_clean", checked).quarantine
 
 
 FLIGHTS_QUARANTINE_SQL = """

@@ -25,14 +25,14 @@ from dimflow.operators import scd
 from dimflow.operators.latest import non_null_key
 from dimflow.plans import customers, departments, events
 from dimflow.session import new_run_dir
-from dimflow.sources.publish import Published, publish
+from dimflow.sources.publish import Published, publish, publish_split
 from dimflow.sources.tables import VersionedTable, read_table
 
 REPORT_SCHEMA = "table_name string, row_count bigint, quarantined bigint, location string"
 
 
-def validated_feed(feed: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted rows, quarantined rows with reason)`` of the customer feed."""
+def checked_feed(feed: DataFrame, versions: DataFrame) -> DataFrame:
+    """The customer feed with a ``reason`` column: NULL for rows a merge may apply."""
     current_start = (
         versions.where(F.col("is_current"))
         .groupBy(customers.KEY)
@@ -44,9 +44,7 @@ def validated_feed(feed: DataFrame, versions: DataFrame) -> tuple[DataFrame, Dat
             F.col("_current_start") > F.col("effective_ts"), F.lit("late")
         ),
     )
-    accepted = checked.where(F.col("reason").isNull()).select(*feed.columns)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
-    return accepted, rejected
+    return checked.select(*feed.columns, "reason")
 
 
 def warehouse_refresh_run(spark: SparkSession, base: str) -> DataFrame:
@@ -55,8 +53,8 @@ def warehouse_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     feed = read_table(spark, base, "customer_feed")
     versions = read_table(spark, base, "customer_versions")
     locations = read_table(spark, base, "customer_locations")
-    accepted, rejected = validated_feed(feed, versions)
-    feed_check = publish(spark, "refresh", "customer_feed_accepted", accepted, rejected, run_dir=run)
+    checked = checked_feed(feed, versions)
+    feed_check = publish_split(spark, "refresh", "customer_feed_accepted", checked, run_dir=run)
     source = customers.reduce_feed(feed_check.state)
 
     published: dict[str, Published] = {"customer_feed_accepted": feed_check}

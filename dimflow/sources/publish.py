@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow.session import new_run_dir
 from dimflow.sources.tables import VersionedTable
@@ -56,3 +57,34 @@ def publish_result(
 ) -> DataFrame:
     """:func:`publish`, returning the published state."""
     return publish(spark, job, table, df, quarantine, run_dir).state
+
+
+_OUTCOME = "_outcome"
+
+
+def publish_split(
+    spark: SparkSession,
+    job: str,
+    table: str,
+    rows: DataFrame,
+    reason: str = "reason",
+    run_dir: str | None = None,
+) -> Published:
+    """Publish the rows with a NULL ``reason`` as ``table`` and the others as its quarantine.
+
+    Both parts come from one pass over ``rows``: they are written in a
+    single job, partitioned by outcome, and then named together in one log
+    entry. The published table leaves out the ``reason`` column; the
+    quarantine keeps it.
+    """
+    run_dir = run_dir or new_run_dir(spark, job)
+    versioned = VersionedTable(spark, f"{run_dir}/{table}")
+    folder = versioned.new_folder("split")
+    outcome = F.when(F.col(reason).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    rows.withColumn(_OUTCOME, outcome).write.partitionBy(_OUTCOME).mode("errorifexists").parquet(folder)
+    accepted, quarantined = f"{folder}/{_OUTCOME}=accepted", f"{folder}/{_OUTCOME}=quarantined"
+    versioned.commit(0, accepted, {"quarantine": quarantined, "split": folder})
+    both = spark.read.schema(rows.schema.add(_OUTCOME, "string")).parquet(folder)
+    state = both.where(F.col(_OUTCOME) == "accepted").drop(_OUTCOME, reason)
+    rejected = both.where(F.col(_OUTCOME) == "quarantined").drop(_OUTCOME)
+    return Published(versioned.root, state, rejected)
