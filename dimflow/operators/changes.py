@@ -60,13 +60,24 @@ class BatchReplay:
     written to a quarantine folder published with the batch's state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], batch_column: str, step: Step):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        batch_column: str,
+        step: Step,
+        fresh: bool = False,
+    ):
+        """``fresh`` declares that ``root`` was just created for this run, so
+        there is no earlier log to read."""
         self.spark = spark
         self.table = VersionedTable(spark, root)
         self.keys = list(keys)
         self.batch_column = batch_column
         self.step = step
         self._head = None
+        self._fresh = fresh
 
     def head(self) -> tuple[int, str, dict] | None:
         """Newest published ``(version, folder, attachments)``.
@@ -74,7 +85,7 @@ class BatchReplay:
         Read from the log once, then kept up to date by :meth:`apply`; a
         replay root has one writer at a time.
         """
-        if self._head is None:
+        if self._head is None and not self._fresh:
             self._head = self.table.head()
         return self._head
 
@@ -94,11 +105,13 @@ class BatchReplay:
         """
         if self.head() is not None:
             return
+        attachments = {BATCH_ATTACHMENT: ""}
         if initial_path is not None:
-            self.table.commit(0, initial_path, {BATCH_ATTACHMENT: ""})
+            self.table.commit(0, initial_path, attachments)
+            self._head = (0, initial_path, attachments)
         else:
-            self.table.publish(initial, version=0, attachments={BATCH_ATTACHMENT: ""})
-        self._head = None
+            self._head = (0, self.table.publish(initial, version=0, attachments=attachments), attachments)
+        self._fresh = False
 
     def apply(self, batch_no: int, rows: DataFrame, quarantine: str | None = None) -> bool:
         """Apply batch ``batch_no`` unless it (or a later batch) is already applied.

@@ -371,8 +371,14 @@ def customer_type2_batch_replay(
     batch applied, so passing the ``root`` of a stopped run resumes it at
     the next unapplied batch.
     """
+    fresh = root is None
     replay = BatchReplay(
-        spark, root or new_run_dir(spark, "customer_type2_batch_replay"), [KEY], "batch_no", type2_batch_step
+        spark,
+        root or new_run_dir(spark, "customer_type2_batch_replay"),
+        [KEY],
+        "batch_no",
+        type2_batch_step,
+        fresh=fresh,
     )
     replay.start(initial_path=table_path(base, "customer_versions"))
     return replay.run(read_table(spark, base, "customer_feed"), stop_after=stop_after)

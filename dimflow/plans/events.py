@@ -78,9 +78,9 @@ WHERE c.event_id NOT IN (SELECT event_id FROM event_store)
 """
 
 
-def event_replay(spark: SparkSession, root: str) -> BatchReplay:
+def event_replay(spark: SparkSession, root: str, fresh: bool = False) -> BatchReplay:
     """The restartable replay of event change batches kept under ``root``."""
-    return BatchReplay(spark, root, [KEY], "batch_no", apply_batch)
+    return BatchReplay(spark, root, [KEY], "batch_no", apply_batch, fresh=fresh)
 
 
 def event_change_batch_replay(
@@ -90,7 +90,8 @@ def event_change_batch_replay(
 
     Pass the ``root`` of an earlier, stopped run to resume it.
     """
-    replay = event_replay(spark, root or new_run_dir(spark, "event_change_batch_replay"))
+    fresh = root is None
+    replay = event_replay(spark, root or new_run_dir(spark, "event_change_batch_replay"), fresh)
     replay.start(initial_path=table_path(base, "event_store"))
     return replay.run(read_table(spark, base, "event_changes"), stop_after=stop_after)
 

@@ -28,7 +28,7 @@ def publish(
     quarantine: DataFrame | None = None,
     run_dir: str | None = None,
 ) -> Published:
-    """Write ``df`` (and its quarantined rows) as the next state of ``table``.
+    """Write ``df`` (and its quarantined rows) as the first state of ``table`` in a run folder.
 
     The quarantine, when given, is written first to a folder of its own and
     named in the log entry of the new state, so the clean table and the rows
@@ -42,9 +42,9 @@ def publish(
         folder = versioned.new_folder("quarantine")
         quarantine.write.mode("errorifexists").parquet(folder)
         attachments["quarantine"] = folder
-    versioned.publish(df, attachments=attachments)
+    folder = versioned.publish(df, version=0, attachments=attachments)
     rejected = spark.read.parquet(attachments["quarantine"]) if quarantine is not None else None
-    return Published(versioned.root, versioned.read(), rejected)
+    return Published(versioned.root, spark.read.parquet(folder), rejected)
 
 
 def publish_result(
