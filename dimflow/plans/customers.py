@@ -382,3 +382,50 @@ def customer_type2_batch_replay(
     )
     replay.start(initial_path=table_path(base, "customer_versions"))
     return replay.run(read_table(spark, base, "customer_feed"), stop_after=stop_after)
+
+
+# ---------------------------------------------------------------- point-in-time lookup
+
+
+def version_at(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Left-join each row to the version of its key valid at its own ``at`` instant.
+
+    Validity is ``[effective_ts, end_ts)``. The join is an equi-join on the
+    key with the interval test as a join condition, so each row only meets
+    the versions of its own key; rows of a very frequent key can be split
+    across tasks by adaptive skew handling. A row whose key has no valid
+    version keeps NULL version columns; broken histories can match twice.
+    """
+    v = versions.select(
+        F.col(key).alias("_v_key"),
+        F.col("name").alias("version_name"),
+        F.col("address").alias("version_address"),
+        F.col("effective_ts").alias("version_start"),
+        F.col("end_ts").alias("_v_end"),
+    )
+    cond = (
+        (rows[key] == v["_v_key"])
+        & (v["version_start"] <= rows[at])
+        & (rows[at] < v["_v_end"])
+    )
+    return rows.join(v, cond, "left").drop("_v_key", "_v_end")
+
+
+def customer_feed_version_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each keyed feed row with the customer version valid when its change took effect."""
+    feed = read_table(spark, base, "customer_feed").where(F.col(KEY).isNotNull())
+    rows = feed.select("batch_no", KEY, "effective_ts", "name")
+    looked_up = version_at(rows, read_table(spark, base, "customer_versions"), KEY, "effective_ts")
+    return looked_up.select(
+        "batch_no", KEY, "effective_ts", "name", "version_name", "version_address", "version_start"
+    )
+
+
+CUSTOMER_FEED_VERSION_LOOKUP_SQL = """
+SELECT f.batch_no, f.customer_id, f.effective_ts, f.name,
+       v.name AS version_name, v.address AS version_address, v.effective_ts AS version_start
+FROM customer_feed f
+LEFT JOIN customer_versions v
+  ON v.customer_id = f.customer_id AND v.effective_ts <= f.effective_ts AND f.effective_ts < v.end_ts
+WHERE f.customer_id IS NOT NULL
+"""
