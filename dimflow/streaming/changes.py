@@ -40,11 +40,16 @@ def start_replay_stream(
     """
 
     def each(micro: DataFrame, epoch_id: int) -> None:
-        numbers = sorted(r[0] for r in micro.select(replay.batch_column).distinct().collect())
-        for batch_no in numbers:
-            replay.apply(batch_no, micro.where(F.col(replay.batch_column) == batch_no))
-            if after_batch is not None:
-                after_batch(batch_no)
+        # The micro-batch is read once per batch number it holds; keep it.
+        micro.persist()
+        try:
+            numbers = sorted(r[0] for r in micro.select(replay.batch_column).distinct().collect())
+            for batch_no in numbers:
+                replay.apply(batch_no, micro.where(F.col(replay.batch_column) == batch_no))
+                if after_batch is not None:
+                    after_batch(batch_no)
+        finally:
+            micro.unpersist()
 
     return (
         stream.writeStream.foreachBatch(each)
