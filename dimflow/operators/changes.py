@@ -41,12 +41,18 @@ def apply_changes(
     keys: Sequence[str],
     delete_flag: str,
     update_columns: Sequence[str],
+    small_batch: bool = False,
 ) -> DataFrame:
-    """Apply one reduced batch of changes (one row per key) to ``table``."""
+    """Apply one reduced batch of changes (one row per key) to ``table``.
+
+    ``small_batch`` declares the changes much smaller than the table, so
+    the merge can leave the table unshuffled (see
+    :func:`~dimflow.operators.merge.keyed_merge`).
+    """
     deleting = Delete(condition=F.col(f"{SOURCE}.{delete_flag}"))
     updating = Update(assignments={c: F.col(f"{SOURCE}.{c}") for c in update_columns})
     inserting = Insert(values={c: F.col(f"{SOURCE}.{c}") for c in table.columns})
-    return keyed_merge(table, changes, list(keys), [deleting, updating], inserting)
+    return keyed_merge(table, changes, list(keys), [deleting, updating], inserting, small_source=small_batch)
 
 
 Step = Callable[[DataFrame, DataFrame], DataFrame]

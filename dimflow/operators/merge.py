@@ -1,21 +1,25 @@
 """Keyed merge of a source into a target, returning the target's next state.
 
-This is ``MERGE INTO`` for tables without a transactional format:
-
-1. Each side gets a presence marker (keys may be NULL, so they cannot tell
-   a missing side from a NULL key).
-2. The target is left-joined to the source on plain key equality, so NULL
-   keys never match. A small source is broadcast by the planner and the
-   target is then only scanned, never shuffled.
-3. One ordered ``when`` chain picks each target row's action: the first
-   matched clause whose condition holds wins; a matched row with no true
-   clause is kept unchanged; target rows without a source row survive.
-   One ``select`` builds every target column, cast to the target's type;
-   assignments read the row as it was before the merge.
-4. Source rows whose key matched no target row are inserted when the
-   insert clause allows it. The matched keys come from the join itself,
-   reduced to one row per source key, so the anti join that finds the
-   unmatched rows only involves source-sized data.
+This is ``MERGE INTO`` for tables without a transactional format. Each side
+gets a presence marker (keys may be NULL, so they cannot tell a missing side
+from a NULL key), the sides are joined on plain key equality (NULL keys
+never match), one ordered ``when`` chain picks each row's action, and one
+``select`` builds every target column, cast to the target's type.
+Assignments read the row as it was before the merge; the first matched
+clause whose condition holds wins; a matched row with no true clause is
+kept; target rows without a source row survive; unmatched source rows are
+inserted when the insert clause allows it.
+
+Two physical shapes, chosen by the caller from the expected sizes:
+
+* ``small_source=False`` (default): one full outer join. Both sides are
+  shuffled once; the right plan when the source is comparable to the
+  target, e.g. a whole feed reduced to one row per key.
+* ``small_source=True``: the target is left-joined to the source, which the
+  planner broadcasts once it has measured it small, so the target is only
+  scanned, never shuffled; unmatched source rows are found with an anti
+  join against the matched keys, which are source-sized. The right plan
+  for a batch or micro-batch much smaller than the table.
 
 Column references in conditions and assignments use the aliases ``t`` (the
 target) and ``s`` (the source), e.g. ``F.col("s.location")``; the insert
@@ -35,7 +39,7 @@ SOURCE = "s"
 _T_SEEN = "_t_seen"
 _S_SEEN = "_s_seen"
 _ACTION = "_merge_action"
-_KEEP = -1
+_KEEP, _DROP, _INSERT = -1, -2, -3
 
 
 @dataclass(frozen=True)
@@ -81,35 +85,84 @@ def keyed_merge(
     matched: Sequence[Update | Delete] = (),
     not_matched: Insert | None = None,
     strict: bool = False,
+    small_source: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` and return the target's next state.
 
     ``on`` names the key columns, either shared names or ``(target, source)``
     pairs. ``matched`` clauses are tried in order. With ``strict`` the merge
     is refused with ``ValueError``, as standard SQL ``MERGE`` refuses it, when
-    one target row is matched by more than one source row; the check runs at
-    once, counting source rows per matched key with a partially aggregated
+    a target row would be matched by more than one source row; the check
+    runs at once, counting source rows per key with a partially aggregated
     ``groupBy``. Without it such a target row is repeated once per matching
-    source row.
+    source row. ``small_source`` selects the plan (see the module notes).
     """
     pairs = _pairs(on)
+    source_keys = [sk for _, sk in pairs]
+    if strict:
+        _refuse_ambiguous(target, source, pairs)
     t = target.withColumn(_T_SEEN, F.lit(True)).alias(TARGET)
     s = source.withColumn(_S_SEEN, F.lit(True)).alias(SOURCE)
     cond = None
     for tk, sk in pairs:
         c = F.col(f"{TARGET}.{tk}") == F.col(f"{SOURCE}.{sk}")
         cond = c if cond is None else cond & c
+    is_matched = F.col(f"{TARGET}.{_T_SEEN}").isNotNull() & F.col(f"{SOURCE}.{_S_SEEN}").isNotNull()
+
+    if not small_source:
+        joined = t.join(s, cond, "full_outer")
+        return _merge_rows(joined, target, matched, is_matched, not_matched)
+
     joined = t.join(s, cond, "left")
-    is_matched = F.col(f"{SOURCE}.{_S_SEEN}").isNotNull()
+    updated = _merge_rows(joined, target, matched, is_matched)
+    if not_matched is None:
+        return updated
+    matched_keys = joined.where(is_matched).select(
+        *[F.col(f"{SOURCE}.{sk}").alias(sk) for sk in source_keys]
+    ).distinct()
+    key_match = [F.col(f"{SOURCE}.{sk}") == F.col(f"_m.{sk}") for sk in source_keys]
+    unmatched = s.join(matched_keys.alias("_m"), key_match, "left_anti")
+    return updated.unionByName(_insert(unmatched, target, not_matched))
+
+
+def _refuse_ambiguous(target: DataFrame, source: DataFrame, pairs: list[tuple[str, str]]) -> None:
+    """Raise when a source key with several rows matches some target row."""
+    source_keys = [sk for _, sk in pairs]
+    repeated = (
+        source.groupBy(*source_keys)
+        .agg(F.count(F.lit(1)).alias("_n_src"))
+        .where(F.col("_n_src") > 1)
+        .select(*source_keys)
+    )
+    target_keys = target.select(*[F.col(tk).alias(sk) for tk, sk in pairs])
+    if repeated.join(target_keys, source_keys, "left_semi").limit(1).first() is not None:
+        raise ValueError("MERGE: several source rows match one target row")
+
+
+def _merge_rows(
+    rows: DataFrame,
+    target: DataFrame,
+    matched: Sequence[Update | Delete],
+    is_matched: Column,
+    not_matched: Insert | None = None,
+) -> DataFrame:
+    """Apply the clauses to joined rows in one projection.
 
+    ``rows`` hold target rows (matched or not) and, when ``not_matched`` is
+    given, unmatched source rows too, which that clause may insert.
+    """
+    t_seen = F.col(f"{TARGET}.{_T_SEEN}").isNotNull()
     action = F.when(F.lit(False), F.lit(0))
     for i, clause in enumerate(matched):
         c = is_matched if clause.condition is None else is_matched & F.coalesce(clause.condition, F.lit(False))
         action = action.when(c, F.lit(i))
-    joined = joined.withColumn(_ACTION, action.otherwise(F.lit(_KEEP)))
-    deletes = [i for i, c in enumerate(matched) if isinstance(c, Delete)]
-    kept = joined.where(~F.col(_ACTION).isin(deletes)) if deletes else joined
-
+    action = action.when(t_seen, F.lit(_KEEP))
+    if not_matched is not None:
+        admit = F.lit(True) if not_matched.condition is None else F.coalesce(not_matched.condition, F.lit(False))
+        action = action.when(admit, F.lit(_INSERT))
+    rows = rows.withColumn(_ACTION, action.otherwise(F.lit(_DROP)))
+    dropped = [_DROP] + [i for i, c in enumerate(matched) if isinstance(c, Delete)]
+    rows = rows.where(~F.col(_ACTION).isin(dropped))
     out = []
     for f in target.schema.fields:
         old = F.col(f"{TARGET}.{f.name}")
@@ -118,30 +171,19 @@ def keyed_merge(
             if isinstance(clause, Update):
                 new = F.col(f"{SOURCE}.{f.name}") if clause.assignments is None else clause.assignments.get(f.name, old)
                 value = value.when(F.col(_ACTION) == i, new)
+        if not_matched is not None:
+            new = F.col(f"{SOURCE}.{f.name}") if not_matched.values is None else not_matched.values.get(f.name, F.lit(None))
+            value = value.when(F.col(_ACTION) == _INSERT, new)
         out.append(value.cast(f.dataType).alias(f.name))
-    result = kept.select(*out)
+    return rows.select(*out)
 
-    source_keys = [sk for _, sk in pairs]
-    matched_keys = joined.where(is_matched).select(
-        *[F.col(f"{SOURCE}.{sk}").alias(sk) for sk in source_keys]
-    ).distinct()
-    if strict:
-        per_key = source.groupBy(*source_keys).agg(F.count(F.lit(1)).alias("_n_src"))
-        clash = matched_keys.join(per_key.where(F.col("_n_src") > 1), source_keys).limit(1)
-        if clash.first() is not None:
-            raise ValueError("MERGE: several source rows match one target row")
-    if not_matched is None:
-        return result
 
-    key_match = [F.col(f"{SOURCE}.{sk}") == F.col(f"_m.{sk}") for sk in source_keys]
-    unmatched = s.join(matched_keys.alias("_m"), key_match, "left_anti")
-    if not_matched.condition is not None:
-        unmatched = unmatched.where(F.coalesce(not_matched.condition, F.lit(False)))
-    inserted = []
+def _insert(unmatched: DataFrame, target: DataFrame, clause: Insert) -> DataFrame:
+    """Unmatched source rows the insert clause admits, as target rows."""
+    if clause.condition is not None:
+        unmatched = unmatched.where(F.coalesce(clause.condition, F.lit(False)))
+    values = []
     for f in target.schema.fields:
-        if not_matched.values is None:
-            new = F.col(f"{SOURCE}.{f.name}")
-        else:
-            new = not_matched.values.get(f.name, F.lit(None))
-        inserted.append(new.cast(f.dataType).alias(f.name))
-    return result.unionByName(unmatched.select(*inserted))
+        new = F.col(f"{SOURCE}.{f.name}") if clause.values is None else clause.values.get(f.name, F.lit(None))
+        values.append(new.cast(f.dataType).alias(f.name))
+    return unmatched.select(*values)

@@ -74,7 +74,11 @@ def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | No
 
 
 def type1_upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    small_source: bool = False,
 ) -> DataFrame:
     """Type 1: overwrite matched rows with the source values and insert the rest.
 
@@ -86,7 +90,9 @@ def type1_upsert(
         columns = [c for c in target.columns if c not in keys and c in source.columns]
     sets = {c: F.col(f"{SOURCE}.{c}") for c in columns}
     values = {c: F.col(f"{SOURCE}.{c}") for c in target.columns if c in source.columns}
-    return keyed_merge(target, source, keys, [Update(assignments=sets)], Insert(values=values))
+    return keyed_merge(
+        target, source, keys, [Update(assignments=sets)], Insert(values=values), small_source=small_source
+    )
 
 
 # ---------------------------------------------------------------- type 2

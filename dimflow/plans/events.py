@@ -42,14 +42,14 @@ def reduce_feed(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, [KEY], [F.col("batch_no"), *within_batch_order()])
 
 
-def apply_to_store(store: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_to_store(store: DataFrame, changes: DataFrame, small_batch: bool = False) -> DataFrame:
     """Apply reduced changes (one per event) to the store."""
-    return apply_changes(store.select(*STORE_COLUMNS), changes, [KEY], "deleted", UPDATE_COLUMNS)
+    return apply_changes(store.select(*STORE_COLUMNS), changes, [KEY], "deleted", UPDATE_COLUMNS, small_batch)
 
 
 def apply_batch(store: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """One batch of the replay: reduce within the batch, then apply."""
-    return apply_to_store(store, latest_per_key(batch_rows, [KEY], within_batch_order()))
+    """One batch of the replay: reduce within the batch, then apply as a small batch."""
+    return apply_to_store(store, latest_per_key(batch_rows, [KEY], within_batch_order()), small_batch=True)
 
 
 def event_change_apply(spark: SparkSession, base: str) -> DataFrame:

@@ -102,7 +102,9 @@ def event_change_stream(
 def customer_upsert_step(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """One feed batch as a type 1 upsert of name and location."""
     source = latest_per_key(batch_rows, [customers.KEY], customers.BATCH_ORDER)
-    return type1_upsert(state, source.select(customers.KEY, "name", "location"), [customers.KEY])
+    return type1_upsert(
+        state, source.select(customers.KEY, "name", "location"), [customers.KEY], small_source=True
+    )
 
 
 def customer_feed_stream(

@@ -220,3 +220,34 @@ def test_typed_table_insert_values_and_columns(spark):
     assert got[2].seen is None and got[2].active is None
     with pytest.raises(Exception):
         insert_values(spark, "insert_check", [(4, "d", None, None, 100)])
+
+
+@pytest.mark.parametrize("small_source", [False, True])
+def test_both_merge_plans_follow_the_clauses(spark, small_source):
+    target = spark.createDataFrame([(1, 10, 100), (2, 20, 200), (3, 30, 300)], "k int, a int, b int")
+    source = spark.createDataFrame([(1, 11, 0), (2, 21, 1), (None, 99, 9), (4, 40, 4), (5, 50, 5)], "key int, a int, b int")
+
+    def s(c):
+        return F.col(f"{SOURCE}.{c}")
+
+    out = keyed_merge(
+        target,
+        source,
+        [("k", "key")],
+        matched=[Delete(condition=s("b") == 1), Update(assignments={"a": s("a")})],
+        not_matched=Insert(condition=s("a") < 50, values={"k": s("key"), "a": s("a"), "b": s("b")}),
+        small_source=small_source,
+    )
+    # The NULL-keyed row has a = 99, so the insert condition turns it away.
+    assert sorted(out.collect(), key=lambda r: (r.k is None, r.k or 0)) == [(1, 11, 100), (3, 30, 300), (4, 40, 4)]
+
+
+def test_merge_plans_agree_on_event_feed(spark, medium):
+    from dimflow.plans import events
+    from dimflow.sources.tables import read_table
+
+    store = read_table(spark, medium, "event_store")
+    changes = events.reduce_feed(read_table(spark, medium, "event_changes").where(F.col("event_id").isNotNull()))
+    full = events.apply_to_store(store, changes, small_batch=False)
+    small = events.apply_to_store(store, changes, small_batch=True)
+    assert sorted(full.collect()) == sorted(small.collect())
