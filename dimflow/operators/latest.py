@@ -36,15 +36,19 @@ def latest_per_key(
     keys = list(keys)
     if drop_null_keys:
         df = df.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df.dropna(subset=keys)
-    columns = [c for c in df.columns if c not in keys]
+    # Order columns given by name travel once, as sort keys; the rest of the
+    # row follows them in the struct.
+    source_of = {}
     order_cols = []
     for i, o in enumerate(order):
         order_cols.append((F.col(o) if isinstance(o, str) else o).alias(f"_o{i}"))
-    packed = F.struct(*order_cols, *[F.col(c) for c in columns])
+        if isinstance(o, str) and o not in source_of:
+            source_of[o] = f"_o{i}"
+    payload = [c for c in df.columns if c not in keys and c not in source_of]
+    packed = F.struct(*order_cols, *[F.col(c) for c in payload])
     winners = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER))
-    return winners.select(*keys, *[F.col(f"{_WINNER}.{c}").alias(c) for c in columns]).select(
-        *df.columns
-    )
+    picked = {c: F.col(f"{_WINNER}.{source_of.get(c, c)}").alias(c) for c in df.columns if c not in keys}
+    return winners.select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
 
 
 def non_null_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -34,12 +34,12 @@ UPDATE_COLUMNS = ["event_date", "data"]
 
 def within_batch_order() -> list:
     """Tie-break of changes to one event within a batch, most decisive first."""
-    return [F.col("change_ts"), flag_rank(F.col("deleted")), F.col("data"), F.col("event_date")]
+    return ["change_ts", flag_rank(F.col("deleted")), "data", "event_date"]
 
 
 def reduce_feed(changes: DataFrame) -> DataFrame:
     """The winning change per event over the whole feed (batch number first)."""
-    return latest_per_key(changes, [KEY], [F.col("batch_no"), *within_batch_order()])
+    return latest_per_key(changes, [KEY], ["batch_no", *within_batch_order()])
 
 
 def apply_to_store(store: DataFrame, changes: DataFrame, small_batch: bool = False) -> DataFrame:
