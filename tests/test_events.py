@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from dimflow.plans import customers, events
 from dimflow.session import new_run_dir
 from dimflow.sources.tables import read_table
+from tests.conftest import data_dir
 from tests.oracle import _norm, _sort_key, assert_same_rows
+
+SCALES = ["sf0.01", "odd"]
 from tests.replay_reference import customer_type2_replay, event_replay
 
 
@@ -26,9 +31,11 @@ def _rows(df):
     return sorted((_norm(tuple(r)) for r in df.collect()), key=_sort_key)
 
 
-def test_batch_replay_matches_sequential_fold(spark, medium):
-    final, _ = _reference(spark, medium)
-    got = events.event_change_batch_replay(spark, medium)
+@pytest.mark.parametrize("scale", SCALES)
+def test_batch_replay_matches_sequential_fold(spark, scale):
+    base = data_dir(scale)
+    final, _ = _reference(spark, base)
+    got = events.event_change_batch_replay(spark, base)
     expected = sorted((_norm((k, *v)) for k, v in final.items()), key=_sort_key)
     assert _rows(got) == expected
 
@@ -50,20 +57,24 @@ def test_batch_replay_resumes_after_stop(spark, small):
     assert len(replay.table.versions()) == len(log)
 
 
-def test_metrics_match_sequential_fold(spark, medium):
-    _, metrics = _reference(spark, medium)
+@pytest.mark.parametrize("scale", SCALES)
+def test_metrics_match_sequential_fold(spark, scale):
+    base = data_dir(scale)
+    _, metrics = _reference(spark, base)
     got = {
         r.batch_no: {"inserted": r.inserted, "updated": r.updated, "deleted": r.deleted, "quarantined": r.quarantined}
-        for r in events.event_change_metrics(spark, medium).collect()
+        for r in events.event_change_metrics(spark, base).collect()
     }
     assert got == metrics
 
 
-def test_customer_type2_replay_matches_sequential_fold(spark, medium):
-    versions = [r.asDict() for r in read_table(spark, medium, "customer_versions").collect()]
-    feed = [r.asDict() for r in read_table(spark, medium, "customer_feed").collect()]
+@pytest.mark.parametrize("scale", SCALES)
+def test_customer_type2_replay_matches_sequential_fold(spark, scale):
+    base = data_dir(scale)
+    versions = [r.asDict() for r in read_table(spark, base, "customer_versions").collect()]
+    feed = [r.asDict() for r in read_table(spark, base, "customer_feed").collect()]
     open_end = dt.datetime(9999, 12, 31)
     expected = customer_type2_replay(versions, feed, open_end)
-    got = customers.customer_type2_batch_replay(spark, medium)
+    got = customers.customer_type2_batch_replay(spark, base)
     exp = sorted((_norm(r) for r in expected), key=_sort_key)
     assert _rows(got) == exp
