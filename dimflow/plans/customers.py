@@ -32,8 +32,8 @@ FEED_ORDER = ["batch_no", "effective_ts", "location", "address", "name"]
 # The instant of the point-in-time lookup, in UTC.
 AS_OF_INSTANT = "2022-07-01 00:00:00Z"
 
-# The feed reduced to one row per customer, as DuckDB SQL; the other
-# reference queries below start from it.
+# The feed reduced to one row per customer, as DuckDB SQL; the SQL
+# statements of the jobs below that merge the feed start from it.
 REDUCED_FEED_SQL = """
 SELECT * FROM customer_feed WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY batch_no DESC, effective_ts DESC,
