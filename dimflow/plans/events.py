@@ -125,3 +125,59 @@ def event_change_metrics(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("batch_no")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["inserted", "updated", "deleted", "quarantined"]])
     )
+
+
+# The replay in closed form, as DuckDB SQL: per event, its winning change
+# per batch in batch order; the key is present before a change unless an
+# unbroken run of deletes since the last non-delete change (or since the
+# start, counting from the initial presence) toggled it away.
+_PRESENCE_SQL = """
+WITH c AS (
+  SELECT * FROM event_changes WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id, batch_no ORDER BY change_ts DESC,
+    CASE WHEN deleted THEN 2 WHEN NOT deleted THEN 1 ELSE 0 END DESC,
+    data DESC NULLS LAST, event_date DESC NULLS LAST) = 1
+),
+i AS (
+  SELECT c.*, s.event_id IS NOT NULL AS was_present, s.deleted AS store_deleted,
+         row_number() OVER (PARTITION BY c.event_id ORDER BY c.batch_no) AS idx,
+         COALESCE(c.deleted, FALSE) AS del
+  FROM c LEFT JOIN event_store s ON s.event_id = c.event_id
+),
+p AS (
+  SELECT *, max(CASE WHEN NOT del THEN idx END) OVER (
+           PARTITION BY event_id ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_keep
+  FROM i
+),
+q AS (
+  SELECT *, CASE WHEN last_keep IS NOT NULL THEN (idx - 1 - last_keep) % 2 = 0
+                 WHEN (idx - 1) % 2 = 0 THEN was_present
+                 ELSE NOT was_present END AS present
+  FROM p
+)"""
+
+EVENT_CHANGE_BATCH_REPLAY_SQL = _PRESENCE_SQL + """,
+last AS (SELECT * FROM q QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY idx DESC) = 1),
+ins AS (
+  SELECT event_id, deleted AS ins_deleted FROM q WHERE NOT present
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY idx DESC) = 1
+)
+SELECT l.event_id, l.event_date, l.data,
+       CASE WHEN ins.event_id IS NOT NULL THEN ins.ins_deleted ELSE l.store_deleted END AS deleted
+FROM last l LEFT JOIN ins ON ins.event_id = l.event_id
+WHERE NOT (l.present AND l.del)
+UNION ALL
+SELECT s.* FROM event_store s WHERE s.event_id NOT IN (SELECT event_id FROM c)
+"""
+
+EVENT_CHANGE_METRICS_SQL = _PRESENCE_SQL + """,
+per AS (
+  SELECT batch_no, (NOT present)::INT AS ins, (present AND NOT del)::INT AS upd,
+         (present AND del)::INT AS dl, 0 AS qn FROM q
+  UNION ALL
+  SELECT batch_no, 0, 0, 0, 1 FROM event_changes WHERE event_id IS NULL
+)
+SELECT batch_no, sum(ins)::BIGINT AS inserted, sum(upd)::BIGINT AS updated,
+       sum(dl)::BIGINT AS deleted, sum(qn)::BIGINT AS quarantined
+FROM per GROUP BY batch_no
+"""
