@@ -139,3 +139,26 @@ def distinct_words_approx(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct normalized words."""
     words = _word_rows(spark, base)
     return words.agg(F.approx_count_distinct("word", rsd=DISTINCT_WORDS_RSD).cast("bigint").alias("distinct_words"))
+
+
+# Normalized words as DuckDB SQL. RE2's \s is ASCII only, so the Unicode
+# White_Space set is written out: tab to carriage return, U+0085 and the
+# separator categories (spaces, line and paragraph separators).
+_WORDS_SQL = r"""
+WITH pieces AS (
+  SELECT unnest(regexp_split_to_array(line, '[\t\n\x0B\f\r\x{85}\p{Z}]+')) AS piece
+  FROM text_lines WHERE line IS NOT NULL
+),
+words AS (
+  SELECT regexp_replace(lower(piece), '^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$', '', 'g') AS word FROM pieces
+)"""
+
+WORD_COUNT_NORMALIZED_SQL = _WORDS_SQL + """
+SELECT word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY word
+"""
+
+TOP_WORDS_SQL = _WORDS_SQL + """
+SELECT (row_number() OVER (ORDER BY occurrences DESC, word))::INT AS place, word, occurrences
+FROM (SELECT word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY word)
+ORDER BY occurrences DESC, word LIMIT 20
+"""
