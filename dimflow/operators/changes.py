@@ -28,6 +28,7 @@ from dimflow.sources.tables import VersionedTable
 
 BATCH_ATTACHMENT = "batch"
 QUARANTINE_ATTACHMENT = "quarantine"
+_KEYED = "_keyed"
 
 
 def flag_rank(flag: Column) -> Column:
@@ -123,7 +124,8 @@ class BatchReplay:
         """Apply batch ``batch_no`` unless it (or a later batch) is already applied.
 
         ``quarantine`` names a folder already holding the batch's NULL-key
-        rows (as written by :meth:`run`); without it they are written here.
+        rows (as staged by :meth:`run`; it may not exist when the batch has
+        none); without it they are written here.
         """
         last = self.last_applied()
         if last is not None and batch_no <= last:
@@ -142,11 +144,13 @@ class BatchReplay:
     def run(self, feed: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Apply every batch of ``feed`` not yet applied, in ascending order.
 
-        Only the distinct batch numbers come to the Spark driver; each batch
-        is merged by the cluster. The NULL-key rows of all pending batches
-        are quarantined in one job first, one subfolder per batch, and each
-        batch's log entry names its own subfolder. ``stop_after`` ends the
-        run after that batch, as a stop between batches would.
+        The pending rows are staged once, partitioned by batch number and by
+        whether their key is set, so each batch reads only its own partition
+        instead of scanning the whole feed again, and the NULL-key partition
+        of a batch is its quarantine. Only the distinct batch numbers come
+        to the Spark driver; each batch is merged by the cluster.
+        ``stop_after`` ends the run after that batch, as a stop between
+        batches would.
         """
         last = self.last_applied()
         pending = feed
@@ -157,12 +161,22 @@ class BatchReplay:
         numbers = sorted(r[0] for r in pending.select(self.batch_column).distinct().collect())
         if not numbers:
             return self.state()
-        _, null_keys = non_null_key(pending, self.keys)
-        quarantine = self.table.new_folder("quarantine")
-        null_keys.write.partitionBy(self.batch_column).mode("errorifexists").parquet(quarantine)
+        keyed = F.lit(True)
+        for k in self.keys:
+            keyed = keyed & F.col(k).isNotNull()
+        staged = self.table.new_folder("staged")
+        (
+            pending.withColumn(_KEYED, keyed)
+            .write.partitionBy(self.batch_column, _KEYED)
+            .mode("errorifexists")
+            .parquet(staged)
+        )
+        schema = pending.schema.add(_KEYED, "boolean")
+        rows = self.spark.read.schema(schema).parquet(staged)
         for batch_no in numbers:
-            rows = feed.where(F.col(self.batch_column) == batch_no)
-            self.apply(batch_no, rows, quarantine=f"{quarantine}/{self.batch_column}={batch_no}")
+            batch = rows.where((F.col(self.batch_column) == batch_no) & F.col(_KEYED)).drop(_KEYED)
+            quarantine = f"{staged}/{self.batch_column}={batch_no}/{_KEYED}=false"
+            self.apply(batch_no, batch, quarantine=quarantine)
         return self.state()
 
     def state(self) -> DataFrame:
