@@ -144,40 +144,49 @@ class BatchReplay:
     def run(self, feed: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Apply every batch of ``feed`` not yet applied, in ascending order.
 
-        The pending rows are staged once, partitioned by batch number and by
-        whether their key is set, so each batch reads only its own partition
-        instead of scanning the whole feed again, and the NULL-key partition
-        of a batch is its quarantine. Only the distinct batch numbers come
-        to the Spark driver; each batch is merged by the cluster.
         ``stop_after`` ends the run after that batch, as a stop between
         batches would.
         """
+        if stop_after is not None:
+            feed = feed.where(F.col(self.batch_column) <= stop_after)
+        self.apply_pending(feed)
+        return self.state()
+
+    def apply_pending(self, rows: DataFrame, after_batch: Callable[[int], None] | None = None) -> list[int]:
+        """Apply the batches in ``rows`` that are not applied yet, in ascending order.
+
+        The pending rows are staged once, partitioned by batch number and by
+        whether their key is set, so each batch reads only its own partition
+        instead of scanning ``rows`` again, and the NULL-key partition of a
+        batch is its quarantine. Only the distinct batch numbers come to the
+        Spark driver; each batch is merged by the cluster. ``after_batch`` is
+        called with each batch number once its state is published. Returns
+        the batch numbers applied.
+        """
         last = self.last_applied()
-        pending = feed
         if last is not None:
-            pending = pending.where(F.col(self.batch_column) > last)
-        if stop_after is not None:
-            pending = pending.where(F.col(self.batch_column) <= stop_after)
-        numbers = sorted(r[0] for r in pending.select(self.batch_column).distinct().collect())
+            rows = rows.where(F.col(self.batch_column) > last)
+        numbers = sorted(r[0] for r in rows.select(self.batch_column).distinct().collect())
         if not numbers:
-            return self.state()
+            return []
         keyed = F.lit(True)
         for k in self.keys:
             keyed = keyed & F.col(k).isNotNull()
         staged = self.table.new_folder("staged")
         (
-            pending.withColumn(_KEYED, keyed)
+            rows.withColumn(_KEYED, keyed)
             .write.partitionBy(self.batch_column, _KEYED)
             .mode("errorifexists")
             .parquet(staged)
         )
-        schema = pending.schema.add(_KEYED, "boolean")
-        rows = self.spark.read.schema(schema).parquet(staged)
+        staged_rows = self.spark.read.schema(rows.schema.add(_KEYED, "boolean")).parquet(staged)
         for batch_no in numbers:
-            batch = rows.where((F.col(self.batch_column) == batch_no) & F.col(_KEYED)).drop(_KEYED)
+            batch = staged_rows.where((F.col(self.batch_column) == batch_no) & F.col(_KEYED)).drop(_KEYED)
             quarantine = f"{staged}/{self.batch_column}={batch_no}/{_KEYED}=false"
             self.apply(batch_no, batch, quarantine=quarantine)
-        return self.state()
+            if after_batch is not None:
+                after_batch(batch_no)
+        return numbers
 
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.head()[1])

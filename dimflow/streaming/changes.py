@@ -2,9 +2,9 @@
 
 A change feed read as a stream (for example a folder where each batch of
 changes lands as files) is applied with ``foreachBatch``: every micro-batch
-is split by its batch numbers, and each batch is applied in ascending order
-through the same :class:`~dimflow.operators.changes.BatchReplay` the batch
-jobs use. The stream's checkpoint records which input was consumed; the
+is staged once, partitioned by batch number, and each batch is applied in
+ascending order through the same
+:class:`~dimflow.operators.changes.BatchReplay` the batch jobs use. The stream's checkpoint records which input was consumed; the
 replay's log records which batches were applied. If the job stops after a
 state was published but before the checkpoint committed, the restarted
 stream offers the micro-batch again and the log makes the repeat a no-op,
@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,16 +39,7 @@ def start_replay_stream(
     """
 
     def each(micro: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read once per batch number it holds; keep it.
-        micro.persist()
-        try:
-            numbers = sorted(r[0] for r in micro.select(replay.batch_column).distinct().collect())
-            for batch_no in numbers:
-                replay.apply(batch_no, micro.where(F.col(replay.batch_column) == batch_no))
-                if after_batch is not None:
-                    after_batch(batch_no)
-        finally:
-            micro.unpersist()
+        replay.apply_pending(micro, after_batch)
 
     return (
         stream.writeStream.foreachBatch(each)
