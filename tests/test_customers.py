@@ -35,3 +35,28 @@ def test_history_sorted_order(spark, medium):
     rows = df.collect()
     keys = [(r.customer_id, r.effective_ts, r.is_current, r.end_ts) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_initial_load_stamps_one_load_time(spark, small):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from dimflow.sources.tables import read_table
+
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(minutes=5)
+    df = c.customer_type2_initial_load(spark, small, table="initial_load_check")
+    stamps = df.select(
+        F.date_format("effective_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("e"),
+        F.date_format("end_ts", "yyyy-MM-dd HH:mm:ss").alias("x"),
+        "is_current",
+    ).distinct().collect()
+    assert len(stamps) == 1
+    assert stamps[0].x == "9999-12-31 00:00:00" and stamps[0].is_current is True
+    assert dt.datetime.strptime(stamps[0].e, "%Y-%m-%d %H:%M:%S.%f") >= started
+    feed = read_table(spark, small, "customer_feed")
+    keys = feed.where((F.col("batch_no") == 1) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    assert df.count() == keys.count() == df.select("customer_id").distinct().count()
+    # Reading the table again gives the same instant: it was written once.
+    again = spark.table("initial_load_check").select(F.date_format("effective_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")).distinct().collect()
+    assert [r[0] for r in again] == [stamps[0].e]
