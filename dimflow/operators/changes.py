@@ -159,14 +159,22 @@ class BatchReplay:
         whether their key is set, so each batch reads only its own partition
         instead of scanning ``rows`` again, and the NULL-key partition of a
         batch is its quarantine. Only the distinct batch numbers come to the
-        Spark driver; each batch is merged by the cluster. ``after_batch`` is
-        called with each batch number once its state is published. Returns
-        the batch numbers applied.
+        Spark driver; each batch is merged by the cluster. Batches already
+        applied are skipped; a batch that was never applied but is older than
+        the last applied one raises ``ValueError`` rather than being lost.
+        ``after_batch`` is called with each batch number once its state is
+        published. Returns the batch numbers applied.
         """
         last = self.last_applied()
+        offered = sorted(r[0] for r in rows.select(self.batch_column).distinct().collect())
         if last is not None:
+            behind = [n for n in offered if n <= last]
+            if behind:
+                never = sorted(set(behind) - set(self.applied_batches()))
+                if never:
+                    raise ValueError(f"batches {never} arrived after batch {last} was applied")
             rows = rows.where(F.col(self.batch_column) > last)
-        numbers = sorted(r[0] for r in rows.select(self.batch_column).distinct().collect())
+        numbers = [n for n in offered if last is None or n > last]
         if not numbers:
             return []
         keyed = F.lit(True)
@@ -188,6 +196,14 @@ class BatchReplay:
                 after_batch(batch_no)
         return numbers
 
+    def applied_batches(self) -> list[int]:
+        """Batch numbers applied so far, from the log."""
+        log = self.table.attachments()
+        if log is None:
+            return []
+        values = log.select(F.col("attachments")[BATCH_ATTACHMENT].alias("b")).collect()
+        return sorted(int(r["b"]) for r in values if r["b"])
+
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.head()[1])
 

@@ -78,3 +78,20 @@ def test_customer_type2_replay_matches_sequential_fold(spark, scale):
     got = customers.customer_type2_batch_replay(spark, base)
     exp = sorted((_norm(r) for r in expected), key=_sort_key)
     assert _rows(got) == exp
+
+
+def test_replay_refuses_a_batch_that_arrives_late(spark, small):
+    from pyspark.sql import functions as F
+
+    from dimflow.sources.tables import table_path
+
+    root = new_run_dir(spark, "test_event_late")
+    changes = read_table(spark, small, "event_changes")
+    replay = events.event_replay(spark, root, fresh=True)
+    replay.start(initial_path=table_path(small, "event_store"))
+    replay.apply_pending(changes.where(F.col("batch_no").isin(1, 3)))
+    assert replay.applied_batches() == [1, 3]
+    replay.apply_pending(changes.where(F.col("batch_no") == 3))  # a repeat is skipped
+    assert replay.applied_batches() == [1, 3]
+    with pytest.raises(ValueError, match="arrived after"):
+        replay.apply_pending(changes.where(F.col("batch_no") == 2))
