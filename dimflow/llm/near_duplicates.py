@@ -147,22 +147,21 @@ def candidate_edges(representatives: DataFrame) -> DataFrame:
         >= CANDIDATE_SIMILARITY * SIGNATURE
     )
     token = lambda path, place: F.xxhash64(path, place, F.get("signature", place))
+    # Most nodes have a single member, so rows carry no signature until their node is known to be shared.
     nodes = representatives.select(
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "doc", "signature"
-    ).select(token(F.col("tree"), F.col("tree")).alias("path"), "doc", "signature")
+    ).select(token(F.col("tree"), F.col("tree")).alias("path"), "doc")
     found = []
     for depth in range(DEPTH):
-        sizes = nodes.groupBy("path").agg(
-            F.count(F.lit(1)).alias("size"), F.min(F.struct("doc", "signature")).alias("first")
-        )
-        shared = nodes.join(sizes.where("size > 1"), "path")
-        if depth:
-            shared = shared.checkpoint()
+        sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        shared = nodes.join(sizes, "path").join(representatives.select("doc", "signature"), "doc").checkpoint()
         small = shared.where(F.col("size") <= SMALL_NODE).groupBy("path")
         members = small.agg(F.collect_list(F.struct("doc", "signature")).alias("members")).select("members")
         found.append(members.mapInArrow(_node_edges, "a long, b long"))
         large = shared.where(F.col("size") > SMALL_NODE)
-        alike = large.where((F.col("doc") != F.col("first.doc")) & resembles(F.col("signature"), F.col("first.signature")))
+        firsts = large.groupBy("path").agg(F.min(F.struct("doc", "signature")).alias("first"))
+        other = large.join(firsts, "path").where(F.col("doc") != F.col("first.doc"))
+        alike = other.where(resembles(F.col("signature"), F.col("first.signature")))
         found.append(alike.select(F.col("doc").alias("a"), F.col("first.doc").alias("b")))
         if depth == DEPTH - 1:
             # Agreeing on so many minwise tokens, the rest is compared in blocks.
@@ -173,7 +172,7 @@ def candidate_edges(representatives: DataFrame) -> DataFrame:
             turn = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
             place = F.pmod(F.xxhash64("path", "turn"), F.lit(SIGNATURE)).cast("int")
             nodes = large.select(turn.alias("turn"), "path", "doc", "signature").select(
-                token(F.col("path"), place).alias("path"), "doc", "signature"
+                token(F.col("path"), place).alias("path"), "doc"
             )
     edges = found[0]
     for more in found[1:]:
