@@ -8,8 +8,10 @@ when their sets have a Jaccard similarity of at least 0.75.
 2. Every representative walks several independent trees. At each node it
    branches on chosen minwise tokens: documents that agree on one go on
    together. Nodes with few members are compared exhaustively on their
-   signatures; larger ones branch again, and members that resemble a node's
-   first member are joined to it at once.
+   signatures. In a larger node all members are first compared with one of
+   them. Those very close to it are settled: Jaccard distance is a metric, so
+   whatever is linked with them is near that member too and joined to it. The
+   others branch again.
 3. The clusters found so are only candidates. Links are confirmed on full
    shingle sets inside each cluster, which also finds links that the trees
    missed there. A large cluster is compared in blocks: first blocks that
@@ -48,6 +50,8 @@ SMALL_NODE = 64
 BLOCK = 1000
 PIVOTS = 16
 CANDIDATE_SIMILARITY = 0.5
+JOINED_SIMILARITY = 0.4
+SETTLED_SIMILARITY = 0.8
 HASH_BITS = np.uint64(46)
 _MIXERS = [
     (mixed(np.uint64([2 * k + 1]))[0], mixed(np.uint64([2 * k + 2]))[0] | np.uint64(1)) for k in range(SIGNATURE)
@@ -142,9 +146,8 @@ def _node_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidate_edges(representatives: DataFrame) -> DataFrame:
     """Edges between ``doc`` values whose signatures are alike, found by branching on minwise tokens."""
-    resembles = lambda one, other: (
-        F.aggregate(F.zip_with(one, other, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-        >= CANDIDATE_SIMILARITY * SIGNATURE
+    agreeing = lambda one, other: F.aggregate(
+        F.zip_with(one, other, lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
     )
     token = lambda path, place: F.xxhash64(path, place, F.get("signature", place))
     # Most nodes have a single member, so rows carry no signature until their node is known to be shared.
@@ -160,9 +163,10 @@ def candidate_edges(representatives: DataFrame) -> DataFrame:
         found.append(members.mapInArrow(_node_edges, "a long, b long"))
         large = shared.where(F.col("size") > SMALL_NODE)
         firsts = large.groupBy("path").agg(F.min(F.struct("doc", "signature")).alias("first"))
-        other = large.join(firsts, "path").where(F.col("doc") != F.col("first.doc"))
-        alike = other.where(resembles(F.col("signature"), F.col("first.signature")))
-        found.append(alike.select(F.col("doc").alias("a"), F.col("first.doc").alias("b")))
+        compared = large.join(firsts, "path").withColumn("alike", agreeing(F.col("signature"), F.col("first.signature")))
+        joined = compared.where((F.col("alike") >= JOINED_SIMILARITY * SIGNATURE) & (F.col("doc") != F.col("first.doc")))
+        found.append(joined.select(F.col("doc").alias("a"), F.col("first.doc").alias("b")))
+        large = compared.where(F.col("alike") < SETTLED_SIMILARITY * SIGNATURE)
         if depth == DEPTH - 1:
             # Agreeing on so many minwise tokens, the rest is compared in blocks.
             block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / SMALL_NODE))
