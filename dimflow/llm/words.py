@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 CHUNK_ROWS = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
