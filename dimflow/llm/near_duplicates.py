@@ -20,7 +20,7 @@ when their sets have a Jaccard similarity of at least 0.75.
 
 Two sets with similarity 0.75 part at the root of a tree with probability
 0.25, so with 16 trees the chance to miss such a pair is about 1 in 10**8 when
-their nodes are small and stays below 1 in 10**4 after three more branchings.
+their nodes are small and stays below 1 in 10**4 after two more branchings.
 
 Texts without words have an empty set and are linked with nothing. Rows with
 the same id are judged by their own texts. Null ids are never linked to other
@@ -45,13 +45,13 @@ SHINGLE_WORDS = 5
 TREES = 16
 SIGNATURE = 48
 BRANCHES = 2
-DEPTH = 4
+DEPTH = 3
 SMALL_NODE = 64
 BLOCK = 1000
 PIVOTS = 16
 CANDIDATE_SIMILARITY = 0.5
 JOINED_SIMILARITY = 0.4
-SETTLED_SIMILARITY = 0.8
+SETTLED_SIMILARITY = 0.7
 HASH_BITS = np.uint64(46)
 _MIXERS = [
     (mixed(np.uint64([2 * k + 1]))[0], mixed(np.uint64([2 * k + 2]))[0] | np.uint64(1)) for k in range(SIGNATURE)
