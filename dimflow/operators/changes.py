@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.operators.merge import SOURCE, Delete, Insert, Update, keyed_merge
@@ -28,6 +29,7 @@ from dimflow.sources.tables import VersionedTable
 
 BATCH_ATTACHMENT = "batch"
 QUARANTINE_ATTACHMENT = "quarantine"
+DIGEST_ATTACHMENT = "digest"
 _KEYED = "_keyed"
 
 
@@ -59,6 +61,13 @@ def apply_changes(
 Step = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _batch_digests(rows: DataFrame, batch_column: str) -> dict[int, str]:
+    """Per batch number, the row count and a hash sum that ignores the rows' order."""
+    hashes = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)"))
+    found = rows.groupBy(batch_column).agg(F.count(F.lit(1)).alias("n"), hashes.alias("h")).collect()
+    return {r[0]: f"{r['n']}:{r['h']}" for r in found}
+
+
 class BatchReplay:
     """Restartable, in-order application of a feed's batches to a table.
 
@@ -120,12 +129,15 @@ class BatchReplay:
             self._head = (0, self.table.publish(initial, version=0, attachments=attachments), attachments)
         self._fresh = False
 
-    def apply(self, batch_no: int, rows: DataFrame, quarantine: str | None = None) -> bool:
+    def apply(
+        self, batch_no: int, rows: DataFrame, quarantine: str | None = None, digest: str = ""
+    ) -> bool:
         """Apply batch ``batch_no`` unless it (or a later batch) is already applied.
 
         ``quarantine`` names a folder already holding the batch's NULL-key
         rows (as staged by :meth:`run`; it may not exist when the batch has
-        none); without it they are written here.
+        none); without it they are written here. ``digest`` identifies the
+        batch's rows in the log.
         """
         last = self.last_applied()
         if last is not None and batch_no <= last:
@@ -137,6 +149,7 @@ class BatchReplay:
             quarantine = self.table.new_folder(f"quarantine-b{batch_no}")
             null_keys.write.mode("errorifexists").parquet(quarantine)
         attachments = {BATCH_ATTACHMENT: str(batch_no), QUARANTINE_ATTACHMENT: quarantine}
+        attachments[DIGEST_ATTACHMENT] = digest
         published = self.table.publish(self.step(state, keyed), version=version + 1, attachments=attachments)
         self._head = (version + 1, published, attachments)
         return True
@@ -159,22 +172,26 @@ class BatchReplay:
         whether their key is set, so each batch reads only its own partition
         instead of scanning ``rows`` again, and the NULL-key partition of a
         batch is its quarantine. Only the distinct batch numbers come to the
-        Spark driver; each batch is merged by the cluster. Batches already
-        applied are skipped; a batch that was never applied but is older than
-        the last applied one raises ``ValueError`` rather than being lost.
-        ``after_batch`` is called with each batch number once its state is
-        published. Returns the batch numbers applied.
+        Spark driver, with a digest of their rows; each batch is merged by the
+        cluster. A batch that was applied before is skipped only if it holds
+        the very same rows, as a repeated micro-batch does. Other rows for an
+        applied batch, and a batch older than the last applied one, raise
+        ``ValueError`` rather than being lost. ``after_batch`` is called with
+        each batch number once its state is published. Returns the batch
+        numbers applied.
         """
         last = self.last_applied()
-        offered = sorted(r[0] for r in rows.select(self.batch_column).distinct().collect())
+        offered = _batch_digests(rows, self.batch_column)
         if last is not None:
-            behind = [n for n in offered if n <= last]
-            if behind:
-                never = sorted(set(behind) - set(self.applied_batches()))
-                if never:
-                    raise ValueError(f"batches {never} arrived after batch {last} was applied")
+            applied = self.applied_digests() if any(n <= last for n in offered) else {}
+            never = sorted(n for n in offered if n <= last and n not in applied)
+            if never:
+                raise ValueError(f"batches {never} arrived after batch {last} was applied")
+            changed = sorted(n for n in offered if n <= last and applied[n] != offered[n])
+            if changed:
+                raise ValueError(f"batches {changed} were applied with other rows than those offered now")
             rows = rows.where(F.col(self.batch_column) > last)
-        numbers = [n for n in offered if last is None or n > last]
+        numbers = sorted(n for n in offered if last is None or n > last)
         if not numbers:
             return []
         keyed = F.lit(True)
@@ -187,22 +204,28 @@ class BatchReplay:
             .mode("errorifexists")
             .parquet(staged)
         )
-        staged_rows = self.spark.read.schema(rows.schema.add(_KEYED, "boolean")).parquet(staged)
+        schema = T.StructType([*rows.schema.fields, T.StructField(_KEYED, T.BooleanType())])
+        staged_rows = self.spark.read.schema(schema).parquet(staged)
         for batch_no in numbers:
             batch = staged_rows.where((F.col(self.batch_column) == batch_no) & F.col(_KEYED)).drop(_KEYED)
             quarantine = f"{staged}/{self.batch_column}={batch_no}/{_KEYED}=false"
-            self.apply(batch_no, batch, quarantine=quarantine)
+            self.apply(batch_no, batch, quarantine=quarantine, digest=offered[batch_no])
             if after_batch is not None:
                 after_batch(batch_no)
         return numbers
 
-    def applied_batches(self) -> list[int]:
-        """Batch numbers applied so far, from the log."""
+    def applied_digests(self) -> dict[int, str]:
+        """Digest of the rows of every batch applied so far, from the log."""
         log = self.table.attachments()
         if log is None:
-            return []
-        values = log.select(F.col("attachments")[BATCH_ATTACHMENT].alias("b")).collect()
-        return sorted(int(r["b"]) for r in values if r["b"])
+            return {}
+        entry = F.col("attachments")
+        values = log.select(entry[BATCH_ATTACHMENT].alias("b"), entry[DIGEST_ATTACHMENT].alias("d")).collect()
+        return {int(r["b"]): r["d"] for r in values if r["b"]}
+
+    def applied_batches(self) -> list[int]:
+        """Batch numbers applied so far, from the log."""
+        return sorted(self.applied_digests())
 
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.head()[1])

@@ -27,10 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; a cluster job needs a shared folder for its state"
         )
-    root = tempfile.mkdtemp(prefix="dimflow-checkpoints-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimflow-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

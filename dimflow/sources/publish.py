@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow.session import new_run_dir
 from dimflow.sources.tables import VersionedTable
@@ -72,19 +73,19 @@ def publish_split(
 ) -> Published:
     """Publish the rows with a NULL ``reason`` as ``table`` and the others as its quarantine.
 
-    Both parts come from one pass over ``rows``: they are written in a
-    single job, partitioned by outcome, and then named together in one log
-    entry. The published table leaves out the ``reason`` column; the
-    quarantine keeps it.
+    Both parts come from one pass over ``rows``, staged by outcome. The
+    accepted rows are then published without the ``reason`` column, as a table
+    that can be read even when no row passed; the quarantine keeps the reasons.
     """
     run_dir = run_dir or new_run_dir(spark, job)
     versioned = VersionedTable(spark, f"{run_dir}/{table}")
-    folder = versioned.new_folder("split")
+    staged = versioned.new_folder("split")
     outcome = F.when(F.col(reason).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    rows.withColumn(_OUTCOME, outcome).write.partitionBy(_OUTCOME).mode("errorifexists").parquet(folder)
-    accepted, quarantined = f"{folder}/{_OUTCOME}=accepted", f"{folder}/{_OUTCOME}=quarantined"
-    versioned.commit(0, accepted, {"quarantine": quarantined, "split": folder})
-    both = spark.read.schema(rows.schema.add(_OUTCOME, "string")).parquet(folder)
-    state = both.where(F.col(_OUTCOME) == "accepted").drop(_OUTCOME, reason)
+    rows.withColumn(_OUTCOME, outcome).write.partitionBy(_OUTCOME).mode("errorifexists").parquet(staged)
+    schema = T.StructType([*rows.schema.fields, T.StructField(_OUTCOME, T.StringType())])
+    both = spark.read.schema(schema).parquet(staged)
+    accepted = both.where(F.col(_OUTCOME) == "accepted").drop(_OUTCOME, reason)
+    attachments = {"quarantine": f"{staged}/{_OUTCOME}=quarantined"}
+    state = spark.read.parquet(versioned.publish(accepted, version=0, attachments=attachments))
     rejected = both.where(F.col(_OUTCOME) == "quarantined").drop(_OUTCOME)
     return Published(versioned.root, state, rejected)

@@ -49,20 +49,15 @@ def start_replay_stream(
     )
 
 
-def file_stream(
-    spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
     """Parquet files under ``landing/<batch folder>/`` as a stream.
 
     Files are taken in the order they were written, so each batch's files
-    must be complete before the next batch lands. By default a trigger takes
-    every file available; ``max_files`` caps that, which is only safe when
-    no batch spans more files than the cap.
+    must be complete before the next batch lands. A trigger takes every file
+    available, so it never splits a batch; rows that arrive for a batch after
+    it was applied are refused, not skipped.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{landing.rstrip('/')}/*/")
+    return spark.readStream.schema(schema).parquet(f"{landing.rstrip('/')}/*/")
 
 
 def event_change_stream(
@@ -73,7 +68,6 @@ def event_change_stream(
     checkpoint: str,
     schema: T.StructType,
     after_batch: Callable[[int], None] | None = None,
-    max_files: int | None = None,
 ) -> DataFrame:
     """Keep the event store current from event change batches landing under ``landing``.
 
@@ -83,7 +77,7 @@ def event_change_stream(
     """
     replay = events.event_replay(spark, root)
     replay.start(initial_path=store_path)
-    stream = file_stream(spark, landing, schema, max_files)
+    stream = file_stream(spark, landing, schema)
     query = start_replay_stream(stream, replay, checkpoint, after_batch)
     query.awaitTermination()
     return replay.state()
@@ -105,12 +99,11 @@ def customer_feed_stream(
     checkpoint: str,
     schema: T.StructType,
     after_batch: Callable[[int], None] | None = None,
-    max_files: int | None = None,
 ) -> DataFrame:
     """Type 1 upsert of customer names and locations from feed batches landing under ``landing``."""
     replay = BatchReplay(spark, root, [customers.KEY], "batch_no", customer_upsert_step)
     replay.start(customers.locations_as_target(locations))
-    stream = file_stream(spark, landing, schema, max_files)
+    stream = file_stream(spark, landing, schema)
     query = start_replay_stream(stream, replay, checkpoint, after_batch)
     query.awaitTermination()
     return replay.state()

@@ -95,3 +95,19 @@ def test_replay_refuses_a_batch_that_arrives_late(spark, small):
     assert replay.applied_batches() == [1, 3]
     with pytest.raises(ValueError, match="arrived after"):
         replay.apply_pending(changes.where(F.col("batch_no") == 2))
+
+
+def test_replay_refuses_further_rows_of_an_applied_batch(spark):
+    from dimflow.operators.changes import BatchReplay
+    from dimflow.session import new_run_dir
+
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 6, "b"), (2, 7, "c")], "batch int, k int, v string")
+    replay = BatchReplay(spark, new_run_dir(spark, "halves"), ["k"], "batch", lambda state, new: state.unionByName(new.drop("batch")))
+    replay.start(spark.createDataFrame([], "k int, v string"))
+    half = rows.where("k = 5")
+    assert replay.apply_pending(half) == [1]
+    assert replay.apply_pending(half) == []  # the same micro-batch again
+    with pytest.raises(ValueError, match="other rows"):
+        replay.apply_pending(rows)
+    assert replay.state().count() == 1
+    assert rows.columns == ["batch", "k", "v"]

@@ -1,54 +1,59 @@
-"""Higher-order array and map functions on small made-up profiles."""
+"""Higher-order array and map functions: one case for each rule about NULLs, lengths and keys."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimflow.plans import skills
 
 
-def _profiles(spark):
-    # Made-up skill profiles with NULL elements, unequal lengths and colliding keys.
-    rows = [
-        (1, ["java", "scala", "python", None, "spark"], [6, 8, 9, 7, 10], {"java": 6, "azure": 8, "python": 9, "spark": 10}),
-        (4, ["python", "sql", None, "azure", None], [3, 7, 5, 8, 0], {".net": 9, "gcp": 5, "hive": 8, "sql": 8}),
-        (5, ["kotlin"], [1, None, 3], {"jenta": 1, "Jenta": 2, "JENTA": 3}),
-        (6, [], [], {}),
-        (7, None, None, None),
-    ]
-    return spark.createDataFrame(rows, "id bigint, skills array<string>, ratings array<bigint>, m map<string,bigint>")
-
-
-def test_array_functions(spark):
-    df = _profiles(spark)
-    out = {
-        r.id: r
-        for r in df.select(
-            "id",
-            F.transform("skills", F.length).alias("lengths"),
-            F.transform("ratings", skills.times(10)).alias("x10"),
-            F.filter("ratings", lambda x: x % 2 == 1).alias("odd"),
-            F.exists("skills", lambda s: s.startswith("j")).alias("has_j"),
-            F.forall("ratings", lambda r: r < 10).alias("below10"),
-            skills.total(F.col("ratings")).alias("total"),
-            F.zip_with("ratings", "skills", lambda r, s: F.concat_ws(" --> ", r.cast("string"), s)).alias("labels"),
-        ).collect()
-    }
-    assert out[1].lengths == [4, 5, 6, None, 5]
-    assert out[1].x10 == [60, 80, 90, 70, 100]
-    assert out[1].odd == [9, 7] and out[4].odd == [3, 7, 5]
-    assert out[1].has_j is True and out[4].has_j is None and out[6].has_j is False and out[7].has_j is None
-    assert out[1].below10 is False and out[4].below10 is True and out[5].below10 is None and out[6].below10 is True
-    assert out[1].total == 40.0 and out[4].total == 23.0 and out[5].total is None and out[6].total == 0.0
-    assert out[1].labels[3] == "7" and out[5].labels == ["1 --> kotlin", "", "3"]
-
-
-def test_map_functions_and_collisions(spark):
-    df = _profiles(spark)
-    combined = df.select("id", F.map_zip_with("m", "m", lambda k, a, b: a + b).alias("z")).collect()
-    assert dict(combined[0].z) == {"java": 12, "azure": 16, "python": 18, "spark": 20}
-    keys = F.map_keys(F.col("m"))
-    winners = F.map_filter("m", lambda k, v: ~F.exists(keys, lambda o: (F.upper(o) == F.upper(k)) & (o > k)))
-    upper = df.select("id", F.transform_keys(winners, lambda k, v: F.upper(k)).alias("u")).collect()
-    assert dict(upper[2].u) == {"JENTA": 1}  # 'jenta' is the binary-greatest original key
-    assert dict(upper[3].u) == {} and upper[4].u is None
+def evaluate(spark, kind, value, expression):
+    """``expression`` over a column ``x`` that holds one value."""
+    return spark.createDataFrame([(value,)], f"x {kind}").select(expression.alias("y")).first()["y"]
+
+
+@pytest.mark.parametrize(
+    ("values", "odd", "times_ten", "below_ten", "total"),
+    [
+        ([12, 5], [5], [120, 50], False, 17.0),
+        ([2, None], [], [20, None], None, None),
+        ([12, None], [], [120, None], False, None),
+        ([], [], [], True, 0.0),
+        (None, None, None, None, None),
+    ],
+)
+def test_number_arrays(spark, values, odd, times_ten, below_ten, total):
+    run = lambda expression: evaluate(spark, "array<bigint>", values, expression)
+    assert run(F.filter("x", lambda n: n % 2 == 1)) == odd
+    assert run(F.transform("x", skills.times(10))) == times_ten
+    assert run(F.forall("x", lambda n: n < 10)) is below_ten
+    assert run(skills.total(F.col("x"))) == total
+
+
+@pytest.mark.parametrize(
+    ("values", "starts"), [(["weld", None, "joinery"], True), (["weld", None], None), (["weld"], False), ([], False)]
+)
+def test_exists_has_three_values(spark, values, starts):
+    assert evaluate(spark, "array<string>", values, F.exists("x", lambda s: s.startswith("j"))) is starts
+
+
+def test_zip_with_pads_the_shorter_side(spark):
+    df = spark.createDataFrame([([4], ["weld", "saw"])], "n array<bigint>, s array<string>")
+    joined = F.zip_with("n", "s", lambda n, s: F.concat_ws("/", n.cast("string"), s))
+    assert df.select(joined.alias("y")).first()["y"] == ["4/weld", "saw"]
+
+
+def test_upper_cased_keys_that_collide_keep_the_greatest_key(spark):
+    keys = F.map_keys("x")
+    greatest = F.map_filter("x", lambda k, v: ~F.exists(keys, lambda o: (F.upper(o) == F.upper(k)) & (o > k)))
+    upper = F.transform_keys(greatest, lambda k, v: F.upper(k))
+    assert evaluate(spark, "map<string,bigint>", {"saw": 7, "Saw": 2, "oil": 1}, upper) == {"SAW": 7, "OIL": 1}
+    assert evaluate(spark, "map<string,bigint>", {}, upper) == {}
+    assert evaluate(spark, "map<string,bigint>", None, upper) is None
+
+
+def test_map_zip_with_is_null_where_a_key_is_missing(spark):
+    df = spark.createDataFrame([({"saw": 3, "oil": 1}, {"saw": 4})], "a map<string,bigint>, b map<string,bigint>")
+    added = F.map_zip_with("a", "b", lambda k, a, b: a + b)
+    assert df.select(added.alias("y")).first()["y"] == {"saw": 7, "oil": None}

@@ -1,7 +1,4 @@
-"""Merge and slowly-changing-dimension rules on small, made-up inputs.
-
-Names, cities and events below are invented for the tests.
-"""
+"""Merge and slowly-changing-dimension rules, one small case for each rule."""
 
 from __future__ import annotations
 
@@ -24,13 +21,11 @@ def rows(df, *order):
 
 
 def test_type0_appends_unseen_and_null_keys(spark):
-    target = spark.createDataFrame([(10, "a"), (20, "b"), (30, "c"), (40, "d")], "k int, v string")
-    source = spark.createDataFrame([(10, "x"), (40, "y"), (50, "e"), (60, "f"), (60, "g"), (None, "n")], "k int, v string")
-    out = scd.type0_append(target, source, ["k"])
-    assert sorted(out.collect(), key=lambda r: (r.k is None, r.k or 0, r.v)) == sorted(
-        [(10, "a"), (20, "b"), (30, "c"), (40, "d"), (50, "e"), (60, "f"), (60, "g"), (None, "n")],
-        key=lambda r: (r[0] is None, r[0] or 0, r[1]),
-    )
+    shelves = spark.createDataFrame([(7, "bolts")], "k int, v string")
+    sent = spark.createDataFrame([(7, "nuts"), (None, "lost"), (3, "glue"), (3, "tape")], "k int, v string")
+    out = [tuple(r) for r in scd.type0_append(shelves, sent, ["k"]).collect()]
+    # The known key keeps its row; a NULL key is never known; repeats of a new key all go in.
+    assert sorted(out, key=str) == sorted([(7, "bolts"), (None, "lost"), (3, "glue"), (3, "tape")], key=str)
 
 
 def test_not_in_is_null_aware(spark):
@@ -44,30 +39,25 @@ def test_not_in_is_null_aware(spark):
 
 
 def test_type1_overwrites_with_nulls_and_inserts(spark):
-    target = spark.createDataFrame([(1, "Ann", "Chennai"), (2, "Bo", "Pune"), (3, "Cy", "Delhi")], "id int, name string, loc string")
-    source = spark.createDataFrame([(1, "Ann", "Mumbai"), (2, "Bo", None), (4, "Di", "Goa")], "id int, name string, loc string")
-    out = rows(scd.type1_upsert(target, source, ["id"]), "id")
-    assert out == [(1, "Ann", "Mumbai"), (2, "Bo", None), (3, "Cy", "Delhi"), (4, "Di", "Goa")]
-    again = rows(scd.type1_upsert(spark.createDataFrame(out, target.schema), source, ["id"]), "id")
-    assert again == out
+    kind = "sensor string, unit string, room string"
+    table = spark.createDataFrame([("s-9", "lux", "attic"), ("s-2", "bar", "boiler")], kind)
+    sent = spark.createDataFrame([("s-2", None, "cellar"), ("s-5", "ppm", "lab")], kind)
+    expected = [("s-2", None, "cellar"), ("s-5", "ppm", "lab"), ("s-9", "lux", "attic")]
+    once = scd.type1_upsert(table, sent, ["sensor"])
+    assert rows(once, "sensor") == expected
+    assert rows(scd.type1_upsert(once, sent, ["sensor"]), "sensor") == expected
 
 
 def test_change_feed_deletes_updates_inserts_and_unmatched_delete_inserts(spark):
-    schema = "id int, day date, data string, deleted boolean"
-    d = dt.date(2021, 4, 1)
-    store = spark.createDataFrame([(i, d, f"e{i}", False) for i in range(1, 5)], schema)
-    changes = spark.createDataFrame(
-        [(1, dt.date(2021, 4, 4), "1st event", False), (2, d, None, True), (5, d, "e5", None), (6, d, "e6", False), (7, d, "e7", True)],
-        schema,
-    )
-    once = apply_changes(store, changes, ["id"], "deleted", ["day", "data"])
-    got = rows(once, "id")
-    assert [r[0] for r in got] == [1, 3, 4, 5, 6, 7]
-    assert got[0] == (1, dt.date(2021, 4, 4), "1st event", False)
-    assert got[3] == (5, d, "e5", None)
-    twice = rows(apply_changes(once, changes, ["id"], "deleted", ["day", "data"]), "id")
-    assert [r[0] for r in twice] == [1, 2, 3, 4, 5, 6]
-    assert twice[1] == (2, d, None, True)
+    kind = "ticket int, opened date, note string, gone boolean"
+    march, may = dt.date(2022, 3, 9), dt.date(2022, 5, 30)
+    table = spark.createDataFrame([(800, march, "leak", True), (801, march, "noise", False)], kind)
+    feed = spark.createDataFrame([(800, may, None, None), (801, may, "x", True), (950, may, "new", True)], kind)
+    once = apply_changes(table, feed, ["ticket"], "gone", ["opened", "note"])
+    # 800: overwritten with NULL, own flag kept; 801: deleted; 950: an unknown delete is inserted.
+    assert rows(once, "ticket") == [(800, may, None, True), (950, may, "new", True)]
+    twice = apply_changes(once, feed, ["ticket"], "gone", ["opened", "note"])
+    assert rows(twice, "ticket") == [(800, may, None, True), (801, may, "x", True)]
 
 
 def _dim(spark, data):
@@ -76,33 +66,19 @@ def _dim(spark, data):
     )
 
 
-def test_type2_sample(spark):
-    dim = _dim(spark, [
-        (1, "Ann", "Bengaluru", True, T0, OPEN),
-        (2, "Bo", "Hyderabad", True, T0, OPEN),
-        (3, "Cy", "Chennai", True, T0, OPEN),
-        (4, "Di", "Pune", True, T0, OPEN),
-    ])
-    src = spark.createDataFrame(
-        [(1, "Ann", "Hyderabad", T1), (2, "Bo", "Bengaluru", T1), (5, "Ed", "Delhi", T1), (6, "Fa", "Mumbai", T1)],
-        "customer_id int, name string, address string, effective_ts timestamp",
-    )
+def test_type2_closes_changed_versions_and_opens_new_ones(spark):
+    dim = _dim(spark, [(71, "Ora", "Mill Lane", True, T0, OPEN), (30, "Ives", "Quay 4", True, T0, OPEN)])
+    kind = "customer_id int, name string, address string, effective_ts timestamp"
+    src = spark.createDataFrame([(30, "Ives", "Dune Road", T1), (12, "Pell", "Hill 1", T1)], kind)
     out = scd.type2_merge(dim, src, "customer_id", ["address"], ["name", "address"])
-    got = [(r[0], r[2], r[3], r[4], r[5]) for r in rows(out, "customer_id", "effective_ts")]
-    assert got == [
-        (1, "Bengaluru", False, T0, T1),
-        (1, "Hyderabad", True, T1, OPEN),
-        (2, "Hyderabad", False, T0, T1),
-        (2, "Bengaluru", True, T1, OPEN),
-        (3, "Chennai", True, T0, OPEN),
-        (4, "Pune", True, T0, OPEN),
-        (5, "Delhi", True, T1, OPEN),
-        (6, "Mumbai", True, T1, OPEN),
-    ]
-    staged = scd.type2_staging(dim, src, "customer_id", ["address"])
-    assert sorted((r.merge_key is None, r.customer_id) for r in staged.collect()) == [
-        (False, 1), (False, 2), (False, 5), (False, 6), (True, 1), (True, 2)
+    assert rows(out, "customer_id", "effective_ts") == [
+        (12, "Pell", "Hill 1", True, T1, OPEN),
+        (30, "Ives", "Quay 4", False, T0, T1),
+        (30, "Ives", "Dune Road", True, T1, OPEN),
+        (71, "Ora", "Mill Lane", True, T0, OPEN),
     ]
+    staged = scd.type2_staging(dim, src, "customer_id", ["address"]).collect()
+    assert sorted((r.customer_id, r.merge_key is None) for r in staged) == [(12, False), (30, False), (30, True)]
 
 
 def test_type2_edges(spark):
@@ -132,37 +108,20 @@ def test_type2_edges(spark):
     ]  # two current rows close, one new version opens; the late change inverts the interval
 
 
-def _type3_inputs(spark):
-    table = spark.createDataFrame(
-        [(1, "Ann", "Bengaluru", None), (2, "Bo", "Chennai", None), (3, "Cy", "Hyderabad", None), (6, "Fa", "Pune", "Goa")],
-        "customer_id int, name string, current_loc string, previous_loc string",
-    )
-    src = spark.createDataFrame(
-        [(1, "Ann", "Chennai"), (2, "Bob", "Hyderabad"), (4, "Di", "Bengaluru"), (5, "Ed", "Hyderabad"), (6, "Fay", "PUNE")],
-        "customer_id int, name string, location string",
-    )
-    return table, src
-
-
 def test_type3_shift_and_overwrite(spark):
-    table, src = _type3_inputs(spark)
-    shift = rows(scd.type3_shift(table, src, "customer_id", "location", "current_loc", "previous_loc", ["name"]), "customer_id")
-    assert shift == [
-        (1, "Ann", "Chennai", "Bengaluru"),
-        (2, "Bo", "Hyderabad", "Chennai"),
-        (3, "Cy", "Hyderabad", None),
-        (4, "Di", "Bengaluru", None),
-        (5, "Ed", "Hyderabad", None),
-        (6, "Fa", "Pune", "Goa"),  # case-only change does nothing; name never updated
-    ]
-    over = rows(scd.type3_overwrite(table, src, "customer_id", "location", "current_loc", "previous_loc", ["name"]), "customer_id")
-    assert over[1] == (2, "Bob", "Hyderabad", "Chennai")
-    assert over[5] == (6, "Fay", "PUNE", "Pune")  # case-only change shifts the value
-    null_src = spark.createDataFrame([(1, "Ann", None)], "customer_id int, name string, location string")
-    erased = rows(scd.type3_overwrite(table, null_src, "customer_id", "location", "current_loc", "previous_loc", ["name"]), "customer_id")
-    assert erased[0] == (1, "Ann", None, None)
-    stage = rows(scd.type3_stage(table, src, "customer_id", "location", "current_loc", "previous_loc", ["name"]), "customer_id")
-    assert [r[0] for r in stage] == [1, 2, 4, 5, 6]
+    kept = "customer_id int, name string, current_loc string, previous_loc string"
+    table = spark.createDataFrame([(55, "Rune", "Oslo", "Bergen"), (8, "Tove", "Turku", None)], kept)
+    sent = "customer_id int, name string, location string"
+    src = spark.createDataFrame([(55, "Runa", "OSLO"), (8, "Tove", "Vaasa"), (90, "Liv", "Narvik")], sent)
+    columns = ("customer_id", "location", "current_loc", "previous_loc", ["name"])
+    moved, new = (8, "Tove", "Vaasa", "Turku"), (90, "Liv", "Narvik", None)
+    # Ignoring case, 55 did not move, and a name alone is never updated.
+    assert rows(scd.type3_shift(table, src, *columns), "customer_id") == [moved, (55, "Rune", "Oslo", "Bergen"), new]
+    # With case, it did, and the name is taken over.
+    assert rows(scd.type3_overwrite(table, src, *columns), "customer_id") == [moved, (55, "Runa", "OSLO", "Oslo"), new]
+    unknown = spark.createDataFrame([(55, "Rune", None)], sent)
+    assert rows(scd.type3_overwrite(table, unknown, *columns), "customer_id")[1] == (55, "Rune", None, "Bergen")
+    assert [r.customer_id for r in scd.type3_stage(table, src, *columns).orderBy("customer_id").collect()] == [8, 55, 90]
 
 
 def test_keyed_merge_clause_order_old_values_and_null_keys(spark):
