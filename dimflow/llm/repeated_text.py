@@ -190,11 +190,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with ``text`` freed of repeated passages, plus ``n_words`` and ``n_removed``."""
     spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     spans = spans.withColumnRenamed("doc_id", "_place")
-    place = F.coalesce(F.col("doc_id"), F.lit(NO_ID))
     others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    rows = documents.join(spans, place == F.col("_place"), "left").select(
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text", "spans"
+    packed = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
+        "text",
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("_place"),
     )
+    rows = packed.join(spans, "_place", "left").select("row", "text", "spans")
     kind = rows.schema["row"].dataType.simpleString()
     cut = rows.mapInArrow(_cut, f"row {kind}, n_words long, n_removed long, kept_text string")
     order = [F.col("kept_text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c in (*others, "text")]
