@@ -230,6 +230,12 @@ class BatchReplay:
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.head()[1])
 
+    def state_as_of(self, batch_no: int) -> DataFrame:
+        """The table as it stood after all batches up to ``batch_no``, from the published versions."""
+        applied = F.col("attachments")[BATCH_ATTACHMENT]
+        log = self.table.attachments().where((applied == "") | (applied.try_cast("int") <= batch_no))
+        return self.spark.read.parquet(log.orderBy(F.desc("version")).first()["path"])
+
     def quarantine_folders(self) -> dict[int, str]:
         """Folder of the quarantined rows of every applied batch.
 

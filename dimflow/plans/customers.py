@@ -15,7 +15,7 @@ customer id cannot be merged and are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators import scd
@@ -429,3 +429,84 @@ LEFT JOIN customer_versions v
   ON v.customer_id = f.customer_id AND v.effective_ts <= f.effective_ts AND f.effective_ts < v.end_ts
 WHERE f.customer_id IS NOT NULL
 """
+
+
+def repaired_history(versions: DataFrame) -> DataFrame:
+    """``versions`` with at most one current row per customer.
+
+    Of a customer's current rows only the latest stays open. Each other one
+    ends where the next version of any kind starts, or at once if the next
+    current row starts at the same time. All other rows stay as they are.
+    """
+    current = Window.partitionBy(KEY, "is_current").orderBy(
+        "effective_ts", "end_ts", F.col("address").asc_nulls_first(), F.col("name").asc_nulls_first()
+    )
+    later = Window.partitionBy(KEY).orderBy(F.unix_micros("effective_ts")).rangeBetween(1, Window.unboundedFollowing)
+    marked = versions.select(
+        "*",
+        F.when(F.col("is_current"), F.lead("effective_ts").over(current)).alias("_next"),
+        F.min("effective_ts").over(later).alias("_later"),
+    )
+    closed = F.col("_next").isNotNull()
+    end = F.when(F.col("_next") > F.col("effective_ts"), F.col("_later")).otherwise(F.col("_next"))
+    return marked.select(
+        KEY,
+        "name",
+        "address",
+        F.when(closed, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        "effective_ts",
+        F.when(closed, end).otherwise(F.col("end_ts")).alias("end_ts"),
+    )
+
+
+def customer_history_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Close every current version but the latest of each customer and publish the dimension."""
+    repaired = repaired_history(read_table(spark, base, "customer_versions"))
+    return publish_result(spark, "customer_history_repair", "customer_versions", repaired)
+
+
+CUSTOMER_HISTORY_REPAIR_SQL = """
+WITH n AS (
+  SELECT *, CASE WHEN is_current THEN lead(effective_ts) OVER (
+           PARTITION BY customer_id, is_current
+           ORDER BY effective_ts, end_ts, address NULLS FIRST, name NULLS FIRST) END AS next_ts
+  FROM customer_versions)
+SELECT customer_id, name, address, is_current AND next_ts IS NULL AS is_current, effective_ts,
+       CASE WHEN next_ts IS NULL THEN end_ts
+            ELSE COALESCE((SELECT min(o.effective_ts) FROM customer_versions o
+                           WHERE o.customer_id = n.customer_id AND o.effective_ts > n.effective_ts
+                             AND o.effective_ts < n.next_ts), next_ts) END AS end_ts
+FROM n
+"""
+
+
+def customer_move_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: known since when, first and latest address, and how often they moved."""
+    versions = read_table(spark, base, "customer_versions").select(KEY, "effective_ts", "end_ts", "address")
+    order = Window.partitionBy(KEY).orderBy("effective_ts", "end_ts", F.col("address").asc_nulls_first())
+    place = F.struct("effective_ts", "end_ts", "address")
+    moved = F.col("address") != F.col("_before")
+    return (
+        versions.withColumn("_before", F.lag("address").over(order))
+        .groupBy(KEY)
+        .agg(
+            F.min("effective_ts").alias("known_since"),
+            F.min(place)["address"].alias("first_address"),
+            F.max(place)["address"].alias("latest_address"),
+            F.count_if(moved).cast("bigint").alias("moves"),
+        )
+    )
+
+
+CUSTOMER_MOVE_SUMMARY_SQL = """
+WITH v AS (
+  SELECT *, lag(address) OVER w AS before, row_number() OVER w AS place,
+         count(*) OVER (PARTITION BY customer_id) AS n
+  FROM customer_versions
+  WINDOW w AS (PARTITION BY customer_id ORDER BY effective_ts, end_ts, address NULLS FIRST))
+SELECT customer_id, min(effective_ts) AS known_since,
+       max(address) FILTER (WHERE place = 1) AS first_address,
+       max(address) FILTER (WHERE place = n) AS latest_address,
+       (count(*) FILTER (WHERE address <> before))::BIGINT AS moves
+FROM v GROUP BY customer_id
+"""

@@ -181,3 +181,10 @@ SELECT batch_no, sum(ins)::BIGINT AS inserted, sum(upd)::BIGINT AS updated,
        sum(dl)::BIGINT AS deleted, sum(qn)::BIGINT AS quarantined
 FROM per GROUP BY batch_no
 """
+
+
+def event_store_as_of_batch(spark: SparkSession, base: str, batch_no: int = 5) -> DataFrame:
+    """The event store as it stood after batch ``batch_no`` of the replay, read from its published versions."""
+    root = new_run_dir(spark, "event_store_as_of_batch")
+    event_change_batch_replay(spark, base, root)
+    return event_replay(spark, root).state_as_of(batch_no).select(*STORE_COLUMNS)

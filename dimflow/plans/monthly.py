@@ -8,7 +8,7 @@ month order, so a missing month is skipped over rather than filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.windows import global_row_number, neighbour_value, pct_change, ranks_by_histogram
@@ -147,3 +147,17 @@ SELECT product,
        list({'month': month, 'units': units} ORDER BY month, units ASC NULLS FIRST) AS series
 FROM monthly_totals GROUP BY product
 """
+
+
+def monthly_running_units(spark: SparkSession, base: str) -> DataFrame:
+    """Running total of each product's units in month order, row by row; NULL until a row has units."""
+    so_far = Window.partitionBy("product").orderBy(*_step_order()).rowsBetween(Window.unboundedPreceding, 0)
+    return _totals(spark, base).withColumn("running_units", F.sum("units").over(so_far))
+
+
+MONTHLY_RUNNING_UNITS_SQL = """
+SELECT month, product, units,
+       (sum(units) OVER (PARTITION BY product ORDER BY month, units ASC NULLS FIRST
+                         ROWS UNBOUNDED PRECEDING))::BIGINT AS running_units
+FROM monthly_totals
+"""
