@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.llm.components import connected_components
@@ -144,40 +144,52 @@ def _node_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shared_nodes(nodes: DataFrame, representatives: DataFrame, depth: int) -> DataFrame:
+    """Members of all nodes with more than one: the node's ``size`` and ``first`` member and, in a large node,
+    the number of places ``alike`` with that member and the ``next`` paths.
+
+    The rows hold no signatures: every later step reads them, and a document stands in many nodes.
+    """
+    heads = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("first")).where("size > 1")
+    is_large = F.col("size") > SMALL_NODE
+    opening = representatives.select(F.col("doc").alias("first"), F.col("signature").alias("opening"))
+    heads = heads.join(opening, "first").withColumn("opening", F.when(is_large, F.col("opening")))
+    alike = F.aggregate(
+        F.zip_with("signature", "opening", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
+    )
+    turns = range(1, BRANCHES + 1) if depth < DEPTH - 1 else ()
+    places = [F.pmod(F.xxhash64("path", F.lit(turn)), F.lit(SIGNATURE)).cast("int") for turn in turns]
+    paths = F.array(*[_token(F.col("path"), place) for place in places]).cast("array<long>")
+    members = nodes.join(heads, "path").join(representatives, "doc")
+    return members.select(
+        "path", "doc", "size", "first", alike.alias("alike"), F.when(is_large, paths).alias("next")
+    ).checkpoint()
+
+
+def _token(path: Column, place: Column) -> Column:
+    """The path that goes on from ``path`` with the minwise token at ``place``."""
+    return F.xxhash64(path, place, F.get("signature", place))
+
+
 def candidate_edges(representatives: DataFrame) -> DataFrame:
     """Edges between ``doc`` values whose signatures are alike, found by branching on minwise tokens."""
-    agreeing = lambda one, other: F.aggregate(
-        F.zip_with(one, other, lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
-    )
-    token = lambda path, place: F.xxhash64(path, place, F.get("signature", place))
-    # Most nodes have a single member, so rows carry no signature until their node is known to be shared.
-    nodes = representatives.select(
-        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "doc", "signature"
-    ).select(token(F.col("tree"), F.col("tree")).alias("path"), "doc")
+    representatives = representatives.select("doc", "signature")
+    trees = representatives.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*")
+    nodes = trees.select(_token(F.col("tree"), F.col("tree")).alias("path"), "doc")
+    member = F.collect_list(F.struct("doc", "signature")).alias("members")
     found = []
     for depth in range(DEPTH):
-        sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        shared = nodes.join(sizes, "path").join(representatives.select("doc", "signature"), "doc").checkpoint()
-        small = shared.where(F.col("size") <= SMALL_NODE).groupBy("path")
-        members = small.agg(F.collect_list(F.struct("doc", "signature")).alias("members")).select("members")
-        found.append(members.mapInArrow(_node_edges, "a long, b long"))
-        large = shared.where(F.col("size") > SMALL_NODE)
-        firsts = large.groupBy("path").agg(F.min(F.struct("doc", "signature")).alias("first"))
-        compared = large.join(firsts, "path").withColumn("alike", agreeing(F.col("signature"), F.col("first.signature")))
-        joined = compared.where((F.col("alike") >= JOINED_SIMILARITY * SIGNATURE) & (F.col("doc") != F.col("first.doc")))
-        found.append(joined.select(F.col("doc").alias("a"), F.col("first.doc").alias("b")))
-        large = compared.where(F.col("alike") < SETTLED_SIMILARITY * SIGNATURE)
-        if depth == DEPTH - 1:
-            # Agreeing on so many minwise tokens, the rest is compared in blocks.
-            block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / SMALL_NODE))
-            rest = large.groupBy("path", block).agg(F.collect_list(F.struct("doc", "signature")).alias("members"))
-            found.append(rest.select("members").mapInArrow(_node_edges, "a long, b long"))
-        else:
-            turn = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
-            place = F.pmod(F.xxhash64("path", "turn"), F.lit(SIGNATURE)).cast("int")
-            nodes = large.select(turn.alias("turn"), "path", "doc", "signature").select(
-                token(F.col("path"), place).alias("path"), "doc"
-            )
+        shared = _shared_nodes(nodes, representatives, depth)
+        small = shared.where(F.col("size") <= SMALL_NODE).select("path", "doc").join(representatives, "doc")
+        found.append(small.groupBy("path").agg(member).select("members").mapInArrow(_node_edges, "a long, b long"))
+        joined = shared.where((F.col("alike") >= JOINED_SIMILARITY * SIGNATURE) & (F.col("doc") != F.col("first")))
+        found.append(joined.select(F.col("doc").alias("a"), F.col("first").alias("b")))
+        large = shared.where(F.col("alike") < SETTLED_SIMILARITY * SIGNATURE)
+        nodes = large.select(F.explode("next").alias("path"), "doc")
+    # Agreeing on so many minwise tokens, the rest is compared in blocks.
+    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / SMALL_NODE)).alias("block")
+    rest = large.select("path", block, "doc").join(representatives, "doc").groupBy("path", "block").agg(member)
+    found.append(rest.select("members").mapInArrow(_node_edges, "a long, b long"))
     edges = found[0]
     for more in found[1:]:
         edges = edges.unionByName(more)
