@@ -45,16 +45,21 @@ def apply_changes(
     delete_flag: str,
     update_columns: Sequence[str],
     small_batch: bool = False,
+    insert_unmatched_deletes: bool = True,
 ) -> DataFrame:
     """Apply one reduced batch of changes (one row per key) to ``table``.
 
+    With ``insert_unmatched_deletes`` False, a delete of a key that the table
+    lacks changes nothing instead of being inserted.
+
     ``small_batch`` declares the changes much smaller than the table, so
     the merge can leave the table unshuffled (see
     :func:`~dimflow.operators.merge.keyed_merge`).
     """
     deleting = Delete(condition=F.col(f"{SOURCE}.{delete_flag}"))
     updating = Update(assignments={c: F.col(f"{SOURCE}.{c}") for c in update_columns})
-    inserting = Insert(values={c: F.col(f"{SOURCE}.{c}") for c in table.columns})
+    admitted = None if insert_unmatched_deletes else ~F.coalesce(F.col(f"{SOURCE}.{delete_flag}"), F.lit(False))
+    inserting = Insert(condition=admitted, values={c: F.col(f"{SOURCE}.{c}") for c in table.columns})
     return keyed_merge(table, changes, list(keys), [deleting, updating], inserting, small_source=small_batch)
 
 
@@ -200,6 +205,7 @@ class BatchReplay:
         staged = self.table.new_folder("staged")
         (
             rows.withColumn(_KEYED, keyed)
+            .hint("rebalance", self.batch_column, _KEYED)
             .write.partitionBy(self.batch_column, _KEYED)
             .mode("errorifexists")
             .parquet(staged)

@@ -1,6 +1,6 @@
 """Reduce a change feed to one row per key.
 
-The reduction is a single hash aggregate: each row is packed into a struct
+The reduction is a single aggregate, partial before the shuffle: each row is packed into a struct
 that leads with the ordering columns, and ``max`` of that struct per key
 picks the winner. Struct comparison is field by field with NULL lowest and
 strings in binary order, which is exactly the tie-break the merges use.

@@ -10,6 +10,11 @@ clause whose condition holds wins; a matched row with no true clause is
 kept; target rows without a source row survive; unmatched source rows are
 inserted when the insert clause allows it.
 
+A target row that several source rows match makes the query fail, as standard
+SQL ``MERGE`` does. The source rows of each key are numbered for that in one
+pass over the sorted keys, and the ``when`` chain raises the error; no job
+runs ahead of the merge.
+
 Two physical shapes, chosen by the caller from the expected sizes:
 
 * ``small_source=False`` (default): one full outer join. Both sides are
@@ -31,7 +36,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET = "t"
@@ -90,19 +95,23 @@ def keyed_merge(
     """Merge ``source`` into ``target`` and return the target's next state.
 
     ``on`` names the key columns, either shared names or ``(target, source)``
-    pairs. ``matched`` clauses are tried in order. With ``strict`` the merge
-    is refused with ``ValueError``, as standard SQL ``MERGE`` refuses it, when
-    a target row would be matched by more than one source row; the check
-    runs at once, counting source rows per key with a partially aggregated
-    ``groupBy``. Without it such a target row is repeated once per matching
-    source row. ``small_source`` selects the plan (see the module notes).
+    pairs. ``matched`` clauses are tried in order. With ``strict`` a key with
+    several source rows makes the query fail even if no target row has it;
+    NULL keys never count as repeated. ``small_source`` selects the plan (see
+    the module notes).
     """
     pairs = _pairs(on)
     source_keys = [sk for _, sk in pairs]
-    if strict:
-        _refuse_ambiguous(target, source, pairs)
     t = target.withColumn(_T_SEEN, F.lit(True)).alias(TARGET)
-    s = source.withColumn(_S_SEEN, F.lit(True)).alias(SOURCE)
+    numbered = Window.partitionBy(*source_keys).orderBy(*source_keys)
+    s = source.withColumn(_S_SEEN, F.row_number().over(numbered))
+    if strict:
+        repeated = F.col(_S_SEEN) > 1
+        for sk in source_keys:
+            repeated = repeated & F.col(sk).isNotNull()
+        refusal = F.raise_error(F.lit("MERGE: several source rows have one key")).cast("boolean")
+        s = s.where(F.when(repeated, refusal).otherwise(F.lit(True)))
+    s = s.alias(SOURCE)
     cond = None
     for tk, sk in pairs:
         c = F.col(f"{TARGET}.{tk}") == F.col(f"{SOURCE}.{sk}")
@@ -125,20 +134,6 @@ def keyed_merge(
     return updated.unionByName(_insert(unmatched, target, not_matched))
 
 
-def _refuse_ambiguous(target: DataFrame, source: DataFrame, pairs: list[tuple[str, str]]) -> None:
-    """Raise when a source key with several rows matches some target row."""
-    source_keys = [sk for _, sk in pairs]
-    repeated = (
-        source.groupBy(*source_keys)
-        .agg(F.count(F.lit(1)).alias("_n_src"))
-        .where(F.col("_n_src") > 1)
-        .select(*source_keys)
-    )
-    target_keys = target.select(*[F.col(tk).alias(sk) for tk, sk in pairs])
-    if repeated.join(target_keys, source_keys, "left_semi").limit(1).first() is not None:
-        raise ValueError("MERGE: several source rows match one target row")
-
-
 def _merge_rows(
     rows: DataFrame,
     target: DataFrame,
@@ -152,7 +147,8 @@ def _merge_rows(
     given, unmatched source rows too, which that clause may insert.
     """
     t_seen = F.col(f"{TARGET}.{_T_SEEN}").isNotNull()
-    action = F.when(F.lit(False), F.lit(0))
+    refusal = F.raise_error(F.lit("MERGE: several source rows match one target row")).cast("int")
+    action = F.when(is_matched & (F.col(f"{SOURCE}.{_S_SEEN}") > 1), refusal)
     for i, clause in enumerate(matched):
         c = is_matched if clause.condition is None else is_matched & F.coalesce(clause.condition, F.lit(False))
         action = action.when(c, F.lit(i))

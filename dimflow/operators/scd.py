@@ -6,7 +6,8 @@ rows a merge would consume). Sources must hold at most one row per key;
 reduce a raw feed with :func:`dimflow.operators.latest.latest_per_key`.
 
 Change detection follows SQL three-valued logic: a comparison with a NULL
-side is not a change, so changes to or from NULL are not detected.
+side is not a change, so changes to or from NULL are not detected. Types 2
+and 3 detect them too with ``null_safe``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.operators.latest import non_null_key
 from dimflow.operators.merge import SOURCE, TARGET, Insert, Update, keyed_merge
 
 # The end of an open validity interval: 9999-12-31 00:00:00 UTC.
@@ -27,8 +29,10 @@ def open_end() -> Column:
     return F.lit(OPEN_END_TEXT).cast("timestamp")
 
 
-def _differs(a: Column, b: Column) -> Column:
-    """True only when both sides are set and unequal (NULL means no change)."""
+def _differs(a: Column, b: Column, null_safe: bool = False) -> Column:
+    """Whether two values are unequal: with a NULL side, only if ``null_safe`` and the other is set."""
+    if null_safe:
+        return ~a.eqNullSafe(b)
     return a.isNotNull() & b.isNotNull() & (a != b)
 
 
@@ -49,7 +53,9 @@ def type0_append(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 def type0_new_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key equals no target key (NULL keys included)."""
     known = target.select(*keys).dropna().distinct()
-    return source.join(known, list(keys), "left_anti")
+    # NULL keys match nothing; joined, they would all meet in one task.
+    keyed, null_keys = non_null_key(source, keys)
+    return keyed.join(known, list(keys), "left_anti").select(*source.columns).unionByName(null_keys)
 
 
 def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
@@ -108,11 +114,12 @@ def type2_merge(
     current: str = "is_current",
     start: str = "effective_ts",
     end: str = "end_ts",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Type 2: close the current version of changed keys and open new versions.
 
     A current version whose key is in ``source`` and whose ``tracked``
-    attributes differ (both sides non-NULL) is closed: ``current`` becomes
+    attributes differ (both sides non-NULL, unless ``null_safe``) is closed: ``current`` becomes
     false and ``end`` the source's ``source_start``. Each key with such a
     version gets one new current version open until 9999-12-31, and so does
     each source key absent from ``dim``. Keys with only closed versions are
@@ -136,7 +143,7 @@ def type2_merge(
     joined = dim.join(s, key, "left")
     change = F.lit(False)
     for a in tracked:
-        change = change | _differs(F.col(a), F.col(s_cols[a]))
+        change = change | _differs(F.col(a), F.col(s_cols[a]), null_safe)
     changed = F.coalesce(F.col(current), F.lit(False)) & F.col("_s_seen").isNotNull() & change
     joined = joined.withColumn("_changed", changed)
 
@@ -182,6 +189,7 @@ def type2_staging(
     tracked: Sequence[str],
     current: str = "is_current",
     merge_key: str = "merge_key",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Rows a single-statement type 2 ``MERGE`` consumes.
 
@@ -195,7 +203,7 @@ def type2_staging(
     pairs = source.join(cur, key)
     change = F.lit(False)
     for a in tracked:
-        change = change | _differs(F.col(a), F.col(f"_d_{a}"))
+        change = change | _differs(F.col(a), F.col(f"_d_{a}"), null_safe)
     copies = pairs.where(change).select(
         F.lit(None).cast(source.schema[key].dataType).alias(merge_key), *source.columns
     )
@@ -235,25 +243,28 @@ def type3_shift(
     current: str,
     previous: str,
     insert_columns: Sequence[str] = (),
+    null_safe: bool = False,
 ) -> DataFrame:
     """Type 3, case-insensitive: on a change, move current to previous.
 
-    A matched row changes only when both values are set and differ after
-    lower-casing; other columns are never updated. New keys are inserted with
+    A matched row changes only when both values are set (unless ``null_safe``)
+    and differ after lower-casing; other columns are never updated. New keys are inserted with
     ``current`` = the source value, ``previous`` NULL and ``insert_columns``
     copied from the source.
     """
     s_val, t_cur = F.col(f"{SOURCE}.{value}"), F.col(f"{TARGET}.{current}")
-    moved = _differs(F.lower(s_val), F.lower(t_cur))
+    moved = _differs(F.lower(s_val), F.lower(t_cur), null_safe)
     update = Update(condition=moved, assignments={previous: t_cur, current: s_val})
     values = {key: F.col(f"{SOURCE}.{key}"), current: s_val}
     values.update({c: F.col(f"{SOURCE}.{c}") for c in insert_columns})
     return keyed_merge(table, source, [key], [update], Insert(values=values))
 
 
-def type3_previous(new_value: Column, old_current: Column, old_previous: Column) -> Column:
+def type3_previous(
+    new_value: Column, old_current: Column, old_previous: Column, null_safe: bool = False
+) -> Column:
     """Previous value after a case-sensitive type 3 change."""
-    return F.when(_differs(new_value, old_current), old_current).otherwise(old_previous)
+    return F.when(_differs(new_value, old_current, null_safe), old_current).otherwise(old_previous)
 
 
 def type3_stage(
@@ -264,6 +275,7 @@ def type3_stage(
     current: str,
     previous: str,
     carry: Sequence[str] = (),
+    null_safe: bool = False,
 ) -> DataFrame:
     """Each source row's new ``(current, previous)`` pair against the table.
 
@@ -277,7 +289,7 @@ def type3_stage(
         key,
         *carry,
         F.col(value).alias(current),
-        type3_previous(F.col(value), F.col("_t_cur"), F.col("_t_prev")).alias(previous),
+        type3_previous(F.col(value), F.col("_t_cur"), F.col("_t_prev"), null_safe).alias(previous),
     )
 
 
@@ -289,13 +301,14 @@ def type3_overwrite(
     current: str,
     previous: str,
     overwrite: Sequence[str] = (),
+    null_safe: bool = False,
 ) -> DataFrame:
     """Type 3, case-sensitive, applying the staged pair in the same join.
 
     Every matched row takes the source value as current, the staged
     previous value, and the ``overwrite`` columns from the source. A case-only
     change therefore shifts the value, and a NULL source value erases the
-    current value without saving it.
+    current value without saving it, unless ``null_safe``.
     """
     s_val, t_cur, t_prev = (
         F.col(f"{SOURCE}.{value}"),
@@ -303,7 +316,7 @@ def type3_overwrite(
         F.col(f"{TARGET}.{previous}"),
     )
     sets = {c: F.col(f"{SOURCE}.{c}") for c in overwrite}
-    sets.update({current: s_val, previous: type3_previous(s_val, t_cur, t_prev)})
+    sets.update({current: s_val, previous: type3_previous(s_val, t_cur, t_prev, null_safe)})
     values = {key: F.col(f"{SOURCE}.{key}"), current: s_val}
     values.update({c: F.col(f"{SOURCE}.{c}") for c in overwrite})
     return keyed_merge(table, source, [key], [Update(assignments=sets)], Insert(values=values))

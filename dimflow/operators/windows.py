@@ -155,8 +155,8 @@ def ranks_by_histogram(
     first counted per distinct ``(partition, value)`` with a partially
     aggregated ``groupBy``; the ranking window then runs over that histogram,
     whose size is the number of distinct values, and the ranks are joined
-    back on a NULL-safe key. A partition holding a large share of the rows
-    therefore costs no more than one holding a few.
+    back on a NULL-safe key. A partition with a large share of the rows is
+    therefore cheap as long as its distinct values are few.
     """
     v = F.col(value)
     if descending:
@@ -239,6 +239,14 @@ def running_last(
     return df.withColumn(name, F.last(value).over(w))
 
 
+def last_in_partition(df: DataFrame, partition: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Attach to every row the ``value`` of its partition's last row in ascending ``order``, NULL lowest.
+
+    Of rows tied on the whole order, the greatest value counts.
+    """
+    return first_in_partition(df, partition, [F.col(o) for o in order], value, name)
+
+
 def neighbour_value(
     df: DataFrame,
     partition: Sequence[str],

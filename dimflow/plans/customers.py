@@ -87,8 +87,8 @@ FROM customer_locations t FULL OUTER JOIN s ON t.customer_id = s.customer_id
 def customer_upsert_strict(spark: SparkSession, base: str) -> DataFrame:
     """Type 1 upsert that refuses several different source rows for one customer.
 
-    Exact repeats are one row; any key still holding more than one row and
-    matching a target row makes the job fail, as standard SQL ``MERGE`` does.
+    Exact repeats are one row; any key still holding more than one row makes
+    the job fail, whether the customer is known or new.
     The source here is the reduced feed, which always passes the check.
     """
     source, quarantine = split_feed(read_table(spark, base, "customer_feed"))
@@ -98,7 +98,7 @@ def customer_upsert_strict(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_strict(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Type 1 upsert of distinct source rows that fails on an ambiguous match."""
+    """Type 1 upsert of distinct source rows that fails on a key with several of them."""
     cols = [c for c in target.columns if c != KEY]
     return keyed_merge(
         target,
@@ -250,25 +250,24 @@ WHERE t.customer_id NOT IN (SELECT customer_id FROM s)
 # ---------------------------------------------------------------- checks and views
 
 
+def checked_feed(feed: DataFrame, versions: DataFrame) -> DataFrame:
+    """The customer feed with a ``reason`` column: NULL for rows a merge may apply.
+
+    Rows with a NULL key skip the join, where they would all meet in one task.
+    """
+    current = versions.where(F.col("is_current"))
+    current_start = current.groupBy(KEY).agg(F.max("effective_ts").alias("_current_start"))
+    keyed, null_keys = non_null_key(feed, [KEY])
+    late = F.when(F.col("_current_start") > F.col("effective_ts"), F.lit("late"))
+    checked = keyed.join(current_start, KEY, "left").select(*feed.columns, late.alias("reason"))
+    return checked.unionByName(null_keys.withColumn("reason", F.lit("null_key")))
+
+
 def customer_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Feed rows a merge must not apply: a NULL key, or a change older than the current version."""
     feed = read_table(spark, base, "customer_feed")
-    versions = read_table(spark, base, "customer_versions")
-    current_start = (
-        versions.where(F.col("is_current"))
-        .groupBy(KEY)
-        .agg(F.max("effective_ts").alias("_current_start"))
-    )
-    checked = feed.join(current_start, KEY, "left").withColumn(
-        "reason",
-        F.when(F.col(KEY).isNull(), F.lit("null_key")).when(
-            F.col("_current_start") > F.col("effective_ts"), F.lit("late")
-        ),
-    )
-    split = publish_split(
-        spark, "customer_feed_quarantine", "customer_feed_accepted", checked.select(*feed.columns, "reason")
-    )
-    return split.quarantine
+    checked = checked_feed(feed, read_table(spark, base, "customer_versions"))
+    return publish_split(spark, "customer_feed_quarantine", "customer_feed_accepted", checked).quarantine
 
 
 CUSTOMER_FEED_QUARANTINE_SQL = """

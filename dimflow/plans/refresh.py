@@ -31,31 +31,17 @@ from dimflow.sources.tables import VersionedTable, read_table
 REPORT_SCHEMA = "table_name string, row_count bigint, quarantined bigint, location string"
 
 
-def checked_feed(feed: DataFrame, versions: DataFrame) -> DataFrame:
-    """The customer feed with a ``reason`` column: NULL for rows a merge may apply."""
-    current_start = (
-        versions.where(F.col("is_current"))
-        .groupBy(customers.KEY)
-        .agg(F.max("effective_ts").alias("_current_start"))
-    )
-    checked = feed.join(current_start, customers.KEY, "left").withColumn(
-        "reason",
-        F.when(F.col(customers.KEY).isNull(), F.lit("null_key")).when(
-            F.col("_current_start") > F.col("effective_ts"), F.lit("late")
-        ),
-    )
-    return checked.select(*feed.columns, "reason")
-
-
 def warehouse_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     """Run one refresh of the customer, event and department tables."""
     run = new_run_dir(spark, "warehouse_refresh_run")
     feed = read_table(spark, base, "customer_feed")
     versions = read_table(spark, base, "customer_versions")
     locations = read_table(spark, base, "customer_locations")
-    checked = checked_feed(feed, versions)
+    checked = customers.checked_feed(feed, versions)
     feed_check = publish_split(spark, "refresh", "customer_feed_accepted", checked, run_dir=run)
-    source = customers.reduce_feed(feed_check.state)
+    # Three merges read the reduced feed, so it is written once.
+    reduced = customers.reduce_feed(feed_check.state)
+    source = publish(spark, "refresh", "customer_feed_latest", reduced, run_dir=run).state
 
     published: dict[str, Published] = {"customer_feed_accepted": feed_check}
     profiles = scd.type1_upsert(

@@ -81,7 +81,8 @@ def publish_split(
     versioned = VersionedTable(spark, f"{run_dir}/{table}")
     staged = versioned.new_folder("split")
     outcome = F.when(F.col(reason).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    rows.withColumn(_OUTCOME, outcome).write.partitionBy(_OUTCOME).mode("errorifexists").parquet(staged)
+    marked = rows.withColumn(_OUTCOME, outcome).hint("rebalance", _OUTCOME)
+    marked.write.partitionBy(_OUTCOME).mode("errorifexists").parquet(staged)
     schema = T.StructType([*rows.schema.fields, T.StructField(_OUTCOME, T.StringType())])
     both = spark.read.schema(schema).parquet(staged)
     accepted = both.where(F.col(_OUTCOME) == "accepted").drop(_OUTCOME, reason)

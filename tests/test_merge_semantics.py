@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dimflow.operators import scd
@@ -152,16 +153,43 @@ def test_keyed_merge_clause_order_old_values_and_null_keys(spark):
     ]
 
 
-def test_strict_merge_refuses_ambiguous_source(spark):
+@pytest.mark.parametrize("small_source", [False, True])
+def test_merge_refuses_several_source_rows_for_one_target_row(spark, small_source):
     target = spark.createDataFrame([(1, "a")], "k int, v string")
     source = spark.createDataFrame([(1, "x"), (1, "y")], "k int, v string")
-    with pytest.raises(ValueError, match="several source rows"):
-        keyed_merge(target, source, ["k"], [Update()], Insert(), strict=True)
-    with pytest.raises(ValueError, match="several source rows"):
-        keyed_merge(target, source, ["k"], [Update()], strict=True)
-    unmatched = spark.createDataFrame([(2, "x"), (2, "y")], "k int, v string")
-    ok = keyed_merge(target, unmatched, ["k"], [Update()], Insert(), strict=True)
-    assert len(ok.collect()) == 3
+    for insert in (Insert(), None):
+        with pytest.raises(PySparkException, match="several source rows match"):
+            keyed_merge(target, source, ["k"], [Update()], insert, small_source=small_source).collect()
+    unmatched = spark.createDataFrame([(2, "x"), (2, "y"), (None, "z"), (None, "z")], "k int, v string")
+    assert keyed_merge(target, unmatched, ["k"], [Update()], Insert(), small_source=small_source).count() == 5
+    with pytest.raises(PySparkException, match="several source rows have one key"):
+        keyed_merge(target, unmatched, ["k"], [Update()], Insert(), strict=True, small_source=small_source).collect()
+    null_keys = unmatched.where("k is null")
+    assert keyed_merge(target, null_keys, ["k"], [Update()], Insert(), True, small_source).count() == 3
+
+
+def test_null_safe_changes(spark):
+    dim = _dim(spark, [(1, "Ida", None, True, T0, OPEN), (2, "Jon", "Pier 9", True, T0, OPEN), (3, "Kai", None, True, T0, OPEN)])
+    kind = "customer_id int, name string, address string, effective_ts timestamp"
+    src = spark.createDataFrame([(1, "Ida", "Weir 2", T1), (2, "Jon", None, T1), (3, "Kai", None, T1)], kind)
+    columns = ("customer_id", ["address"], ["name", "address"])
+    assert scd.type2_merge(dim, src, *columns).count() == 3
+    found = scd.type2_merge(dim, src, *columns, null_safe=True).where("is_current").orderBy("customer_id").collect()
+    assert [(r.address, r.effective_ts) for r in found] == [("Weir 2", T1), (None, T1), (None, T0)]
+    assert scd.type2_staging(dim, src, "customer_id", ["address"], null_safe=True).count() == 5
+
+    table = spark.createDataFrame([(6, "Lund", "Ystad"), (7, None, "Malmo")], "id int, now string, before string")
+    sent = spark.createDataFrame([(6, None), (7, "Kiruna")], "id int, place string")
+    for merge in (scd.type3_shift, scd.type3_overwrite, scd.type3_stage):
+        out = merge(table, sent, "id", "place", "now", "before", null_safe=True)
+        assert rows(out, "id") == [(6, None, "Lund"), (7, "Kiruna", None)]
+
+
+def test_unmatched_deletes_can_be_skipped(spark):
+    table = spark.createDataFrame([(1, "a", False)], "k int, v string, gone boolean")
+    feed = spark.createDataFrame([(1, "b", None), (2, "c", True), (3, "d", None)], table.schema)
+    out = apply_changes(table, feed, ["k"], "gone", ["v"], insert_unmatched_deletes=False)
+    assert rows(out, "k") == [(1, "b", False), (3, "d", None)]
 
 
 def test_typed_table_insert_values_and_columns(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dimflow.plans import customers
@@ -79,7 +80,7 @@ def test_strict_upsert_refuses_raw_feed_batch(spark, small):
     feed = read_table(spark, small, "customer_feed").where(F.col("customer_id").isNotNull())
     target = customers.locations_as_target(read_table(spark, small, "customer_locations"))
     raw = feed.select("customer_id", "name", "location")
-    with pytest.raises(ValueError):
-        customers.upsert_strict(target, raw)
+    with pytest.raises(PySparkException, match="several source rows"):
+        customers.upsert_strict(target, raw).collect()
     reduced = customers.reduce_feed(feed).select("customer_id", "name", "location")
     assert customers.upsert_strict(target, reduced).count() > 0

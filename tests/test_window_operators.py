@@ -15,8 +15,10 @@ from dimflow.operators.windows import (
     first_in_partition,
     global_row_number,
     interval_overlap_pairs,
+    last_in_partition,
     pct_change,
     ranks_by_histogram,
+    running_last,
 )
 
 
@@ -117,3 +119,16 @@ def test_neighbour_value_equals_lag_and_lead(spark):
         expected = df.select("id", fn("v", abs(offset)).over(w).alias("n"))
         got = neighbour_value(df, ["g"], order, "v", offset, "n").select("id", "n")
         assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_last_value_over_the_running_and_the_whole_partition(spark):
+    # Ties in the order share their label.
+    df = spark.createDataFrame(
+        [("a", 1, "p"), ("a", 2, "q"), ("a", 2, "q"), ("a", 5, None), ("b", None, "r"), ("b", 0, "s"), (None, 3, "t")],
+        "g string, at int, label string",
+    )
+    running = running_last(df, ["g"], [F.col("at").asc_nulls_first()], "label", "last")
+    assert all(r.last == r.label for r in running.collect())
+    whole = last_in_partition(df, ["g"], ["at"], "label", "last")
+    assert whole.count() == 7
+    assert {(r.g, r.last) for r in whole.collect()} == {("a", None), ("b", "s"), (None, "t")}
