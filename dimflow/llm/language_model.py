@@ -4,9 +4,12 @@ An n-gram that occurs c times is stored under its hash together with each of
 the levels 1 to 1 + log(c), rounded down. Membership is then probed level by
 level until one is missing, which gives the count to within half a step; the
 only errors are rare overestimates. The filter is built in segments, one per
-group of hashes, and its size is bounded, so every worker can hold all of it.
-Where a corpus has more n-grams than fit, each segment keeps the most frequent
-ones and the rest is left to the smoothing.
+group of hashes, each as large as its n-grams need, so every n-gram is stored.
+
+While the filter and the exact vocabulary are small, every worker holds all of
+both. Beyond that they stay where they were built: chunks of texts send the
+hashes they need there and get the counts back, so neither the driver nor a
+worker ever holds more than a part.
 
 The probability of a word mixes its own share of the corpus with its share
 after the word before it.
@@ -17,7 +20,7 @@ blank text is that token alone. Repeated rows are scored once each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,17 +28,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm.words import chunked, mixed, split_words, word_hashes
+from dimflow.llm.words import CHUNK_BYTES, chunked, mixed, split_words, word_hashes
 from dimflow.session import ensure_checkpoint_dir
 from dimflow.sources.tables import read_table
 
 END = np.uint64(0x5851F42D4C957F2D)
 PROBES = 3
 LEVEL_BASE = 1.5
-BITS_PER_NGRAM = 6
-FILTER_BYTES = 64 << 20
+BITS_PER_LEVEL = 16
 MOST_LEVELS = 150
-VOCABULARY_SLICE = 6_000_000
+SEGMENT_TOKENS = 8 << 20
+SENT_BYTES = 192 << 20
 _KEY_BITS = np.uint64(40)
 _KEY_MASK = (np.uint64(1) << _KEY_BITS) - np.uint64(1)
 
@@ -86,9 +89,8 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[begin], np.add.reduceat(counts, begin)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Counts of all tokens of ``text``: one row per group of hashes, with ``words`` in order and ``counts``."""
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def word_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """Counts of all tokens of ``text``: one row per ``bucket`` of hashes, with ``words`` in order and ``counts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
@@ -98,11 +100,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def add(table: pa.Table) -> pa.Table:
         words, counts = _summed(_joined(table, "words", "<u8"), _joined(table, "counts", "<i8"))
-        sizes = [pa.array([int(x)], pa.int64()) for x in (len(words), counts.sum())]
-        return pa.table([pa.array([words.tobytes()]), pa.array([counts.tobytes()]), *sizes], names=["words", "counts", "n_words", "n_tokens"])
+        bucket, *sizes = (pa.array([int(x)], pa.int64()) for x in (words[0] % np.uint64(buckets), len(words), counts.sum()))
+        columns = [bucket, pa.array([words.tobytes()]), pa.array([counts.tobytes()]), *sizes]
+        return pa.table(columns, names=["bucket", "words", "counts", "n_words", "n_tokens"])
 
     counted = texts.select("text").mapInArrow(count, "bucket long, words binary, counts binary")
-    return counted.groupBy("bucket").applyInArrow(add, "words binary, counts binary, n_words long, n_tokens long")
+    return counted.groupBy("bucket").applyInArrow(add, "bucket long, words binary, counts binary, n_words long, n_tokens long")
 
 
 def _rows(rows: Iterator[tuple], names: list[str]) -> pa.RecordBatch:
@@ -111,58 +114,75 @@ def _rows(rows: Iterator[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
-@dataclass
-class CountFilter:
-    """A Bloom filter of (n-gram, level), split into equal segments."""
-
-    segments: int
-    bits: np.ndarray
-
-    @property
-    def segment_bits(self) -> int:
-        return 8 * len(self.bits) // self.segments
-
-    def place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segment and key of each n-gram; all its probes fall into that segment."""
-        return ((hashes >> _KEY_BITS) % np.uint64(self.segments)).astype(np.int64), hashes & _KEY_MASK
-
-    def _positions(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        seed = mixed(keys + mixed(np.array([level], np.uint64)))
-        step = mixed(seed) | np.uint64(1)
-        for probe in range(PROBES):
-            yield ((seed + np.uint64(probe) * step) % np.uint64(self.segment_bits)).astype(np.int64)
-
-    def segment(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        """The bits of one segment that holds these keys, the most frequent first if not all fit."""
-        room, levels = self.segment_bits // BITS_PER_NGRAM, level_of(counts)
-        if levels.sum() > room:
-            order = np.argsort(-levels, kind="stable")
-            order = order[np.cumsum(levels[order]) <= room]
-            keys, levels = keys[order], levels[order]
-        bits, level = np.zeros(self.segment_bits, bool), 1
-        while len(keys):
-            for place in self._positions(keys, level):
-                bits[place] = True
-            kept = levels > level
-            keys, levels, level = keys[kept], levels[kept], level + 1
-        return np.packbits(bits, bitorder="little").tobytes()
+def placed(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Segment and key of each n-gram; all its probes fall into that segment."""
+    return ((hashes >> _KEY_BITS) % np.uint64(segments)).astype(np.int64), hashes & _KEY_MASK
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """About how often each n-gram occurs, by probing level after level."""
-        segment, keys = self.place(hashes)
-        start, found = segment * self.segment_bits, np.zeros(len(hashes))
-        open_ = np.arange(len(hashes))
+
+def _positions(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    seed = mixed(keys + mixed(np.array([level], np.uint64)))
+    step = mixed(seed) | np.uint64(1)
+    for probe in range(PROBES):
+        yield ((seed + np.uint64(probe) * step) % size).astype(np.int64)
+
+
+def segment_of(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The bits of a segment that holds all these keys, as many as their levels need."""
+    levels, level = level_of(counts), 1
+    bits = np.zeros(8 * (8 + BITS_PER_LEVEL * int(levels.sum()) // 8), bool)
+    while len(keys):
+        for place in _positions(keys, level, np.uint64(len(bits))):
+            bits[place] = True
+        kept = levels > level
+        keys, levels, level = keys[kept], levels[kept], level + 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+class CountFilter:
+    """A Bloom filter of (n-gram, level) in segments of different sizes."""
+
+    def __init__(self, segments: int, contents: Iterable[tuple[int, bytes]]):
+        bits = bytearray(8)  # segments without content share these
+        self.starts, self.sizes = np.zeros(segments, np.int64), np.full(segments, 64, np.uint64)
+        for segment, content in contents:
+            self.starts[segment], self.sizes[segment] = 8 * len(bits), 8 * len(content)
+            bits += content
+        self.bits = np.frombuffer(bits, np.uint8)
+
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """The highest level stored for each n-gram, 0 for none, by probing level after level."""
+        segment, keys = placed(hashes, len(self.sizes))
+        start, size = self.starts[segment], self.sizes[segment]
+        found, open_ = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
         for level in range(1, MOST_LEVELS + 1):
             hit = np.ones(len(open_), bool)
-            for place in self._positions(keys[open_], level):
+            for place in _positions(keys[open_], level, size[open_]):
                 at = start[open_] + place
                 hit &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
-            found[open_[hit]] = count_at(level)
             open_ = open_[hit]
+            found[open_] = level
             if not len(open_):
                 break
         return found
 
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """About how often each n-gram occurs."""
+        return COUNT_AT[self.levels(hashes)]
+
+
+@dataclass
+class KnownCounts:
+    """Counts by hash; ``hashes`` are in order and all others count 0."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), self.values.dtype)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.values[at], 0)
+
 
 def level_of(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
@@ -176,15 +196,11 @@ def count_at(level: int) -> float:
     return float(max(low, (low + high) / 2))
 
 
-def count_filter(texts: DataFrame, n_tokens: int, most_bytes: int = FILTER_BYTES) -> CountFilter:
-    """Count all words and word pairs of ``text`` and store them in a filter.
+COUNT_AT = np.array([count_at(level) for level in range(MOST_LEVELS + 1)])
 
-    The filter has a byte for each token of the corpus, up to ``most_bytes``.
-    """
-    segments = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = max(64, min(most_bytes, 2 * n_tokens) // segments) * segments
-    empty = CountFilter(segments, np.zeros(0, np.uint8))
-    bits = 8 * size // segments
+
+def filter_segments(texts: DataFrame, segments: int) -> DataFrame:
+    """Count all words and word pairs of ``text`` and store them: ``segment`` and its ``bits``."""
 
     def five_bytes(keys: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").reshape(-1)
@@ -193,7 +209,7 @@ def count_filter(texts: DataFrame, n_tokens: int, most_bytes: int = FILTER_BYTES
         for batch in chunked(batches):
             found, offsets = tokens(batch.column("text"))
             hashes, counts = tally(np.concatenate([found, pairs(found, offsets)[0]]))
-            segment, keys = empty.place(hashes)
+            segment, keys = placed(hashes, segments)
             once = counts == 1
             single = {b: k for b, k in _by_bucket(segment[once], [five_bytes(keys[once])])}
             several = {b: v for b, *v in _by_bucket(segment[~once], [five_bytes(keys[~once]), counts[~once].astype("<u4")])}
@@ -209,19 +225,14 @@ def count_filter(texts: DataFrame, n_tokens: int, most_bytes: int = FILTER_BYTES
     def build(table: pa.Table) -> pa.Table:
         single, several = eight_bytes(table, "single"), eight_bytes(table, "several")
         counts = np.concatenate([np.ones(len(single), np.int64), _joined(table, "counts", "<u4")])
-        held = CountFilter(1, np.broadcast_to(np.uint8(0), bits // 8))
-        content = held.segment(*_summed(np.concatenate([single, several]), counts))
+        content = segment_of(*_summed(np.concatenate([single, several]), counts))
         return pa.table({"segment": [table.column("segment")[0].as_py()], "bits": pa.array([content], pa.binary())})
 
     counted = texts.select("text").mapInArrow(count, "segment long, single binary, several binary, counts binary")
-    built = counted.groupBy("segment").applyInArrow(build, "segment long, bits binary").toArrow()
-    filled = np.zeros((segments, size // segments), np.uint8)
-    for segment, content in zip(built.column("segment").to_pylist(), built.column("bits")):
-        filled[segment] = np.frombuffer(content.as_buffer(), np.uint8)
-    return CountFilter(segments, filled.reshape(-1))
+    return counted.groupBy("segment").applyInArrow(build, "segment long, bits binary")
 
 
-def model_scores(counts: CountFilter, found: np.ndarray, offsets: np.ndarray, floor: float, pair_share: float) -> np.ndarray:
+def model_scores(counts: CountFilter | KnownCounts, found: np.ndarray, offsets: np.ndarray, floor: float, pair_share: float) -> np.ndarray:
     """log10 probability of every text: a word's own share mixed with its share after the word before."""
     words, place = np.unique(found, return_inverse=True)
     single = counts.counts(words)[place]
@@ -232,63 +243,126 @@ def model_scores(counts: CountFilter, found: np.ndarray, offsets: np.ndarray, fl
     return np.add.reduceat(np.log10(chance), offsets[:-1])
 
 
+@dataclass
+class Scorer:
+    """Scores texts by exact word counts and by the model's counts."""
+
+    floor: float
+    pair_share: float
+
+    def __call__(self, rows: pa.RecordBatch | pa.Table, exact: KnownCounts, model: CountFilter | KnownCounts) -> list[pa.Array]:
+        found, offsets = tokens(_one_array(rows.column("text")))
+        count = exact.counts(found)
+        known = np.add.reduceat((count > 0).astype(np.int64), offsets[:-1])
+        base = np.add.reduceat(np.log10((count + 0.1) / self.floor), offsets[:-1])
+        scores = model_scores(model, found, offsets, self.floor, self.pair_share)
+        return [_one_array(rows.column("doc_id")), *(pa.array(x) for x in (np.diff(offsets), known, base, scores))]
+
+
+SCORED = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+SCORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SCORED.items())
+
+
+def _one_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+
+
+def _scored_by_broadcast(rows: DataFrame, vocabulary: DataFrame, stored: DataFrame, segments: int, scorer: Scorer) -> DataFrame:
+    """Every worker gets all counts, which are fetched a partition at a time."""
+    held = [(np.frombuffer(r.words, "<u8"), np.frombuffer(r.counts, "<i8")) for r in vocabulary.select("words", "counts").toLocalIterator()]
+    words, known = (np.concatenate(c) for c in zip(*held)) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    order = np.argsort(words)
+    model = CountFilter(segments, ((r.segment, r.bits) for r in stored.toLocalIterator()))
+    sent = rows.sparkSession.sparkContext.broadcast((KnownCounts(words[order], known[order]), model))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            yield pa.RecordBatch.from_arrays(scorer(batch, *sent.value), names=list(SCORED))
+
+    return rows.mapInArrow(score, SCORED_SCHEMA)
+
+
+def _questions(texts: pa.Array, buckets: int, segments: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """What a chunk of texts looks up: places in order, the hashes there, and how many of them are exact counts.
+
+    Buckets of the vocabulary are the places below 0, segments of the filter the others.
+    """
+    found, offsets = tokens(texts)
+    words = np.unique(found)
+    grams = np.unique(np.concatenate([words, pairs(found, offsets)[0]]))
+    places = np.concatenate([-1 - (words % np.uint64(buckets)).astype(np.int64), placed(grams, segments)[0]])
+    order = np.argsort(places, kind="stable")
+    return places[order], np.concatenate([words, grams])[order], len(words)
+
+
+def _scored_by_lookup(
+    rows: DataFrame, vocabulary: DataFrame, stored: DataFrame, buckets: int, segments: int, scorer: Scorer
+) -> DataFrame:
+    """Chunks of texts ask for the counts they need where these are stored."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // CHUNK_BYTES))
+    chunks = rows.withColumn("chunk", chunk).groupBy("chunk")
+
+    def ask(table: pa.Table) -> pa.Table:
+        places, hashes, _ = _questions(_one_array(table.column("text")), buckets, segments)
+        asked = pa.Table.from_batches([_rows(_by_bucket(places, [hashes]), ["place", "hashes"])])
+        return asked.append_column("chunk", pa.array([table.column("chunk")[0].as_py()] * len(asked), pa.int64()))
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        content = [held.column(c)[0].as_py() if len(held) else b"" for c in ("content", "counts")]
+        exact = len(asked) > 0 and asked.column("place")[0].as_py() < 0
+        if exact:
+            known = KnownCounts(np.frombuffer(content[0], "<u8"), np.frombuffer(content[1], "<i8"))
+        else:
+            model = CountFilter(1, [(0, content[0])] if content[0] else [])
+        found = []
+        for hashes in asked.column("hashes"):
+            hashes = np.frombuffer(hashes.as_buffer(), "<u8")
+            found.append((known.counts(hashes).astype("<i8") if exact else model.levels(hashes)).tobytes())
+        return pa.table([_one_array(asked.column("chunk")), _one_array(asked.column("place")), pa.array(found, pa.binary())], names=["chunk", "place", "found"])
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        _, hashes, n_words = _questions(_one_array(table.column("text")), buckets, segments)
+        found = b"".join(v.as_py() for v in answers.sort_by("place").column("found"))
+        exact, levels = np.frombuffer(found, "<i8", n_words), np.frombuffer(found, np.uint8, offset=8 * n_words)
+        counts = []
+        for keys, values in ((hashes[:n_words], exact), (hashes[n_words:], COUNT_AT[levels])):
+            order = np.argsort(keys)
+            counts.append(KnownCounts(keys[order], values[order]))
+        return pa.table(scorer(table, *counts), names=list(SCORED))
+
+    held = vocabulary.select((-1 - F.col("bucket")).alias("place"), F.col("words").alias("content"), "counts").unionByName(
+        stored.select(F.col("segment").alias("place"), F.col("bits").alias("content"), F.lit(b"").alias("counts"))
+    )
+    asked = chunks.applyInArrow(ask, "place long, hashes binary, chunk long")
+    answers = asked.groupBy("place").cogroup(held.groupBy("place")).applyInArrow(answer, "chunk long, place long, found binary")
+    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORED_SCHEMA)
+
+
 def scored_texts(documents: DataFrame, training: Column, pair_share: float = 0.1) -> DataFrame:
     """Learn from the rows where ``training`` holds and score all of ``documents`` (doc_id, text).
 
     ``base_score`` is the plain unigram score from exact counts, ``score``
-    that of the model. The exact vocabulary is sent to the workers in slices
-    of bounded size; a corpus with more words is read once per slice and the
-    shares of its score are added up.
+    that of the model. Both are the same whether the counts are sent to all
+    workers, as up to :data:`SENT_BYTES` of them are, or looked up.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     learned = documents.where(training)
-    vocabulary = word_counts(learned).checkpoint()
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vocabulary = word_counts(learned, buckets).checkpoint()
     n_words, n_tokens = vocabulary.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    floor = n_tokens + 0.1 * (n_words + 1)
-    model = spark.sparkContext.broadcast(count_filter(learned, n_tokens))
-    slices = max(1, -(-n_words // VOCABULARY_SLICE))
-
-    def score_slice(number: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("words"), F.lit(slices)) == number
-        held = vocabulary.where(part).select("words", "counts").toArrow()
-        words, known = _joined(held, "words", "<u8"), _joined(held, "counts", "<i8")
-        order = np.argsort(words)
-        sent = spark.sparkContext.broadcast((words[order], known[order]))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, known = sent.value
-            for batch in chunked(batches):
-                found, offsets = tokens(batch.column("text"))
-                at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
-                count = np.where(words[at] == found, known[at], 0) if len(words) else np.zeros(len(found), np.int64)
-                # Unknown words count 0.1 each; a slice adds what its own words have beyond that.
-                base = np.add.reduceat(np.log10(count + 0.1) + 1, offsets[:-1])
-                scores = np.zeros(len(base)) if number else model_scores(model.value, found, offsets, floor, pair_share)
-                made = [np.diff(offsets), np.add.reduceat((count > 0).astype(np.int64), offsets[:-1]), base, scores]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("print"), *(pa.array(x) for x in made)],
-                    names=["doc_id", "print", "n_tokens", "n_known", "base", "score"],
-                )
-
-        rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("print"))
-        return rows.mapInArrow(score, "doc_id long, print long, n_tokens long, n_known long, base double, score double")
-
-    parts = score_slice(0)
-    for number in range(1, slices):
-        parts = parts.unionByName(score_slice(number))
-    whole = parts.groupBy("doc_id", "print", "n_tokens").agg(
-        F.count(F.lit(1)).alias("rows"), *(F.sum(c).alias(c) for c in ("n_known", "base", "score"))
-    )
-    copies = F.col("rows") / slices  # repeated rows were added up here and come apart again
-    return whole.select("*", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") / copies).cast("long").alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") / copies - F.col("n_tokens") * (1 + float(np.log10(max(floor, 1e-9))))).alias("base_score"),
-        (F.col("score") / copies).alias("score"),
-    )
+    segments = max(buckets, -(-n_tokens // SEGMENT_TOKENS))
+    stored = filter_segments(learned, segments).checkpoint()
+    size = 16 * n_words + (stored.agg(F.sum(F.octet_length("bits"))).first()[0] or 0)
+    scorer = Scorer(n_tokens + 0.1 * (n_words + 1), pair_share)
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    if size <= SENT_BYTES:
+        scores = _scored_by_broadcast(rows, vocabulary, stored, segments, scorer)
+    else:
+        scores = _scored_by_lookup(rows, vocabulary, stored, buckets, segments, scorer)
+    train_tokens = F.lit(n_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -16,14 +16,15 @@ from dimflow.llm import chat, language_model, segmentation, toxicity, vector_sea
 from tests.llm.corpus import documents, texts
 
 
-def test_base_scores_are_exact_and_slices_agree(spark, monkeypatch):
+def test_base_scores_are_exact_and_lookups_agree(spark, monkeypatch):
     docs = documents(spark).select("doc_id", "text")
     docs = docs.unionByName(docs.where("doc_id = 1"))  # a repeated row stays two rows
     tokens = {3 * i + 1: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts())}
     counts = Counter(w for i, own in tokens.items() if i % 2 for w in own * (2 if i == 1 else 1))
     floor = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    for size in (language_model.VOCABULARY_SLICE, 100):
-        monkeypatch.setattr(language_model, "VOCABULARY_SLICE", size)
+    scores = []
+    for size in (language_model.SENT_BYTES, 0):
+        monkeypatch.setattr(language_model, "SENT_BYTES", size)
         rows = language_model.scored_texts(docs, F.col("doc_id") % 2 == 1).collect()
         assert len(rows) == len(tokens) + 1
         for row in rows:
@@ -31,19 +32,27 @@ def test_base_scores_are_exact_and_slices_agree(spark, monkeypatch):
             assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / floor) for w in own))
             assert (row.n_tokens, row.n_known) == (len(own), sum(counts[w] > 0 for w in own))
             assert row.score < 0
+        scores.append([row.score for row in sorted(rows)])
+    assert scores[0] == pytest.approx(scores[1])
 
 
 def test_count_filter_finds_counts_within_a_level():
     hashes = np.arange(1, 500, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     counts = np.arange(1, 500)
-    filled = language_model.CountFilter(1, np.zeros(1 << 16, np.uint8))
-    _, keys = filled.place(hashes)
-    filled.bits = np.frombuffer(filled.segment(keys, counts), np.uint8)
+    filled = language_model.CountFilter(1, [(0, language_model.segment_of(language_model.placed(hashes, 1)[1], counts))])
     found = filled.counts(hashes)
     assert (found >= counts / 1.5).all() and np.median(found / counts) < 1.3
     assert (filled.counts(hashes + np.uint64(12345)) > 0).mean() < 0.05
 
 
+def test_count_filter_grows_with_its_ngrams():
+    keys = np.arange(1, 1_000_001, dtype=np.uint64)
+    for size in (1_000, 1_000_000):
+        filled = language_model.CountFilter(1, [(0, language_model.segment_of(keys[:size], np.ones(size, np.int64)))])
+        assert (filled.counts(keys[:size]) > 0).all()
+        assert (filled.counts(keys[:size] + np.uint64(1 << 30)) > 0).mean() < 0.02
+
+
 def test_grammar_weighs_context():
     grammar = toxicity.clause_grammar()
     weigh = lambda text: toxicity.clause_weight(grammar, [toxicity.classify(w, {"moron": 1.0}) for w in text.split()])
