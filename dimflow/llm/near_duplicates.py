@@ -296,7 +296,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     schema = "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
     sketched = documents.select("doc_id", "text").mapInArrow(_sketched, schema).checkpoint()
-    same = sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
+    same = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
     alike = same.agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(
         "set_a", "set_b", F.col("first.doc_id").alias("doc"), F.col("first.signature").alias("signature")
     )
@@ -305,7 +305,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     named = alike.select("set_a", "set_b", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "doc").alias("component_id"))
     judged = sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    component = F.when(linked, F.col("component_id")).otherwise(F.col("doc_id"))
     return judged.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )

@@ -43,6 +43,15 @@ def test_near_duplicate_groups_match_all_pairs(docs):
     assert left.columns == docs.columns and left.count() == len(set(group.values()))
 
 
+def test_null_ids_leave_groups_of_copies_alone(docs):
+    plain = docs.select("doc_id", "text")
+    nameless = plain.where("doc_id in (1, 4)").selectExpr("cast(null as long) as doc_id", "text")
+    expected = near_duplicates.near_duplicate_groups(plain).collect()
+    found = near_duplicates.near_duplicate_groups(plain.unionByName(nameless)).collect()
+    assert sorted(r for r in found if r.doc_id is not None) == sorted(expected)
+    assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
+
+
 def test_repeated_passages_match_a_scan_in_order(docs):
     seen, expected = set(), {}
     for i, text in enumerate(texts()):
