@@ -12,5 +12,8 @@ Each module holds one operator over the corpus tables and the job that runs it:
     segmentation   n-best SentencePiece segmentation and decoding
     vector_search  exact top-k inner products with KD-trees
     chat           chat formatting with attachments and a loss mask
+    importance     draw of documents that resemble a target corpus
+    whitening      whitened principal components of embeddings
+    secrets        credentials in plain and encoded text
     words, tokens  helpers shared by the operators
 """
