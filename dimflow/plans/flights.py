@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from dimflow.functions.dates import days_between
 from dimflow.operators.windows import global_row_number, pct_change
+from dimflow.session import new_run_dir
 from dimflow.sources import csv
+from dimflow.sources.partitions import TABLE, PartitionedTables
 from dimflow.sources.profile import scan_profile
 from dimflow.sources.publish import publish_split
 from dimflow.sources.sinks import drain
@@ -91,6 +93,60 @@ def flights_dedup(spark: SparkSession, base: str) -> DataFrame:
 FLIGHTS_DEDUP_SQL = "SELECT DISTINCT * FROM flights"
 
 
+# ---------------------------------------------------------------- the table kept by month
+
+CLEAN, REJECTED = "flights", "flights_rejected"
+
+
+def monthly_flights(spark: SparkSession, root: str, schema: T.StructType) -> PartitionedTables:
+    """The published flights under ``root``: ``flights``, and ``flights_rejected`` with ``reasons``.
+
+    ``copies`` says how often the export held a row.
+    """
+    added = T.StructType.fromDDL("copies long, reasons array<string>")
+    return PartitionedTables(spark, root, T.StructType([*schema.fields, *added.fields]), by="month")
+
+
+def publish_monthly(flights: DataFrame, root: str) -> DataFrame:
+    """Publish an export by month and account for its rows: one row per month of the export.
+
+    Months that the export does not hold stay as they were published before.
+    Repeats are counted and dropped by one aggregate, which combines them before
+    the shuffle, and clean and rejected rows are written in the same pass.
+    """
+    distinct = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))
+    judged = distinct.withColumn("reasons", quarantine_reasons()).withColumn("month", _month())
+    placed = judged.withColumn(TABLE, F.when(F.size("reasons") == 0, F.lit(CLEAN)).otherwise(F.lit(REJECTED)))
+    written = monthly_flights(flights.sparkSession, root, flights.schema).publish(placed)
+    return written.groupBy("month").agg(
+        F.sum("copies").alias("rows_read"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.count_if(F.col(TABLE) == REJECTED).alias("rejected"),
+        F.count_if(F.col(TABLE) == CLEAN).alias("published"),
+    )
+
+
+def flights_monthly_publish(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Per month: rows read, repeats dropped, rows rejected and rows published.
+
+    Pass the ``root`` of an earlier run to publish into the same table.
+    """
+    return publish_monthly(_flights(spark, base), root or new_run_dir(spark, "flights_monthly_publish"))
+
+
+FLIGHTS_MONTHLY_PUBLISH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flights),
+c AS (
+  SELECT strftime(flight_date, '%Y-%m') AS month, count(*) AS kept,
+         count(*) FILTER (WHERE origin = dest OR distance IS NULL
+           OR (cancelled AND (dep_time IS NOT NULL OR dep_delay IS NOT NULL))) AS rejected
+  FROM d GROUP BY 1
+)
+SELECT month, r.n AS rows_read, r.n - kept AS repeats, rejected, kept - rejected AS published
+FROM c JOIN (SELECT strftime(flight_date, '%Y-%m') AS month, count(*) AS n FROM flights GROUP BY 1) r USING (month)
+"""
+
+
 # ---------------------------------------------------------------- scans
 
 

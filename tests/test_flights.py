@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     "flights_quarantine",
     "flights_dedup",
+    "flights_monthly_publish",
     "flights_full_scan_count",
     "flights_row_number",
     "calendar_days_between",
@@ -37,6 +38,33 @@ def test_scan_profile_counts_every_row(spark, medium):
     assert all(r.bytes > 0 and r.splits >= 1 for r in prof)
 
 
+def test_publishing_again_replaces_only_the_months_present(spark, small, tmp_path):
+    export = read_table(spark, small, "flights")
+    month = F.month("flight_date")
+    root = str(tmp_path / "table")
+    flights.publish_monthly(export.where(month <= 3), root)
+    tables = flights.monthly_flights(spark, root, export.schema)
+    first = {m: rows for m, rows in tables.read(flights.CLEAN).groupBy("month").count().collect()}
+    assert set(first) == {"2019-01", "2019-02", "2019-03"}
+
+    # March comes again with half its carriers, February with rejected rows alone, April for the first time.
+    march = export.where((month == 3) & (F.col("carrier") < "M"))
+    february = export.where(month == 2).withColumn("distance", F.lit(None).cast("double"))
+    again = march.unionByName(february).unionByName(export.where(month == 4))
+    report = {r.month: r for r in flights.publish_monthly(again.repartition(7), root).collect()}
+    assert set(report) == {"2019-02", "2019-03", "2019-04"} and report["2019-02"].published == 0
+    assert all(r.rows_read == r.repeats + r.rejected + r.published for r in report.values())
+    now = {m: rows for m, rows in tables.read(flights.CLEAN).groupBy("month").count().collect()}
+    assert now == {"2019-01": first["2019-01"], "2019-03": report["2019-03"].published, "2019-04": report["2019-04"].published}
+    assert tables.read(flights.REJECTED).where("month = '2019-02'").count() == report["2019-02"].rejected
+
+    # The same export again changes neither the counts nor the table.
+    clean = lambda: sorted(map(str, tables.read(flights.CLEAN).drop("month").collect()))
+    before = clean()
+    assert {r.month: r for r in flights.publish_monthly(again, root).collect()} == report
+    assert clean() == before
+
+
 def test_quantiles_within_rank_error(spark, medium):
     got = {r.carrier: r for r in flights.delay_quantiles_approx(spark, medium).collect()}
     df = read_table(spark, medium, "flights").where(~F.col("cancelled") & F.col("dep_delay").isNotNull())
