@@ -242,6 +242,15 @@ class BatchReplay:
         log = self.table.attachments().where((applied == "") | (applied.try_cast("int") <= batch_no))
         return self.spark.read.parquet(log.orderBy(F.desc("version")).first()["path"])
 
+    def published_steps(self) -> list[tuple[int, str, str]]:
+        """Per applied batch, in order, the folders of the states before and after it."""
+        log = self.table.attachments()
+        if log is None:
+            return []
+        batch = F.col("attachments")[BATCH_ATTACHMENT]
+        states = log.select("version", "path", batch.alias("b")).orderBy("version").collect()
+        return [(int(after["b"]), before["path"], after["path"]) for before, after in zip(states, states[1:])]
+
     def quarantine_folders(self) -> dict[int, str]:
         """Folder of the quarantined rows of every applied batch.
 
@@ -258,6 +267,21 @@ class BatchReplay:
         return folders
 
 
+def signed_difference(before: DataFrame, after: DataFrame, change: str = "change") -> DataFrame:
+    """The rows that turn ``before`` into ``after``, each with ``change`` 'added' or 'removed'.
+
+    Whole rows are compared, NULL equal to NULL, and repeats count: a row that
+    occurs n times more often afterwards is added n times. Both tables are
+    counted in one aggregate, so rows repeated many times cost little.
+    """
+    columns = before.columns
+    steps = after.select(*columns, F.lit(1).alias("_n")).unionByName(before.select(*columns, F.lit(-1).alias("_n")))
+    net = steps.groupBy(*columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n"))).alias("_time")
+    kind = F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("removed")).alias(change)
+    return net.select(kind, *columns, times).drop("_time")
+
+
 def presence_before_change(
     changes: DataFrame,
     initial_keys: DataFrame,

@@ -9,6 +9,8 @@
 * :func:`ranks_by_histogram`, :func:`first_in_partition` and
   :func:`neighbour_value` give window results without sorting a whole
   window partition in one task.
+* :class:`OrderedRows` looks back and ahead within a key, across the borders
+  of the range partitions.
 * :func:`pct_change` is the period-over-period change of a value.
 """
 
@@ -95,6 +97,56 @@ def global_running_sum(
     return summed.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
 
 
+class OrderedRows:
+    """The rows of a table by key and order, for values of earlier and later rows of the same key.
+
+    Rows are range-partitioned, so a key with a large share of them is spread
+    over many tasks. A look is a running window inside each range partition;
+    what lies beyond its border comes from a table with one row per partition.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], partitions: int | None = None):
+        self.keys, self.columns = list(keys), df.columns
+        self._rows = _range_sorted(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], partitions)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.select(*self.columns)
+
+    def look_back(self, name: str, value: Column, where: Column | None = None, own: bool = False) -> OrderedRows:
+        """Add ``name``: the ``value`` of the latest earlier row of the key for which ``where`` holds.
+
+        ``own`` includes the row itself. NULL where there is no such row.
+        """
+        return self._look(name, value, where, own, F.asc, F.max)
+
+    def look_ahead(self, name: str, value: Column, where: Column | None = None, own: bool = False) -> OrderedRows:
+        """Add ``name``: the ``value`` of the next later row of the key for which ``where`` holds."""
+        return self._look(name, value, where, own, F.desc, F.min)
+
+    def _look(self, name, value, where, own, direction, nearest) -> OrderedRows:
+        keyed = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(self.keys)], value.alias("v"))
+        found = F.when(F.lit(True) if where is None else where, keyed)
+        so_far = Window.partitionBy("_part").orderBy(direction("_pos"))
+        inside = F.last(found, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0 if own else -1))
+        # The found row nearest to the border that later looks come from, then the nearest of all partitions passed.
+        border = nearest(F.when(found.isNotNull(), F.struct("_pos", found.alias("f"))))["f"]
+        borders = self._rows.groupBy("_part").agg(border.alias("_border"))
+        passed = Window.orderBy(direction("_part")).rowsBetween(Window.unboundedPreceding, -1)
+        beyond = borders.select("_part", F.last("_border", ignorenulls=True).over(passed).alias("_beyond"))
+        looked = self._rows.withColumn("_found", inside).join(F.broadcast(beyond), "_part", "left")
+        looked = looked.withColumn("_found", F.coalesce("_found", "_beyond"))
+        same = F.lit(True)
+        for i, k in enumerate(self.keys):
+            same = same & F.col(k).eqNullSafe(F.col(f"_found.k{i}"))
+        result = object.__new__(OrderedRows)
+        result.keys, result.columns = self.keys, [*self.columns, name]
+        result._rows = looked.withColumn(name, F.when(F.col("_found").isNotNull() & same, F.col("_found.v"))).select(
+            *self.columns, name, "_part", "_pos"
+        )
+        return result
+
+
 def interval_overlap_pairs(
     df: DataFrame,
     keys: Sequence[str],

@@ -15,19 +15,23 @@ customer id cannot be merged and are quarantined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators import scd
-from dimflow.operators.changes import BatchReplay
+from dimflow.operators.changes import BatchReplay, signed_difference
 from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.operators.merge import SOURCE, Insert, Update, keyed_merge
-from dimflow.operators.windows import interval_overlap_pairs
+from dimflow.operators.windows import OrderedRows, interval_overlap_pairs
 from dimflow.session import new_run_dir
+from dimflow.sources.partitions import TABLE, PartitionedTables
 from dimflow.sources.publish import publish_result, publish_split
 from dimflow.sources.tables import append_rows, read_table, recreate_table, table_path
 
 KEY = "customer_id"
+VERSION_COLUMNS = [KEY, "name", "address", "is_current", "effective_ts", "end_ts"]
 FEED_ORDER = ["batch_no", "effective_ts", "location", "address", "name"]
 # The instant of the point-in-time lookup, in UTC.
 AS_OF_INSTANT = "2022-07-01 00:00:00Z"
@@ -383,6 +387,119 @@ def customer_type2_batch_replay(
     return replay.run(read_table(spark, base, "customer_feed"), stop_after=stop_after)
 
 
+def dimension_changes(spark: SparkSession, root: str, versions: DataFrame) -> PartitionedTables:
+    """The table of dimension changes kept under ``root``, by batch."""
+    fields = signed_difference(versions, versions).schema
+    return PartitionedTables(spark, f"{root}/changes", fields, by="batch_no", by_type="int")
+
+
+def customer_dimension_changes(
+    spark: SparkSession, base: str, root: str | None = None, stop_after: int | None = None
+) -> DataFrame:
+    """The dimension rows that every feed batch added or removed, a feed for downstream tables.
+
+    The batch replay publishes the dimension after each batch; the changes are
+    the differences between consecutive states, restricted to the batch's
+    customers, since no others can differ. Pass the ``root`` of an earlier run
+    to go on from the state it published last: only batches whose changes are
+    not written yet are compared.
+    """
+    root = root or new_run_dir(spark, "customer_dimension_changes")
+    customer_type2_batch_replay(spark, base, f"{root}/dimension", stop_after)
+    replay = BatchReplay(spark, f"{root}/dimension", [KEY], "batch_no", type2_batch_step)
+    feed = read_table(spark, base, "customer_feed")
+    changes = dimension_changes(spark, root, read_table(spark, base, "customer_versions"))
+    written = changes.published()
+    pending = []
+    for batch_no, before, after in replay.published_steps():
+        if str(batch_no) in written:
+            continue
+        touched = feed.where((F.col("batch_no") == batch_no) & F.col(KEY).isNotNull()).select(KEY).distinct()
+        states = [spark.read.parquet(path).join(touched, KEY, "left_semi") for path in (before, after)]
+        pending.append((batch_no, signed_difference(*states).withColumn("batch_no", F.lit(batch_no))))
+    if pending:
+        rows = reduce(DataFrame.unionByName, [rows for _, rows in pending])
+        changes.publish(rows.withColumn(TABLE, F.lit("changes")), [batch_no for batch_no, _ in pending])
+    return changes.read("changes").select("batch_no", "change", *VERSION_COLUMNS)
+
+
+# ---------------------------------------------------------------- history from facts
+
+
+def rebuilt_history(versions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Type 2 history from all known facts in the order they took effect, however they arrived.
+
+    Facts are the dimension's own versions (as batch 0) and the feed's rows. Of
+    several facts about a customer at one instant, the one with the greatest
+    ``(batch_no, location, address, name)`` counts. A fact whose address differs
+    from the preceding fact's opens a version, which lasts until the next one
+    opens. Customers whose versions are all closed stay closed, at their latest
+    end. Rows without a customer are left out.
+    """
+    per_customer = versions.groupBy(KEY).agg(F.max("is_current").alias("_open"), F.max("end_ts").alias("effective_ts"))
+    closed = per_customer.where(~F.coalesce("_open", F.lit(False)))
+    own = versions.select(KEY, "name", "address", "effective_ts", F.lit(0).alias("batch_no"))
+    told = feed.join(closed, KEY, "left_anti").select(KEY, "name", "address", "effective_ts", "batch_no", "location")
+    facts = latest_per_key(
+        own.withColumn("location", F.lit(None).cast("string")).unionByName(told),
+        [KEY, "effective_ts"],
+        ["batch_no", "location", "address", "name"],
+    ).select(KEY, "name", "address", "effective_ts", F.lit(False).alias("_is_end"))
+    # A closed customer's end comes last, so it ends their last version like a later version would.
+    ends = closed.where(F.col(KEY).isNotNull()).select(KEY, "effective_ts", F.lit(True).alias("_is_end"))
+    ordered = OrderedRows(facts.unionByName(ends, allowMissingColumns=True), [KEY], ["_is_end", "effective_ts"])
+    ordered = ordered.look_back("_before", F.struct("address"))
+    before = F.col("_before")
+    opens = F.col("_is_end") | before.isNull() | ~F.col("address").eqNullSafe(before["address"])
+    ordered = ordered.look_ahead("_next", F.col("effective_ts"), where=opens)
+    return ordered.rows.where(opens & ~F.col("_is_end")).select(
+        KEY,
+        "name",
+        "address",
+        F.col("_next").isNull().alias("is_current"),
+        "effective_ts",
+        F.coalesce("_next", scd.open_end()).alias("end_ts"),
+    )
+
+
+def customer_history_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """The customer dimension rebuilt from its versions and the whole feed by effective time.
+
+    Late changes land in their place, and no periods overlap.
+    """
+    feed, null_keys = non_null_key(read_table(spark, base, "customer_feed"), [KEY])
+    rebuilt = rebuilt_history(read_table(spark, base, "customer_versions"), feed)
+    return publish_result(spark, "customer_history_rebuild", "customer_versions", rebuilt, null_keys)
+
+
+CUSTOMER_HISTORY_REBUILD_SQL = """
+WITH closed AS (
+  SELECT customer_id, max(end_ts) AS last_end FROM customer_versions GROUP BY 1 HAVING NOT bool_or(is_current)
+),
+facts AS (
+  SELECT customer_id, name, address, effective_ts, 0 AS batch_no, NULL AS location FROM customer_versions
+  UNION ALL
+  SELECT customer_id, name, address, effective_ts, batch_no, location FROM customer_feed
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM closed)
+),
+told AS (
+  SELECT * FROM facts QUALIFY row_number() OVER (PARTITION BY customer_id, effective_ts ORDER BY batch_no DESC,
+    location DESC NULLS LAST, address DESC NULLS LAST, name DESC NULLS LAST) = 1
+),
+opening AS (
+  SELECT *, row_number() OVER w = 1 OR address IS DISTINCT FROM lag(address) OVER w AS opens
+  FROM told WINDOW w AS (PARTITION BY customer_id ORDER BY effective_ts)
+),
+chained AS (
+  SELECT *, lead(effective_ts) OVER (PARTITION BY customer_id ORDER BY effective_ts) AS next_ts
+  FROM opening WHERE opens
+)
+SELECT customer_id, name, address, next_ts IS NULL AND last_end IS NULL AS is_current, effective_ts,
+       COALESCE(next_ts, last_end, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS end_ts
+FROM chained LEFT JOIN closed USING (customer_id)
+"""
+
+
 # ---------------------------------------------------------------- point-in-time lookup
 
 

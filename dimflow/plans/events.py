@@ -183,6 +183,93 @@ FROM per GROUP BY batch_no
 """
 
 
+# ---------------------------------------------------------------- life cycles
+
+
+def lifecycles(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """What the change batches did to every event, and the event as they left it.
+
+    A delete of an absent event does nothing, so whether an event is present
+    before a change depends on the change before it alone. The changes are
+    reduced to one per event and batch by an aggregate that combines them before
+    the shuffle; an event then has at most one step per batch, whatever its share
+    of the feed, and its steps are judged side by side as one array. Returns the
+    counts, ``present`` and the store's columns, NULL for absent events.
+    """
+    reduced = reduce_batch_changes(changes, [KEY], "batch_no", within_batch_order())
+    deletes = F.coalesce("deleted", F.lit(False))
+    step = F.struct("batch_no", deletes.alias("deletes"), "event_date", "data", F.col("deleted").alias("flag"))
+    steps = reduced.groupBy(KEY).agg(F.sort_array(F.collect_list(step)).alias("_steps"))
+    known = store.select(KEY, F.struct("event_date", "data", F.col("deleted").alias("flag")).alias("_row"))
+    joined = known.join(steps, KEY, "full").withColumn("_steps", F.coalesce("_steps", F.array()))
+
+    stored = F.col("_row").isNotNull()
+    before = F.concat(F.array(stored), F.transform("_steps", lambda s: ~s["deletes"]))
+    judged = joined.withColumn(
+        "_steps",
+        F.transform("_steps", lambda s, i: s.withField("was_present", F.get(before, i))),
+    ).withColumn("present", F.element_at(before, -1))
+    count = lambda deletes, present: F.size(
+        F.filter("_steps", lambda s: (s["deletes"] == deletes) & (s["was_present"] == present))
+    ).cast("long")
+    last = F.try_element_at("_steps", F.lit(-1))
+    # An event keeps the flag it was inserted with; updates change its date and data only.
+    inserted = F.try_element_at(F.filter("_steps", lambda s: ~s["deletes"] & ~s["was_present"]), F.lit(-1))
+    flag = F.when(inserted.isNotNull(), inserted["flag"]).otherwise(F.col("_row.flag"))
+    left = lambda name: F.when(last.isNotNull(), last[name]).otherwise(F.col("_row")[name])
+    kept = lambda value: F.when(F.col("present"), value)
+    return judged.select(
+        KEY,
+        count(False, False).alias("inserts"),
+        count(False, True).alias("updates"),
+        count(True, True).alias("deletes"),
+        count(True, False).alias("skipped_deletes"),
+        "present",
+        kept(left("event_date")).alias("event_date"),
+        kept(left("data")).alias("data"),
+        kept(flag).alias("deleted"),
+    )
+
+
+def event_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Per event: how often it was inserted, updated and deleted, and whether it still exists.
+
+    The store that results is published too, with the changes that name no event.
+    """
+    keyed, null_keys = non_null_key(read_table(spark, base, "event_changes"), [KEY])
+    root = new_run_dir(spark, "event_lifecycle")
+    followed = publish_result(
+        spark, "event_lifecycle", "lifecycles", lifecycles(read_table(spark, base, "event_store"), keyed), run_dir=root
+    )
+    remaining = followed.where("present").select(*STORE_COLUMNS)
+    publish_result(spark, "event_lifecycle", "event_store", remaining, null_keys, run_dir=root)
+    return followed.select(KEY, "inserts", "updates", "deletes", "skipped_deletes", "present")
+
+
+EVENT_LIFECYCLE_SQL = """
+WITH c AS (
+  SELECT event_id, batch_no, COALESCE(deleted, FALSE) AS del FROM event_changes WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id, batch_no ORDER BY change_ts DESC,
+    CASE WHEN deleted THEN 2 WHEN NOT deleted THEN 1 ELSE 0 END DESC,
+    data DESC NULLS LAST, event_date DESC NULLS LAST) = 1
+),
+p AS (
+  SELECT c.event_id, batch_no, del,
+         COALESCE(NOT lag(del) OVER (PARTITION BY c.event_id ORDER BY batch_no), s.event_id IS NOT NULL) AS was
+  FROM c LEFT JOIN event_store s ON s.event_id = c.event_id
+),
+n AS (
+  SELECT event_id, count(*) FILTER (WHERE NOT del AND NOT was) AS inserts,
+         count(*) FILTER (WHERE NOT del AND was) AS updates, count(*) FILTER (WHERE del AND was) AS deletes,
+         count(*) FILTER (WHERE del AND NOT was) AS skipped_deletes, NOT arg_max(del, batch_no) AS present
+  FROM p GROUP BY event_id
+)
+SELECT COALESCE(n.event_id, s.event_id) AS event_id, COALESCE(inserts, 0) AS inserts, COALESCE(updates, 0) AS updates,
+       COALESCE(deletes, 0) AS deletes, COALESCE(skipped_deletes, 0) AS skipped_deletes, COALESCE(present, TRUE) AS present
+FROM n FULL JOIN event_store s ON s.event_id = n.event_id
+"""
+
+
 def event_store_as_of_batch(spark: SparkSession, base: str, batch_no: int = 5) -> DataFrame:
     """The event store as it stood after batch ``batch_no`` of the replay, read from its published versions."""
     root = new_run_dir(spark, "event_store_as_of_batch")

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimflow.operators.windows import global_row_number, neighbour_value, pct_change, ranks_by_histogram
+from dimflow.operators.windows import (
+    OrderedRows,
+    global_row_number,
+    neighbour_value,
+    pct_change,
+    ranks_by_histogram,
+)
 from dimflow.sources.tables import read_table
 
 
@@ -161,3 +167,70 @@ SELECT month, product, units,
                          ROWS UNBOUNDED PRECEDING))::BIGINT AS running_units
 FROM monthly_totals
 """
+
+
+# ---------------------------------------------------------------- the full calendar
+
+VALID_MONTH = "^[0-9]{4}-(0[1-9]|1[0-2])$"
+
+
+def filled_calendar(totals: DataFrame) -> DataFrame:
+    """``product``, ``month_no`` and ``units`` for every month from a product's first to its last.
+
+    Months are numbered from year 0. Exact repeated rows count once, rows
+    without a valid month are left out, and several rows of one month are added
+    up. Missing months get NULL units.
+    """
+    year, month = F.substring("month", 1, 4).cast("int"), F.substring("month", 6, 2).cast("int")
+    known = totals.where(F.col("month").rlike(VALID_MONTH)).dropDuplicates()
+    known = known.select("product", (year * 12 + month - 1).alias("month_no"), "units")
+    spans = known.groupBy("product").agg(F.min("month_no").alias("first"), F.max("month_no").alias("last"))
+    blank = spans.select(
+        "product", F.explode(F.sequence("first", "last")).alias("month_no"), F.lit(None).cast("long").alias("units")
+    )
+    return known.unionByName(blank).groupBy("product", "month_no").agg(F.sum("units").alias("units"))
+
+
+def calendar_growth(totals: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each month of each product next to its last known units and those of a year earlier.
+
+    The last known units are carried over gaps of any length, also from one
+    range partition into the next; a year earlier is a join on the month number.
+    """
+    ordered = OrderedRows(filled_calendar(totals), ["product"], ["month_no"], partitions)
+    known = ordered.look_back("last_known_units", F.col("units"), where=F.col("units").isNotNull(), own=True).rows
+    earlier = ordered.rows.select("product", (F.col("month_no") + 12).alias("month_no"), F.col("units").alias("year_ago_units"))
+    number = F.col("month_no")
+    month = F.format_string("%04d-%02d", F.floor(number / 12).cast("int"), number % 12 + 1)
+    return known.join(earlier, ["product", "month_no"], "left").select(
+        "product",
+        month.alias("month"),
+        "units",
+        "last_known_units",
+        "year_ago_units",
+        pct_change(F.col("units"), F.col("year_ago_units")).alias("growth"),
+    )
+
+
+def product_calendar_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's units against the same month a year earlier, on a calendar without gaps."""
+    return calendar_growth(_totals(spark, base))
+
+
+PRODUCT_CALENDAR_GROWTH_SQL = """
+WITH known AS (
+  SELECT product, month, sum(units)::BIGINT AS units FROM (SELECT DISTINCT month, product, units FROM monthly_totals)
+  WHERE regexp_matches(month, '^[0-9]{4}-(0[1-9]|1[0-2])$') GROUP BY 1, 2
+),
+days AS (
+  SELECT product, unnest(generate_series(min((month || '-01')::DATE), max((month || '-01')::DATE), INTERVAL 1 MONTH)) AS day
+  FROM known GROUP BY product
+),
+filled AS (SELECT days.product, strftime(day, '%Y-%m') AS month, day, units FROM days LEFT JOIN known
+           ON known.product = days.product AND known.month = strftime(day, '%Y-%m'))
+SELECT f.product, f.month, f.units,
+       last_value(f.units IGNORE NULLS) OVER (PARTITION BY f.product ORDER BY f.day) AS last_known_units,
+       e.units AS year_ago_units,
+       CASE WHEN e.units <> 0 THEN (f.units - e.units)::DOUBLE / e.units END AS growth
+FROM filled f LEFT JOIN filled e ON e.product = f.product AND e.day + INTERVAL 12 MONTH = f.day
+"""

@@ -58,6 +58,30 @@ def event_replay(store_rows, change_rows):
     return store, metrics
 
 
+def event_lifecycles(store_rows, change_rows):
+    """Per event [inserts, updates, deletes, skipped deletes], and the final store; unknown deletes do nothing."""
+    store = {r["event_id"]: (r["event_date"], r["data"], r["deleted"]) for r in store_rows}
+    counts = {key: [0, 0, 0, 0] for key in store}
+    best = {}
+    for r in change_rows:
+        key = (r["batch_no"], r["event_id"])
+        rank = (r["change_ts"], _flag_rank(r["deleted"]), _nl(r["data"]), _nl(r["event_date"]))
+        if r["event_id"] is not None and (key not in best or rank > best[key][0]):
+            best[key] = (rank, r)
+    for (_, event), (_, r) in sorted(best.items(), key=lambda item: item[0]):
+        own = counts.setdefault(event, [0, 0, 0, 0])
+        if r["deleted"]:
+            own[2 if event in store else 3] += 1
+            store.pop(event, None)
+        elif event in store:
+            own[1] += 1
+            store[event] = (r["event_date"], r["data"], store[event][2])
+        else:
+            own[0] += 1
+            store[event] = (r["event_date"], r["data"], r["deleted"])
+    return counts, store
+
+
 def customer_type2_replay(version_rows, feed_rows, open_end):
     """Final type 2 dimension (list of tuples) after applying every feed batch in order."""
     dim = [

@@ -12,8 +12,9 @@ from dimflow.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import _norm, _sort_key, assert_same_rows
 
+from tests.replay_reference import customer_type2_replay, event_lifecycles, event_replay
+
 SCALES = ["sf0.01", "odd"]
-from tests.replay_reference import customer_type2_replay, event_replay
 
 
 def test_event_change_apply(spark, medium):
@@ -111,3 +112,20 @@ def test_replay_refuses_further_rows_of_an_applied_batch(spark):
         replay.apply_pending(rows)
     assert replay.state().count() == 1
     assert rows.columns == ["batch", "k", "v"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lifecycles_match_sequential_fold(spark, scale):
+    base = data_dir(scale)
+    store = read_table(spark, base, "event_store")
+    changes = read_table(spark, base, "event_changes")
+    counts, final = event_lifecycles(*[[r.asDict() for r in t.collect()] for t in (store, changes)])
+    followed = events.lifecycles(store, changes.where("event_id IS NOT NULL")).collect()
+    assert {r.event_id: [r.inserts, r.updates, r.deletes, r.skipped_deletes] for r in followed} == counts
+    assert {r.event_id: (r.event_date, r.data, r.deleted) for r in followed if r.present} == final
+    known = {r.event_id for r in store.select("event_id").collect()}
+    assert all((r.event_id in known) + r.inserts - r.deletes == r.present for r in followed)
+
+
+def test_lifecycle_job_matches_reference_sql(spark, medium):
+    assert assert_same_rows(events.event_lifecycle(spark, medium), medium, events.EVENT_LIFECYCLE_SQL) > 0

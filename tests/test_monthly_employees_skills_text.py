@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimflow.plans import employees, monthly, skills, text
+from dimflow.plans import consistency, employees, monthly, skills, text
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -17,6 +17,8 @@ CASES = [
     (monthly, "monthly_row_number"),
     (monthly, "top_products_per_month"),
     (monthly, "product_monthly_series"),
+    (monthly, "product_calendar_growth"),
+    (consistency, "warehouse_consistency_report"),
     (employees, "employee_city_oldest_name"),
     (employees, "employee_city_running_last"),
     (employees, "employee_bonus"),

@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from dimflow.plans import customers, departments, employees, events, flights, merges, monthly, skills, text
+from dimflow.plans import consistency, customers, departments, employees, events, flights, merges, monthly, skills, text
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
-MODULES = [customers, departments, employees, events, flights, merges, monthly, skills, text]
+MODULES = [consistency, customers, departments, employees, events, flights, merges, monthly, skills, text]
 PAIRS = [
     (m, name.lower()[: -len("_SQL")])
     for m in MODULES

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.dates import calendar, calendar_year, days_between
 from dimflow.functions.ranges import lower_steps
 from dimflow.operators.windows import (
+    OrderedRows,
     first_in_partition,
     global_row_number,
     interval_overlap_pairs,
@@ -132,3 +133,30 @@ def test_last_value_over_the_running_and_the_whole_partition(spark):
     whole = last_in_partition(df, ["g"], ["at"], "label", "last")
     assert whole.count() == 7
     assert {(r.g, r.last) for r in whole.collect()} == {("a", None), ("b", "s"), (None, "t")}
+
+
+def test_looks_across_range_partitions_match_windows(spark):
+    """A key with most rows, long gaps of NULLs and NULL keys, over more partitions than keys."""
+    keys = ["hot"] * 400 + ["b"] * 30 + [None] * 20 + ["z"]
+    rows = [(k, i, None if i % 97 else i) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k string, at int, v int").repartition(5)
+    known = F.col("v").isNotNull()
+    looked = (
+        OrderedRows(df, ["k"], ["at"], partitions=13)
+        .look_back("prev", F.col("v"))
+        .look_back("known", F.col("v"), where=known, own=True)
+        .look_ahead("next", F.col("at"))
+        .look_ahead("next_known", F.col("v"), where=known)
+    )
+    w = Window.partitionBy("k").orderBy("at")
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    expected = df.select(
+        "*",
+        F.lag("v").over(w).alias("prev"),
+        F.last("v", ignorenulls=True).over(w).alias("known"),
+        F.lead("at").over(w).alias("next"),
+        F.first("v", ignorenulls=True).over(after).alias("next_known"),
+    )
+    assert looked.rows.columns == expected.columns
+    assert sorted(map(str, looked.rows.collect())) == sorted(map(str, expected.collect()))
+    assert OrderedRows(df.limit(0), ["k"], ["at"]).look_back("prev", F.col("v")).rows.collect() == []
