@@ -124,6 +124,36 @@ class OrderedRows:
         """Add ``name``: the ``value`` of the next later row of the key for which ``where`` holds."""
         return self._look(name, value, where, own, F.desc, F.min)
 
+    def sum_before(self, name: str, value: Column) -> OrderedRows:
+        """Add ``name``: the sum of ``value`` over all earlier rows of the key, 0 for its first row."""
+        return self._sum(name, value, F.asc, F.max)
+
+    def sum_after(self, name: str, value: Column) -> OrderedRows:
+        """Add ``name``: the sum of ``value`` over all later rows of the key, 0 for its last row."""
+        return self._sum(name, value, F.desc, F.min)
+
+    def _sum(self, name, value, direction, nearest) -> OrderedRows:
+        keyed = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(self.keys)])
+        so_far = Window.partitionBy("_part", *self.keys).orderBy(direction("_pos"))
+        through = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+        summed = self._rows.withColumn("_through", F.coalesce(through, F.lit(0)))
+        summed = summed.withColumn("_own", F.coalesce(value, F.lit(0)))
+        # What the key at a partition's border has there, then also in the partitions passed before.
+        last = nearest(F.struct("_pos", keyed.alias("k"), F.col("_through").alias("s")))
+        borders = summed.groupBy("_part").agg(last.alias("_l")).select("_part", "_l.k", "_l.s")
+        passed = Window.partitionBy("k").orderBy(direction("_part"))
+        borders = borders.withColumn("s", F.sum("s").over(passed))
+        beyond = borders.select("_part", F.lag(F.struct("k", "s")).over(Window.orderBy(direction("_part"))).alias("_beyond"))
+        summed = summed.join(F.broadcast(beyond), "_part", "left")
+        carried = F.when(F.col("_beyond.k").eqNullSafe(keyed), F.col("_beyond.s")).otherwise(F.lit(0))
+        return self._with(name, summed.withColumn(name, F.col("_through") - F.col("_own") + carried))
+
+    def _with(self, name: str, rows: DataFrame) -> OrderedRows:
+        result = object.__new__(OrderedRows)
+        result.keys, result.columns = self.keys, [*self.columns, name]
+        result._rows = rows.select(*result.columns, "_part", "_pos")
+        return result
+
     def _look(self, name, value, where, own, direction, nearest) -> OrderedRows:
         keyed = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(self.keys)], value.alias("v"))
         found = F.when(F.lit(True) if where is None else where, keyed)
@@ -139,12 +169,7 @@ class OrderedRows:
         same = F.lit(True)
         for i, k in enumerate(self.keys):
             same = same & F.col(k).eqNullSafe(F.col(f"_found.k{i}"))
-        result = object.__new__(OrderedRows)
-        result.keys, result.columns = self.keys, [*self.columns, name]
-        result._rows = looked.withColumn(name, F.when(F.col("_found").isNotNull() & same, F.col("_found.v"))).select(
-            *self.columns, name, "_part", "_pos"
-        )
-        return result
+        return self._with(name, looked.withColumn(name, F.when(F.col("_found").isNotNull() & same, F.col("_found.v"))))
 
 
 def interval_overlap_pairs(
@@ -203,12 +228,11 @@ def ranks_by_histogram(
     """``rank``, ``dense_rank`` and ``percent_rank`` of ``value`` within ``partition``.
 
     Same results as the window functions ordered by ``value`` alone, ties
-    kept. Instead of sorting every row of a partition in one task, rows are
-    first counted per distinct ``(partition, value)`` with a partially
-    aggregated ``groupBy``; the ranking window then runs over that histogram,
-    whose size is the number of distinct values, and the ranks are joined
-    back on a NULL-safe key. A partition with a large share of the rows is
-    therefore cheap as long as its distinct values are few.
+    kept. Rows are first counted per distinct ``(partition, value)`` with a
+    partially aggregated ``groupBy``, so ties meet in one row. These counts are
+    then summed in order by :class:`OrderedRows`, which spreads a partition
+    with millions of distinct values over many tasks, and the ranks are joined
+    back on a NULL-safe key.
     """
     v = F.col(value)
     if descending:
@@ -216,32 +240,26 @@ def ranks_by_histogram(
     else:
         order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
     hist = df.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_count"))
-    w = Window.partitionBy(*partition).orderBy(order)
-    before = F.coalesce(
-        F.sum("_count").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    ranked = hist.withColumn("_rank", (before + 1).cast("int"))
-    ranked = ranked.withColumn("_dense", F.row_number().over(w).cast("int"))
-    total = F.sum("_count").over(Window.partitionBy(*partition))
-    ranked = ranked.withColumn(
-        "_pct",
-        F.when(total <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (total - 1)),
-    )
+    ranked = OrderedRows(hist, partition, [order]).sum_before("_before", F.col("_count"))
+    if dense_rank:
+        ranked = ranked.sum_before("_lower", F.lit(1))
+    if percent_rank:
+        ranked = ranked.sum_after("_after", F.col("_count"))
+    ranked = ranked.rows.withColumn("_rank", (F.col("_before") + 1).cast("int"))
+    if dense_rank:
+        ranked = ranked.withColumn("_dense", (F.col("_lower") + 1).cast("int"))
+    if percent_rank:
+        others = F.col("_before") + F.col("_count") + F.col("_after") - 1
+        ranked = ranked.withColumn("_pct", F.when(others <= 0, F.lit(0.0)).otherwise(F.col("_before") / others))
     keys = [*partition, value]
-    right = ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_rank", "_dense", "_pct")
+    wanted = {"_rank": rank, "_dense": dense_rank, "_pct": percent_rank}
+    results = [F.col(c).alias(name) for c, name in wanted.items() if name]
+    right = ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], *results)
     cond = None
     for k in keys:
         c = df[k].eqNullSafe(right[f"_h_{k}"])
         cond = c if cond is None else cond & c
-    joined = df.join(right, cond, "inner")
-    out = [F.col(c) for c in df.columns]
-    if rank:
-        out.append(F.col("_rank").alias(rank))
-    if dense_rank:
-        out.append(F.col("_dense").alias(dense_rank))
-    if percent_rank:
-        out.append(F.col("_pct").cast("double").alias(percent_rank))
-    return joined.select(*out)
+    return df.join(right, cond, "inner").select(*[df[c] for c in df.columns], *[name for name in wanted.values() if name])
 
 
 def first_in_partition(

@@ -160,3 +160,27 @@ def test_looks_across_range_partitions_match_windows(spark):
     assert looked.rows.columns == expected.columns
     assert sorted(map(str, looked.rows.collect())) == sorted(map(str, expected.collect()))
     assert OrderedRows(df.limit(0), ["k"], ["at"]).look_back("prev", F.col("v")).rows.collect() == []
+
+
+def test_sums_within_a_key_cross_range_partitions(spark):
+    keys = ["hot"] * 300 + ["b"] * 9 + [None] * 20 + ["z"]
+    rows = [(k, i, None if i % 7 == 0 else i) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k string, at int, v int").repartition(4)
+    summed = OrderedRows(df, ["k"], ["at"], partitions=11).sum_before("before", F.col("v")).sum_after("after", F.col("v"))
+    for r in summed.rows.collect():
+        assert r.before == sum(v or 0 for k, at, v in rows if k == r.k and at < r.at), r
+        assert r.after == sum(v or 0 for k, at, v in rows if k == r.k and at > r.at), r
+
+
+def test_ranks_over_many_distinct_values_use_many_tasks(spark):
+    """One partition holds nearly all values, hardly any of them equal."""
+    df = spark.range(20_000).select(
+        F.when(F.col("id") < 19_990, "hot").alias("g"), (F.xxhash64("id") % 15_000).alias("v")
+    )
+    ranked = ranks_by_histogram(df, ["g"], "v", rank="r", dense_rank="d", percent_rank="p")
+    w = Window.partitionBy("g").orderBy("v")
+    expected = df.select("*", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"), F.percent_rank().over(w).alias("p"))
+    assert sorted(map(str, ranked.collect())) == sorted(map(str, expected.collect()))
+    hist = df.groupBy("g", "v").count()
+    sizes = OrderedRows(hist, ["g"], ["v"])._rows.groupBy("_part").count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 5_000
