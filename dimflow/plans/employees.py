@@ -7,10 +7,15 @@ city holding a large share of the staff; ``departments`` is the master.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.functions.ranges import lower_steps
+from dimflow.operators.user_code import map_partitions
 from dimflow.operators.windows import first_in_partition, ranks_by_histogram, running_last
 from dimflow.sources.tables import read_table
 
@@ -153,3 +158,35 @@ FROM departments d LEFT JOIN e ON e.deptno = d.deptno GROUP BY d.deptno, d.dname
 UNION ALL
 SELECT NULL, NULL, count(*)::BIGINT, avg(salary) FROM e WHERE NOT known
 """
+
+
+def name_key(name: str) -> str:
+    """The words of a name without accents and case, in alphabetical order."""
+    plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+    return " ".join(sorted(plain.casefold().split()))
+
+
+def _name_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    known: dict[str | None, str | None] = {None: None}  # names repeat all over a partition
+    for batch in batches:
+        names = batch.column("name").to_pylist()
+        known.update((name, name_key(name)) for name in set(names) - known.keys())
+        yield {"emp_id": batch.column("emp_id"), "name_key": [known[name] for name in names]}
+
+
+def employee_name_keys(spark: SparkSession, base: str) -> DataFrame:
+    """A key per employee for finding them in lists that spell names differently.
+
+    Accents, case, spaces and the order of the names don't matter: "Zoë  LEE"
+    and "Lee Zoe" have one key. Spark has no function that takes accents off, so
+    this runs as Python over each partition.
+    """
+    names = _employees(spark, base).select("emp_id", F.concat_ws(" ", "first_name", "last_name").alias("name"))
+    return map_partitions(names, _name_keys, "emp_id long, name_key string")
+
+
+EMPLOYEE_NAME_KEYS_SQL = r"""
+SELECT emp_id, array_to_string(list_sort(list_filter(
+         string_split_regex(strip_accents(lower(concat_ws(' ', first_name, last_name))), '\s+'), lambda w: w <> '')), ' ') AS name_key
+FROM employees
+"""

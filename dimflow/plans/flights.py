@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimflow.functions.dates import days_between
+from dimflow.operators.joins import ROWS_PER_PIECE, split_join
 from dimflow.operators.windows import global_row_number, pct_change
 from dimflow.session import new_run_dir
 from dimflow.sources import csv
@@ -147,6 +148,87 @@ FROM c JOIN (SELECT strftime(flight_date, '%Y-%m') AS month, count(*) AS n FROM
 """
 
 
+# ---------------------------------------------------------------- connections
+
+# Minutes between a planned arrival and a planned departure that make a connection, and that changing planes takes.
+EARLIEST, LATEST, CHANGE = 45, 240, 45
+SLOT = LATEST - EARLIEST + 1
+
+
+def planned_times(flights: DataFrame) -> DataFrame:
+    """Each distinct flight with its planned departure and arrival, in minutes since 1970.
+
+    Cancelled flights and those without a valid departure time are left out.
+    """
+    hour, minute = F.floor(F.col("crs_dep_time") / 100), F.col("crs_dep_time") % 100
+    valid = F.col("crs_dep_time").between(0, 2359) & (minute < 60) & ~F.coalesce("cancelled", F.lit(False))
+    departs = F.unix_date("flight_date").cast("long") * 1440 + hour * 60 + minute
+    number = lambda c: F.when(~F.isnan(c), F.col(c))
+    return flights.dropDuplicates().where(valid).select(
+        "origin",
+        "dest",
+        _month().alias("month"),
+        departs.alias("departs"),
+        (departs + number("crs_elapsed_time")).alias("arrives"),
+        number("dep_delay").alias("dep_delay"),
+        number("arr_delay").alias("arr_delay"),
+    )
+
+
+def connections(flights: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """Planned connections per arriving flight's airport and month, and how many were missed.
+
+    Flights with equal times at an airport are counted first and joined once, so
+    the number of pairs depends on the minutes of a day, not on the number of
+    flights. Each arrival meets the departures of the one or two time slots that
+    its connections can fall into. A hub's slots are split over several tasks.
+    """
+    timed = planned_times(flights)
+    arrivals = (
+        timed.where(F.col("arr_delay").isNotNull() & F.col("arrives").isNotNull())
+        .groupBy(F.col("dest").alias("airport"), "month", "arrives", (F.col("arrives") + F.col("arr_delay")).alias("arrived"))
+        .agg(F.count(F.lit(1)).alias("incoming"))
+    )
+    slot = lambda minute: F.floor(minute / SLOT).cast("long")
+    slots = F.sequence(slot(F.col("arrives") + EARLIEST), slot(F.col("arrives") + LATEST))
+    departures = (
+        timed.where(F.col("dep_delay").isNotNull())
+        .groupBy(F.col("origin").alias("airport"), "departs", (F.col("departs") + F.col("dep_delay")).alias("departed"))
+        .agg(F.count(F.lit(1)).alias("outgoing"))
+        .withColumn("slot", slot(F.col("departs")))
+    )
+    in_time = (F.col("departs") - F.col("arrives")).between(EARLIEST, LATEST)
+    pairs = split_join(
+        arrivals.withColumn("slot", F.explode(slots)), departures, ["airport", "slot"], in_time, rows_per_piece=rows_per_piece
+    )
+    both = F.col("incoming") * F.col("outgoing")
+    missed = F.when(F.col("departed") - F.col("arrived") < CHANGE, both).otherwise(0)
+    return pairs.groupBy("airport", "month").agg(F.sum(both).alias("connections"), F.sum(missed).alias("missed"))
+
+
+def missed_connections(spark: SparkSession, base: str) -> DataFrame:
+    """Per airport and month: planned onward connections, and those that delays broke."""
+    return connections(_flights(spark, base))
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH f AS (
+  SELECT origin, dest, strftime(flight_date, '%Y-%m') AS month,
+         epoch(flight_date::TIMESTAMP) / 60 + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS departs,
+         CASE WHEN NOT isnan(crs_elapsed_time) THEN crs_elapsed_time END AS lasts,
+         CASE WHEN NOT isnan(dep_delay) THEN dep_delay END AS dep_delay,
+         CASE WHEN NOT isnan(arr_delay) THEN arr_delay END AS arr_delay
+  FROM (SELECT DISTINCT * FROM flights)
+  WHERE NOT COALESCE(cancelled, FALSE) AND crs_dep_time BETWEEN 0 AND 2359 AND crs_dep_time % 100 < 60
+)
+SELECT a.dest AS airport, a.month, count(*) AS connections,
+       count(*) FILTER (WHERE d.departs + d.dep_delay - (a.departs + a.lasts + a.arr_delay) < 45) AS missed
+FROM f a JOIN f d ON d.origin = a.dest AND d.departs - (a.departs + a.lasts) BETWEEN 45 AND 240
+WHERE a.arr_delay IS NOT NULL AND d.dep_delay IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- scans
 
 

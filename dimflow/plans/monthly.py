@@ -8,7 +8,7 @@ month order, so a missing month is skipped over rather than filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.windows import (
@@ -157,8 +157,10 @@ FROM monthly_totals GROUP BY product
 
 def monthly_running_units(spark: SparkSession, base: str) -> DataFrame:
     """Running total of each product's units in month order, row by row; NULL until a row has units."""
-    so_far = Window.partitionBy("product").orderBy(*_step_order()).rowsBetween(Window.unboundedPreceding, 0)
-    return _totals(spark, base).withColumn("running_units", F.sum("units").over(so_far))
+    ordered = OrderedRows(_totals(spark, base), ["product"], _step_order())
+    ordered = ordered.sum_before("_before", F.col("units")).look_back("_known", F.lit(True), F.col("units").isNotNull(), own=True)
+    total = F.when(F.col("_known"), F.col("_before") + F.coalesce("units", F.lit(0)))
+    return ordered.rows.select("month", "product", "units", total.alias("running_units"))
 
 
 MONTHLY_RUNNING_UNITS_SQL = """

@@ -13,6 +13,7 @@ CASES = [
     "flights_quarantine",
     "flights_dedup",
     "flights_monthly_publish",
+    "missed_connections",
     "flights_full_scan_count",
     "flights_row_number",
     "calendar_days_between",
@@ -38,6 +39,12 @@ def test_scan_profile_counts_every_row(spark, medium):
     assert all(r.bytes > 0 and r.splits >= 1 for r in prof)
 
 
+def test_connections_do_not_depend_on_how_hubs_are_split(spark, small):
+    table = read_table(spark, small, "flights")
+    whole = {tuple(r) for r in flights.connections(table).collect()}
+    assert {tuple(r) for r in flights.connections(table, rows_per_piece=3).collect()} == whole
+
+
 def test_publishing_again_replaces_only_the_months_present(spark, small, tmp_path):
     export = read_table(spark, small, "flights")
     month = F.month("flight_date")

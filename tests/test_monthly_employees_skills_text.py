@@ -22,6 +22,7 @@ CASES = [
     (employees, "employee_city_oldest_name"),
     (employees, "employee_city_running_last"),
     (employees, "employee_bonus"),
+    (employees, "employee_name_keys"),
     (employees, "employee_grade_ladder"),
     (employees, "employee_grade_lists"),
     (employees, "employee_salary_rank"),
