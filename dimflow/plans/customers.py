@@ -88,32 +88,117 @@ FROM customer_locations t FULL OUTER JOIN s ON t.customer_id = s.customer_id
 """
 
 
-def customer_upsert_strict(spark: SparkSession, base: str) -> DataFrame:
-    """Type 1 upsert that refuses several different source rows for one customer.
+class AmbiguousSource(ValueError):
+    """A merge source holds several different rows for one key."""
+
+
+def refuse_ambiguous(source: DataFrame, key: str = KEY) -> None:
+    """Raise :class:`AmbiguousSource` if any non-NULL key of ``source`` has different rows.
 
-    Exact repeats are one row; any key still holding more than one row makes
-    the job fail, whether the customer is known or new.
-    The source here is the reduced feed, which always passes the check.
+    All columns count. Rows of a key differ exactly if its least and greatest
+    row do, which takes one partially aggregated pass.
     """
-    source, quarantine = split_feed(read_table(spark, base, "customer_feed"))
-    target = locations_as_target(read_table(spark, base, "customer_locations"))
-    merged = upsert_strict(target, source.select(KEY, "name", "location"))
-    return publish_result(spark, "customer_upsert_strict", "customer_locations", merged, quarantine)
+    row = F.struct(*source.columns)
+    ends = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    several = ends.where(F.col("least") != F.col("greatest")).count()
+    if several:
+        raise AmbiguousSource(f"several source rows differ for one {key}; keys concerned: {several}")
 
 
 def upsert_strict(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Type 1 upsert of distinct source rows that fails on a key with several of them."""
-    cols = [c for c in target.columns if c != KEY]
+    """Type 1 upsert that first checks the whole source and refuses an ambiguous one."""
+    refuse_ambiguous(source)
+    columns = [c for c in target.columns if c != KEY]
     return keyed_merge(
         target,
-        source.dropDuplicates(),
+        source.select(*target.columns).dropDuplicates(),
         [KEY],
-        [Update(assignments={c: F.col(f"{SOURCE}.{c}") for c in cols})],
+        [Update(assignments={c: F.col(f"{SOURCE}.{c}") for c in columns})],
         Insert(),
         strict=True,
     )
 
 
+def customer_upsert_strict(spark: SparkSession, base: str) -> DataFrame:
+    """Type 1 upsert that refuses a source with several different rows for one customer.
+
+    The feed is offered as it stands. While customers have different rows in
+    it, it is refused before anything is merged or written, the refusal is
+    published as a table, and the feed reduced to its latest row per customer
+    is merged instead.
+    """
+    keyed, null_keys = non_null_key(read_table(spark, base, "customer_feed"), [KEY])
+    target = locations_as_target(read_table(spark, base, "customer_locations"))
+    root = new_run_dir(spark, "customer_upsert_strict")
+    try:
+        merged = upsert_strict(target, keyed)
+    except AmbiguousSource as refusal:
+        refused = spark.createDataFrame([("customer_feed", str(refusal))], "source string, reason string")
+        publish_result(spark, "customer_upsert_strict", "refused_sources", refused, run_dir=root)
+        merged = upsert_strict(target, reduce_feed(keyed))
+    return publish_result(spark, "customer_upsert_strict", "customer_locations", merged, null_keys, run_dir=root)
+
+
+CUSTOMER_UPSERT_STRICT_SQL = CUSTOMER_TYPE1_UPSERT_SQL
+
+
+# ---------------------------------------------------------------- synchronising with a complete source
+
+
+def synchronised(locations: DataFrame, versions: DataFrame) -> DataFrame:
+    """The location table against the dimension's current customers, with the ``action`` each row takes.
+
+    The dimension is a complete source: customers it lacks are marked 'delete',
+    new ones 'insert', other names 'update' and the rest 'keep'. A customer with
+    several current versions counts with the latest.
+    """
+    latest = latest_per_key(
+        versions.where("is_current").select(KEY, "name", "address", "effective_ts", "end_ts"),
+        [KEY],
+        ["effective_ts", "end_ts", "address", "name"],
+    )
+    source = latest.select(KEY, F.struct("name").alias("_s"))
+    table = locations.select(KEY, F.struct("name", "current_loc", "previous_loc").alias("_t"))
+    in_source, in_table = F.col("_s").isNotNull(), F.col("_t").isNotNull()
+    action = (
+        F.when(~in_table, F.lit("insert"))
+        .when(~in_source, F.lit("delete"))
+        .when(~F.col("_s.name").eqNullSafe(F.col("_t.name")), F.lit("update"))
+        .otherwise(F.lit("keep"))
+    )
+    name = F.when(in_source, F.col("_s.name")).otherwise(F.col("_t.name"))
+    return table.join(source, KEY, "full").select(
+        KEY, name.alias("name"), "_t.current_loc", "_t.previous_loc", action.alias("action")
+    )
+
+
+def customer_location_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the location table in line with the current customers of the type 2 dimension.
+
+    Removed rows are published as the quarantine of the new table.
+    """
+    rows = synchronised(read_table(spark, base, "customer_locations"), read_table(spark, base, "customer_versions"))
+    removed = F.when(F.col("action") == "delete", F.lit("delete"))
+    published = publish_split(
+        spark, "customer_location_sync", "customer_locations", rows.withColumn("reason", removed)
+    )
+    return published.state.unionByName(published.quarantine.drop("reason"))
+
+
+CUSTOMER_LOCATION_SYNC_SQL = """
+WITH s AS (
+  SELECT customer_id, name FROM customer_versions WHERE is_current AND customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY effective_ts DESC, end_ts DESC,
+    address DESC NULLS LAST, name DESC NULLS LAST) = 1
+)
+SELECT COALESCE(s.customer_id, t.customer_id) AS customer_id,
+       CASE WHEN s.customer_id IS NULL THEN t.name ELSE s.name END AS name, current_loc, previous_loc,
+       CASE WHEN t.customer_id IS NULL THEN 'insert' WHEN s.customer_id IS NULL THEN 'delete'
+            WHEN s.name IS DISTINCT FROM t.name THEN 'update' ELSE 'keep' END AS action
+FROM s FULL JOIN customer_locations t ON t.customer_id = s.customer_id
+"""
+
+
 # ---------------------------------------------------------------- type 2
 
 

@@ -236,3 +236,49 @@ SELECT f.product, f.month, f.units,
        CASE WHEN e.units <> 0 THEN (f.units - e.units)::DOUBLE / e.units END AS growth
 FROM filled f LEFT JOIN filled e ON e.product = f.product AND e.day + INTERVAL 12 MONTH = f.day
 """
+
+
+# ---------------------------------------------------------------- shares of all sales
+
+def product_abc_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Products in order of units sold, with their share so far and class A, B or C.
+
+    The running total over all products is carried across range partitions.
+    """
+    units = F.coalesce(F.sum("units"), F.lit(0)).alias("total_units")
+    totals = _totals(spark, base).dropDuplicates().groupBy("product").agg(units, F.lit("all").alias("_all"))
+    ordered = OrderedRows(totals, ["_all"], [F.desc("total_units"), F.asc("product")])
+    ordered = ordered.sum_before("_before", F.col("total_units")).sum_before("_place", F.lit(1))
+    everything = ordered.rows.select(F.sum("total_units")).scalar()
+    before = F.col("_before")
+    below = lambda percent: 100 * before < percent * F.col("_sold")
+    return (
+        ordered.rows.withColumn("_sold", everything)
+        .withColumn("cumulative_units", before + F.col("total_units"))
+        .select(
+            (F.col("_place") + 1).cast("long").alias("place"),
+            "product",
+            "total_units",
+            "cumulative_units",
+            F.try_divide(F.col("cumulative_units").cast("double"), F.col("_sold")).alias("cumulative_share"),
+            F.when(below(80), F.lit("A")).when(below(95), F.lit("B")).otherwise(F.lit("C")).alias("abc_class"),
+        )
+    )
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH t AS (
+  SELECT product, COALESCE(sum(units), 0)::BIGINT AS total_units
+  FROM (SELECT DISTINCT month, product, units FROM monthly_totals) GROUP BY 1
+),
+c AS (
+  SELECT *, row_number() OVER w AS place, (sum(total_units) OVER w)::BIGINT AS cumulative_units,
+         (sum(total_units) OVER ())::BIGINT AS sold
+  FROM t WINDOW w AS (ORDER BY total_units DESC, product ROWS UNBOUNDED PRECEDING)
+)
+SELECT place, product, total_units, cumulative_units,
+       CASE WHEN sold <> 0 THEN cumulative_units::DOUBLE / sold END AS cumulative_share,
+       CASE WHEN 100 * (cumulative_units - total_units) < 80 * sold THEN 'A'
+            WHEN 100 * (cumulative_units - total_units) < 95 * sold THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""

@@ -2,41 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _bytes(spark: SparkSession, key: str) -> int:
-    """A size setting in bytes; Spark writes sizes like ``128MB`` or ``4194304b``."""
-    value = spark.conf.get(key).lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
-    return int(value[:-1]) * units[value[-1]] if value[-1] in units else int(value)
-
-
-def split_bytes(spark: SparkSession, n_files: int, total: int) -> int:
-    """How large the splits are that a scan of ``n_files`` files of ``total`` bytes makes."""
-    cap, opening = _bytes(spark, "spark.sql.files.maxPartitionBytes"), _bytes(spark, "spark.sql.files.openCostInBytes")
-    least = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    return min(cap, max(opening, (total + n_files * opening) // int(least)))
-
-
 def scan_profile(df: DataFrame) -> DataFrame:
-    """Per input file: its path, size in bytes, the input splits a scan makes of it, and its rows.
+    """Per input file: its path, size in bytes, the input splits that rows were read from, and its rows.
 
-    Files and sizes come from a listing, so files without rows are included.
-    A file is cut every :func:`split_bytes` bytes, whether or not a row
-    begins in each part. Rows are counted by one aggregation over the scan.
+    Splits and rows are observed, not computed: every row says where the split
+    begins that it was read from, so compressed files that cannot be cut show a
+    single split. Sizes come from a listing, so files without rows are included.
     """
-    spark = df.sparkSession
-    listed = spark.read.format("binaryFile").load(df.inputFiles()).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    listed = df.sparkSession.read.format("binaryFile").load(df.inputFiles()).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").cast("bigint").alias("bytes")
     )
-    n_files, total = listed.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    size = max(1, split_bytes(spark, n_files, total))
-    counted = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("row_count"))
+    by_split = df.groupBy(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    counted = by_split.count().groupBy("file").agg(F.count(F.lit(1)).alias("splits"), F.sum("count").alias("row_count"))
     return listed.join(counted, "file", "left").select(
         "file",
-        F.col("bytes").cast("bigint").alias("bytes"),
-        F.ceil(F.col("bytes") / F.lit(size)).cast("int").alias("splits"),
+        "bytes",
+        F.coalesce("splits", F.lit(0)).cast("int").alias("splits"),
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
     )

@@ -19,6 +19,8 @@ CASES = [
     ("customer_history_audit", c.CUSTOMER_HISTORY_AUDIT_SQL),
     ("customer_history_as_of", c.CUSTOMER_HISTORY_AS_OF_SQL),
     ("customer_current_snapshot", c.CUSTOMER_CURRENT_SNAPSHOT_SQL),
+    ("customer_upsert_strict", c.CUSTOMER_UPSERT_STRICT_SQL),
+    ("customer_location_sync", c.CUSTOMER_LOCATION_SYNC_SQL),
     ("customer_history_rebuild", c.CUSTOMER_HISTORY_REBUILD_SQL),
     ("customer_feed_version_lookup", c.CUSTOMER_FEED_VERSION_LOOKUP_SQL),
 ]

@@ -18,6 +18,7 @@ CASES = [
     (monthly, "top_products_per_month"),
     (monthly, "product_monthly_series"),
     (monthly, "product_calendar_growth"),
+    (monthly, "product_abc_classes"),
     (consistency, "warehouse_consistency_report"),
     (employees, "employee_city_oldest_name"),
     (employees, "employee_city_running_last"),

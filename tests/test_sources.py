@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from dimflow.plans import customers
@@ -42,6 +44,12 @@ def test_scan_profile_lists_every_file(spark, small):
     assert len(prof) == 4
     assert sum(r.row_count for r in prof) == lineitem.count()
     assert all(r.splits >= 2 and r.bytes > 8192 for r in prof)
+    # A gzip file cannot be cut, however small the splits are.
+    zipped = new_run_dir(spark, "test_gzip")
+    lineitem.repartition(1).write.option("compression", "gzip").csv(zipped)
+    with csv.split_size(spark, 1024):
+        [row] = scan_profile(spark.read.csv(zipped)).collect()
+    assert row.splits == 1 and row.row_count == lineitem.count() and row.bytes > 1024
 
 
 def test_drain_counts_all_rows(spark, small):
@@ -76,11 +84,30 @@ def test_publish_split_keeps_reason_only_in_quarantine(spark):
     assert [tuple(r) for r in published.quarantine.collect()] == [(2, "bad")]
 
 
-def test_strict_upsert_refuses_raw_feed_batch(spark, small):
+def test_strict_upsert_refuses_the_raw_feed_and_merges_the_reduced_one(spark, small):
     feed = read_table(spark, small, "customer_feed").where(F.col("customer_id").isNotNull())
     target = customers.locations_as_target(read_table(spark, small, "customer_locations"))
-    raw = feed.select("customer_id", "name", "location")
-    with pytest.raises(PySparkException, match="several source rows"):
-        customers.upsert_strict(target, raw).collect()
-    reduced = customers.reduce_feed(feed).select("customer_id", "name", "location")
-    assert customers.upsert_strict(target, reduced).count() > 0
+    with pytest.raises(customers.AmbiguousSource, match="several source rows"):
+        customers.upsert_strict(target, feed)
+    before = {r.path for r in _folders(spark, "customer_upsert_strict")}
+    merged = customers.customer_upsert_strict(spark, small)
+    assert merged.count() == customers.upsert_strict(target, customers.reduce_feed(feed)).count() > 0
+    [run] = {r.path for r in _folders(spark, "customer_upsert_strict")} - before
+    assert VersionedTable(spark, f"{run}/refused_sources").read().first().source == "customer_feed"
+
+
+def _folders(spark, job):
+    """The folders that runs of ``job`` have written so far."""
+    root = pathlib.Path(spark.conf.get("spark.checkpoint.dir"), "dimflow", job)
+    return [Row(path=str(path)) for path in root.glob("*")]
+
+
+def test_rows_that_differ_in_any_column_are_ambiguous(spark):
+    row = lambda address: (1, "A", "Rome", address)
+    table = lambda rows: spark.createDataFrame(rows, "customer_id long, name string, location string, address string")
+    target = table([row("x")]).select("customer_id", "name", "location")
+    for other in ("y", None):
+        with pytest.raises(customers.AmbiguousSource):
+            customers.upsert_strict(target, table([row("x"), row(other)]))
+    same = table([row(None), row(None), (None, "B", "Bonn", "x"), (None, "C", "Bonn", "x")])
+    assert customers.upsert_strict(target, same).where("customer_id = 1").count() == 1
