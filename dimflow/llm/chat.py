@@ -7,7 +7,7 @@ the text. A conversation is formatted as
 
     <|role|>user<|text|>Hello<|end|><|role|>assistant<|text|>Hi<|end|>
 
-Every control string starts with ``<|``. Inside roles and texts a backslash is
+Every control string starts with ``<|``. Inside roles and joined texts a backslash is
 put between the two characters (and one more where some are already there), so
 no text can forge a turn, and removing one backslash restores it exactly.
 
@@ -46,15 +46,28 @@ def text_part(text: Column) -> Column:
     return F.struct(F.lit("text").alias("kind"), text.alias("text"), none.alias("ref"), none.alias("units")).cast(PART)
 
 
-def _placeholder(part: Column) -> Column:
-    """What a part leaves in the text."""
-    known = part["kind"].isin(*UNIT_TOKENS)
-    return F.when(known, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(part["text"]))
+def _segment(text: Column, trained: Column) -> Column:
+    return F.struct(text.alias("text"), trained.alias("trained"))
 
 
-def flattened(parts: Column) -> Column:
-    """The text of a list of parts, with a placeholder for each attachment."""
-    return F.coalesce(F.array_join(F.transform(parts, _placeholder), ""), F.lit(""))
+def flattened(parts: Column, trained: Column) -> Column:
+    """The segments of a list of parts: texts, and a placeholder for each attachment.
+
+    Texts that follow each other are escaped as one, so that no control string
+    can be put together from several parts. Placeholders are never trained on.
+    """
+    untrained = F.lit(False)
+    step = lambda done, open_: F.struct(done.alias("done"), open_.alias("open"))
+    close = lambda seen: F.concat(seen["done"], F.array(_segment(escaped(seen["open"]), trained)))
+
+    def visit(seen: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        attached = step(F.concat(close(seen), F.array(_segment(placeholder, untrained))), F.lit(""))
+        told = step(seen["done"], F.concat(seen["open"], F.coalesce(part["text"], F.lit(""))))
+        return F.when(part["kind"].isin(*UNIT_TOKENS), attached).otherwise(told)
+
+    nothing = step(F.array().cast("array<struct<text:string,trained:boolean>>"), F.lit(""))
+    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART}>")), nothing, visit, close)
 
 
 def attachments(parts: Column) -> Column:
@@ -79,11 +92,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """
     head = F.concat(F.lit("<|role|>"), escaped(F.col("role")), F.lit("<|text|>"))
     trained = F.coalesce(F.col("role") == TRAINED_ROLE, F.lit(False))
-    segment = lambda text, flag: F.struct(text.alias("text"), flag.alias("trained"))
-    body = F.array(
-        segment(head, F.lit(False)),
-        segment(flattened(F.col("parts")), trained),
-        segment(F.lit("<|end|>"), F.lit(False)),
+    untrained = F.lit(False)
+    body = F.concat(
+        F.array(_segment(head, untrained)),
+        flattened(F.col("parts"), trained),
+        F.array(_segment(F.lit("<|end|>"), untrained)),
     )
     turn = F.struct("turn", "role", body.alias("body"), attachments(F.col("parts")).alias("attachments"))
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -94,14 +107,27 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+_ATTACHED = rf"<\|({'|'.join(UNIT_TOKENS)})\|>"
+
+
 def parsed_turns(text: Column) -> Column:
-    """The turns of a formatted conversation: role and text, as they were."""
+    """The turns of a formatted conversation: role, text, and the attachments' kinds and places in the text.
+
+    The text holds no placeholders, so a text that reads like one stays a text.
+    """
     turns = F.split(text, r"<\|role\|>")
     halves = lambda turn: F.split(F.regexp_replace(turn, r"<\|end\|>$", ""), r"<\|text\|>")
+    texts = lambda turn: F.transform(F.split(halves(turn)[1], _ATTACHED), unescaped)
+    before = lambda turn, i: F.length(F.array_join(F.slice(texts(turn), F.lit(1), i + 1), ""))
     return F.transform(
         F.slice(turns, F.lit(2), F.size(turns)),
         lambda turn: F.struct(
-            unescaped(halves(turn)[0]).alias("role"), unescaped(halves(turn)[1]).alias("text")
+            unescaped(halves(turn)[0]).alias("role"),
+            F.array_join(texts(turn), "").alias("text"),
+            F.transform(
+                F.regexp_extract_all(halves(turn)[1], F.lit(_ATTACHED), 1),
+                lambda kind, i: F.struct(kind.alias("kind"), before(turn, i).alias("at")),
+            ).alias("attachments"),
         ),
     )
 
