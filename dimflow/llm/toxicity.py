@@ -10,7 +10,7 @@ is the sum over its matches, and a logistic curve fitted on the labelled
 documents turns a document's clause weights into a probability.
 
 Null, blank and unlabelled texts get a score like any other; without any label
-the short lists alone decide. Extra columns are ignored.
+no insult is known and threats alone count. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ SYMBOLS = (OTHER, INSULT, THREAT, TARGET, NEGATION, SPEECH, SOFTENED, AIMED)
 
 # Words with a fixed role, in English, German, French and Spanish.
 FIXED = {
-    INSULT: "idiot moron scum stupid worthless pathetic loser trash disgusting clown imbecile bastard",
     THREAT: "kill hurt destroy beat stab shoot töten umbringen tuer frapper matar golpear",
     TARGET: "you your u he she they him her them du dich ihr euch tu toi vous ils eres usted ustedes ellos",
     NEGATION: "not never no isn't aren't don't nicht kein keine nie pas jamais nunca",
@@ -47,7 +46,6 @@ CLAUSE_ENDS = set(".,;:!?")
 
 STEM_LETTERS = (4, 5, 6)
 TRAINING_DOCUMENTS = 20_000
-LARGEST_LEXICON = 5_000
 
 
 @dataclass(frozen=True)
@@ -121,7 +119,7 @@ def word_patterns(word: str) -> list[str]:
 
 def classify(word: str, lexicon: dict[str, float]) -> tuple[str, float]:
     """Symbol and strength of a word: fixed roles first, then the longest learned pattern."""
-    if word in FIXED_SYMBOLS and FIXED_SYMBOLS[word] != INSULT:
+    if word in FIXED_SYMBOLS:
         return FIXED_SYMBOLS[word], FIXED_STRENGTH
     for pattern in word_patterns(word):
         if pattern in lexicon:
@@ -168,23 +166,20 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Words and stems that mark toxic documents, with their log-odds.
 
     A pattern must occur in at least 1 % of the toxic documents, four or more, and be 20
-    times as frequent there as in clean ones; at most
-    :data:`LARGEST_LEXICON` patterns are kept.
+    times as frequent there as in clean ones. There can be no more of them than
+    a hundred times the patterns of an average toxic document.
     """
     sizes = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     n_toxic, n_clean = int(sizes[0]), int(sizes[1] - sizes[0])
-    fixed = dict.fromkeys(FIXED[INSULT].split(), FIXED_STRENGTH)
     if not n_toxic or not n_clean:
-        return fixed
+        return {}
     counted = labelled.select("text", "toxic").mapInArrow(_pattern_counts, "pattern string, toxic long, clean long")
     rate = lambda count, size: (F.col(count) + 0.5) / (size + 1)
     counts = counted.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     weighed = counts.where(F.col("toxic") >= max(4, 0.01 * n_toxic)).withColumn(
         "weight", F.log(rate("toxic", n_toxic) / rate("clean", n_clean))
     )
-    strong = weighed.where(F.col("weight") >= math.log(20))
-    rows = strong.orderBy(F.desc("toxic"), "pattern").limit(LARGEST_LEXICON).collect()
-    return fixed | {row["pattern"]: row["weight"] for row in rows}
+    return {row["pattern"]: row["weight"] for row in weighed.where(F.col("weight") >= math.log(20)).collect()}
 
 
 def fit_curve(weights: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[float, float]:
