@@ -163,18 +163,40 @@ def fit_rules(
     return odds, chances
 
 
-def judged_documents(documents: DataFrame) -> DataFrame:
-    """Measures, votes and ``quality``, the posterior probability that a document is good.
+def posteriors(measured: DataFrame) -> dict[int, float]:
+    """Probability of being good per vote pattern, fitted on the whole table ``measured``.
+
+    The fit reads the number of documents per pattern, at most 3 ** rules rows
+    whatever the size of the corpus.
+    """
+    tally = measured.groupBy("votes").count().toPandas()
+    odds, _ = fit_rules(tally["votes"].to_numpy(np.int64), tally["count"].to_numpy(float))
+    return {int(v): float(1 / (1 + np.exp(-np.clip(o, -500, 500)))) for v, o in zip(tally["votes"], odds)}
+
+
+def good_documents(documents: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that :func:`with_verdict` keeps, each judged by its own text.
 
-    The fit reads the number of documents per vote pattern, at most
-    3 ** rules rows whatever the size of the corpus.
+    Texts are measured again where they are read, which costs less than bringing
+    verdicts and texts together by a shuffle.
     """
+    good = {votes for votes, chance in posteriors(measured_documents(documents)).items() if chance >= least}
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            found = measure(batch.column("text"))
+            failed = (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+            yield batch.filter(pa.array(~failed & np.isin(votes(found), list(good))))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+def judged_documents(documents: DataFrame) -> DataFrame:
+    """Measures, votes and ``quality``, the posterior probability that a document is good."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     measured = measured_documents(documents).checkpoint()
-    tally = measured.groupBy("votes").count().toPandas()
-    odds, _ = fit_rules(tally["votes"].to_numpy(np.int64), tally["count"].to_numpy(float))
-    rows = [(int(v), float(1 / (1 + np.exp(-np.clip(o, -500, 500))))) for v, o in zip(tally["votes"], odds)]
+    rows = list(posteriors(measured).items())
     posterior = spark.createDataFrame(rows, "votes long, quality double")
     return measured.join(F.broadcast(posterior), "votes")
 

@@ -15,9 +15,10 @@ further up in the same one.
 Before the shuffle each chunk keeps only its first occurrence of every window,
 so a passage that a third of all documents share sends one row per chunk.
 
-Null and blank texts have nothing to remove. Document ids should be unique:
-rows that share an id count as one place, never as repeats of each other, and
-lose the same word positions. Extra columns stay as they are.
+Null and blank texts have nothing to remove. Rows without an id have no place
+in the order: they stay as they are and never count as earlier text. Other ids
+should be unique: rows that share an id count as one place, never as repeats of
+each other, and lose the same word positions. Extra columns stay as they are.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ from dimflow.sources.tables import read_table
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-NO_ID = -(2**63)
 _PRINT_BYTES = 6
 _RUN = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("length", "<i4"), ("anchor", "<u8")])
 
@@ -93,7 +93,7 @@ def _seeds(buckets: int):
             anchors = window_hashes(hashes, ANCHOR_WORDS)
             anchors = _least_of(anchors, WINDOW_WORDS - ANCHOR_WORDS + 1)[at] | np.uint64(1)
             owners = words.owners[at]
-            docs = batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy()[owners]
+            docs = batch.column("doc_id").cast(pa.int64()).to_numpy()[owners]
             starts = at - words.offsets[owners]
             later, stands = later_occurrences(prints, docs, starts)
             # Known repeats travel without fingerprints, under the anchor 0.
@@ -142,7 +142,8 @@ def _extend(table: pa.Table) -> pa.Table:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Runs of windows that also start earlier: ``doc_id``, first ``start`` and ``length``."""
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seeds = documents.select("doc_id", "text").mapInArrow(_seeds(buckets), "bucket long, runs binary, prints binary")
+    placed = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    seeds = placed.mapInArrow(_seeds(buckets), "bucket long, runs binary, prints binary")
     return seeds.groupBy("bucket").applyInArrow(_extend, "doc_id long, start long, length long")
 
 
@@ -191,11 +192,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     spans = spans.withColumnRenamed("doc_id", "_place")
     others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    packed = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
-        "text",
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("_place"),
-    )
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text", F.col("doc_id").alias("_place"))
     rows = packed.join(spans, "_place", "left").select("row", "text", "spans")
     kind = rows.schema["row"].dataType.simpleString()
     cut = rows.mapInArrow(_cut, f"row {kind}, n_words long, n_removed long, kept_text string")

@@ -72,6 +72,13 @@ def test_repeated_passages_match_a_scan_in_order(docs):
     assert all(r.text == untouched[i] for i, r in found.items() if not r.n_removed)
 
 
+def test_rows_without_id_neither_lose_nor_cause_repeats(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, f"a {passage} b"), (None, f"c {passage}"), (5, f"d {passage}"), (6, f"{passage} e")]
+    cut = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in cut) == [(0, 0), (0, 0), (5, 0), (6, 30)]
+
+
 def test_token_files_round_trip_and_single_documents(spark, docs):
     folder = new_run_dir(spark, "token-test")
     token_files.write_token_files(docs, folder, tokens.tokenizer_path(), end_id=1, block_bytes=2000)
@@ -120,6 +127,11 @@ def test_quality_measures_and_verdicts(spark, docs):
     kept = by_id(quality.with_verdict(spark.createDataFrame(rows, "doc_id long, text string")))
     assert all(kept[i].kept for i in range(len(clean)))
     assert not any(kept[i].kept for i in range(len(clean), len(clean) + len(junk)))
+    # Rows without an id keep their own verdict, and columns named like measures keep their values.
+    nameless = spark.createDataFrame(rows, "n_words long, text string").selectExpr("cast(null as long) as doc_id", "*")
+    good_rows = quality.good_documents(nameless)
+    assert good_rows.schema == nameless.schema
+    assert sorted(r.n_words for r in good_rows.collect()) == sorted(i for i, r in kept.items() if r.kept)
 
 
 def test_empty_tables(spark):
