@@ -24,17 +24,27 @@ from dimflow.sources.tables import read_table
 TOXIC_FROM = 0.7
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns out of the operators' way in ``_row``."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_row"))
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`beside_text` put away, as they were."""
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_row")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below :data:`TOXIC_FROM`."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
     model = toxicity.fit(docs, labels)
-    return toxicity.scored(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    return restored(toxicity.scored(beside_text(docs), model).where(F.col("toxicity") < TOXIC_FROM), docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base filter and are more likely good than not."""
-    kept = quality.with_verdict(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    return quality.good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur earlier in the corpus."""
-    cut = repeated_text.without_repeats(docs).select(*docs.columns)
+    cut = restored(repeated_text.without_repeats(beside_text(docs)), docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
