@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dimflow.session import ensure_checkpoint_dir
 
+# Edges that one task can work on; small graphs run in few tasks however finely Spark deals its shuffles.
+EDGES_PER_TASK = 100_000
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     """Equal for equal edge sets; only numbers reach the Spark driver."""
@@ -27,16 +30,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     stars = ends.where("u > v").distinct().checkpoint()
     seen = _fingerprint(stars)
     while True:
+        tasks = max(1, -(-seen[0] // EDGES_PER_TASK))
+        stars = stars.coalesce(tasks)
         # Every larger neighbour moves to the smallest node around.
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u > v").distinct()
+        large = large.where("u > v").coalesce(tasks).distinct().coalesce(tasks)
         # Every smaller neighbour, and the node itself, moves to the smallest.
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         moved = large.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = moved.unionByName(smallest.select("u", F.col("m").alias("v"))).where("u > v").distinct()
-        stars = stars.checkpoint()
+        stars = moved.unionByName(smallest.select("u", F.col("m").alias("v"))).where("u > v")
+        stars = stars.coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         now = _fingerprint(stars)
         if now == seen:
             break

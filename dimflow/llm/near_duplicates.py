@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm.components import connected_components
 from dimflow.llm.words import chunked, distinct, inside_one_text, mixed, ranges, split_words, window_hashes, word_hashes
+from dimflow.operators.joins import split_join
 from dimflow.session import ensure_checkpoint_dir, new_run_dir
 from dimflow.sources.tables import read_table
 
@@ -172,7 +173,10 @@ def _token(path: Column, place: Column) -> Column:
 
 
 def candidate_edges(representatives: DataFrame) -> DataFrame:
-    """Edges between ``doc`` values whose signatures are alike, found by branching on minwise tokens."""
+    """Edges between ``doc`` values whose signatures are alike, found by branching on minwise tokens.
+
+    Trees find many edges several times; repeats are left in.
+    """
     representatives = representatives.select("doc", "signature")
     trees = representatives.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*")
     nodes = trees.select(_token(F.col("tree"), F.col("tree")).alias("path"), "doc")
@@ -193,7 +197,7 @@ def candidate_edges(representatives: DataFrame) -> DataFrame:
     edges = found[0]
     for more in found[1:]:
         edges = edges.unionByName(more)
-    return edges.distinct()
+    return edges
 
 
 def linked_groups(sets: list[np.ndarray], fixed: int = 0) -> np.ndarray:
@@ -269,7 +273,7 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("doc"), "doc"))
     pivots = large.select("cluster", "doc").withColumn("rank", rank).where(F.col("rank") <= PIVOTS).drop("rank")
     everywhere = F.explode(F.sequence(F.lit(0), blocks - 1))
-    shared = large.join(F.broadcast(pivots), ["cluster", "doc"]).select("cluster", everywhere.alias("block"), "doc", "shingles")
+    shared = large.join(pivots, ["cluster", "doc"]).select("cluster", everywhere.alias("block"), "doc", "shingles")
     spread = large.select("cluster", own.alias("block"), "doc", "shingles")
     first = single.unionByName(spread).unionByName(shared).dropDuplicates(["cluster", "block", "doc"])
     links = first.groupBy("cluster", "block").applyInArrow(_confirm, "a long, b long").where("a != b").checkpoint()
@@ -304,7 +308,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = connected_components(confirmed_links(documents, clusters), "a", "b")
     named = alike.select("set_a", "set_b", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "doc").alias("component_id"))
-    judged = sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+    # All copies of one text, and all empty texts, have one key here.
+    judged = split_join(sketched.select("doc_id", "n_shingles", "set_a", "set_b"), named, ["set_a", "set_b"], how="left")
     linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     component = F.when(linked, F.col("component_id")).otherwise(F.col("doc_id"))
     return judged.select(
