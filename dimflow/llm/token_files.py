@@ -17,6 +17,7 @@ reading one short document touches the index and that document's bytes alone.
 
 Documents are stored in ascending order of document id; equal ids are ordered
 by a hash of the text. A null text is an empty text and still gets its end id.
+Documents without an id come first and are read back without one.
 An empty table gives a readable, empty folder. Columns other than ``doc_id``
 and ``text`` are not stored.
 """
@@ -40,6 +41,7 @@ from dimflow.session import new_run_dir
 from dimflow.sources.tables import read_table
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("end", "<i8")])
+NO_ID = -(2**63)  # stands for a null id in the index
 _BLOCKS = "part int, block int, first_id long, start long, n_docs int, n_tokens long, dictionary string, payload binary"
 
 
@@ -80,7 +82,7 @@ def _writer(tokenizer: str, end_id: int, dictionary: bytes, block_bytes: int):
                 for a, b in zip(offsets[:-1], offsets[1:])
             ]
             index = np.empty(len(frames), INDEX_ENTRY)
-            index["doc_id"] = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            index["doc_id"] = batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy()
             index["n_tokens"] = np.diff(offsets) + 1
             index["end"] = np.cumsum([len(f) for f in frames])
             total = int(index["n_tokens"].sum())
@@ -172,7 +174,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                 doc_ids, lengths, sums = (np.array(x, np.int64) for x in zip(*found))
                 starts = start + np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (doc_ids, starts, lengths, sums)],
+                    [pa.array(doc_ids, mask=doc_ids == NO_ID), *(pa.array(x) for x in (starts, lengths, sums))],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 

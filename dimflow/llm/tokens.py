@@ -89,7 +89,8 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     ends = array("i", [0])
     for word in words.to_pylist():
         core = word.rstrip(string.punctuation)
-        if core.isalpha():
+        # A letter may become several characters in lower case, the last of which joins the punctuation.
+        if core.isalpha() and core.lower().isalpha():
             ids.extend(encoded(core))
             ids.extend(encoded(word[len(core) :]))
         else:

@@ -91,6 +91,27 @@ def test_token_files_round_trip_and_single_documents(spark, docs):
     assert token_files.read_document(spark, folder, 2) is None
 
 
+def test_large_ids_survive_beside_missing_ones(spark):
+    rows = [(2**53 + 1, "one"), (None, "two words"), (2**53 + 2, None)]
+    folder = new_run_dir(spark, "token-test")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(docs, folder, tokens.tokenizer_path(), end_id=1)
+    found = sorted((r.start, r.doc_id) for r in token_files.token_digests(spark, folder).collect())
+    assert [doc_id for _, doc_id in found] == [None, 2**53 + 1, 2**53 + 2]
+    assert token_files.read_document(spark, folder, 2**53 + 2).tolist() == [1]
+
+
+def test_letters_that_grow_in_lower_case_encode_as_in_the_library():
+    import pyarrow as pa
+
+    odd = ["İ!", "aİ?b İ", "İİ... ẞ! ŉ,", "ǰ) x İ"]
+    tokenizer = tokens.load_tokenizer(tokens.tokenizer_path())
+    ids, offsets = tokens.encode_texts(tokens.tokenizer_path(), pa.array(odd))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in odd
+    ]
+
+
 def test_packing_is_gapless_and_close_to_the_least(docs):
     size = 256
     placed = packing.packed_documents(docs, tokens.tokenizer_path(), end_id=0, size=size).collect()
