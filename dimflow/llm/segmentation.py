@@ -1,10 +1,11 @@
 """N-best SentencePiece segmentation of whole texts, and decoding.
 
-A segmentation's score is the sum of its pieces' scores in the model. The
-piece lattice of a text falls apart wherever a word begins, because no piece
-continues past a space. Forward and backward Viterbi passes therefore run once
-over all different words of a chunk at the same time, and show for each word
-its best segmentation and how much the second best would lose.
+A segmentation's score is the log probability of its pieces, each with its
+share of the model's own encoding of the whole corpus. The piece lattice of a
+text falls apart wherever a word begins, because no piece continues past a
+space. Forward and backward Viterbi passes therefore run once over many
+different words at the same time, and show for each word its best segmentation
+and how much the second best would lose.
 
 Only the few words with the smallest losses can take part in a text's n best
 segmentations. For these an A* search runs backwards through the word's
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import re
 import zlib
@@ -27,31 +29,74 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dimflow.llm.words import chunked, mixed
+from dimflow.llm.words import CHUNK_BYTES, as_strings, chunked, mixed
 from dimflow.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
+LONG_WORD = 64
+CELLS = 250_000
 _WORD = re.compile("▁*[^▁]+|▁+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+@functools.lru_cache(maxsize=2)
+def load_model(path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=path)
+
+
+def plain_pieces(model: SentencePieceProcessor) -> dict[str, int]:
+    """Ids of all pieces that stand for their own text."""
+    ids = range(model.get_piece_size())
+    return {model.id_to_piece(i): i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+
+
+def piece_scores(texts: DataFrame, path: str) -> np.ndarray:
+    """Log probability of every piece of the model, from its encoding of all of ``text``.
+
+    Each piece counts once more than it occurs, so none is impossible and
+    without any text all are equally likely. Only one number per piece of the
+    model reaches the driver.
+    """
+    size = load_model(path).get_piece_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in chunked(batches):
+            encoded = load_model(path).encode(as_strings(batch.column("text")).to_pylist(), num_threads=1)
+            total += np.bincount(np.fromiter(itertools.chain.from_iterable(encoded), np.int64), minlength=size)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["piece", "n"])
+
+    counts = np.ones(size)
+    for row in texts.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect():
+        counts[row.piece] += row.n
+    return np.log(counts / counts.sum())
+
+
+def _codes(words: list[str], size: int) -> np.ndarray:
+    """Character codes of words of equal size, one row per word."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), size).astype(np.uint64)
+
+
 class Pieces:
-    """A model's pieces: scores by text and by hash, and the byte pieces."""
+    """A model's pieces with their log probabilities, by text and by hash, and the byte pieces."""
 
-    def __init__(self, path: str):
-        self.model = model = SentencePieceProcessor(model_file=path)
-        plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.ids = {model.id_to_piece(i): i for i in plain}
-        self.scores = np.array([model.get_score(i) for i in range(model.get_piece_size())])
+    def __init__(self, path: str, scores: np.ndarray):
+        self.model, self.scores = load_model(path), scores
+        self.ids = plain_pieces(self.model)
         self.longest = max(map(len, self.ids))
-        self.first_byte = model.piece_to_id("<0x00>")
-        self.byte_score = min(s for s in self.scores[plain] if s > -1e8) - 10
-        hashes = np.array([int(self.hashes(np.array([[ord(c) for c in p]], np.uint64))[0]) for p in self.ids], np.uint64)
+        self.first_byte = self.model.piece_to_id("<0x00>")
+        self.byte_score = float(scores.min()) - 10
+        by_size = [[p for p in self.ids if len(p) == size] for size in range(1, self.longest + 1)]
+        hashes = np.concatenate([self.hashes(_codes(group, size)) for size, group in enumerate(by_size, 1)])
         order = np.argsort(hashes)
-        self.known, self.known_ids = hashes[order], np.array(list(self.ids.values()))[order]
+        self.known = hashes[order]
+        self.known_ids = np.array([self.ids[p] for group in by_size for p in group])[order]
 
     @staticmethod
     def hashes(codes: np.ndarray) -> np.ndarray:
@@ -74,26 +119,32 @@ class Pieces:
             ids, scores = np.where(found, ids, -code - 1), np.where(found, scores, self.byte_score * size)
         return ids, scores
 
+    def ending_at(self, word: str, end: int) -> Iterator[tuple[int, int, float]]:
+        """Start, id (or minus the character code) and score of every piece of ``word`` that ends there."""
+        for start in range(max(0, end - self.longest), end):
+            found = self.ids.get(word[start:end])
+            if found is not None:
+                yield start, found, float(self.scores[found])
+            elif start == end - 1:
+                yield start, -ord(word[start]) - 1, self.byte_score * len(word[start].encode())
+
     def spelled(self, piece: int) -> list[int]:
         """A piece id, or the byte pieces of a character without one."""
         return [piece] if piece >= 0 else [self.first_byte + b for b in chr(-piece - 1).encode()]
 
 
-@functools.lru_cache(maxsize=2)
-def load_pieces(path: str) -> Pieces:
-    return Pieces(path)
-
-
 def best_of_words(pieces: Pieces, words: list[str]) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
     """Ids and score of every word's best segmentation and the loss of its second best."""
     ids: list[list[int]] = [[]] * len(words)
     scores, losses = np.zeros(len(words)), np.full(len(words), np.inf)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    for size in np.unique(sizes):
+    for row in np.flatnonzero(sizes > LONG_WORD).tolist():
+        (scores[row], ids[row]), *others = n_best_of_word(pieces, words[row], 2)
+        losses[row] = scores[row] - others[0][0] if others else np.inf
+    for size in np.unique(sizes[sizes <= LONG_WORD]).tolist():
         rows = np.flatnonzero(sizes == size)
-        for part in np.array_split(rows, -(-len(rows) * int(size) // 2_000_000)):
-            text = "".join([words[i] for i in part])
-            codes = np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(len(part), size).astype(np.uint64)
+        for part in np.array_split(rows, -(-len(rows) * size // CELLS)):
+            codes = _codes([words[i] for i in part], size)
             edges = {
                 (a, b): pieces.edge(codes[:, a:b])
                 for a in range(size)
@@ -129,30 +180,29 @@ def best_of_words(pieces: Pieces, words: list[str]) -> tuple[list[list[int]], np
 
 def n_best_of_word(pieces: Pieces, word: str, n: int) -> list[tuple[float, list[int]]]:
     """The n best (score, ids) of one word, by A* from its end with forward scores as heuristic."""
-    codes = np.array([[ord(c) for c in word]], np.uint64)
-    ending: list[list[tuple[int, int, float]]] = [[] for _ in range(len(word) + 1)]
-    forward = [0.0] + [-np.inf] * len(word)
+    forward = [0.0]
     for end in range(1, len(word) + 1):
-        for start in range(max(0, end - pieces.longest), end):
-            piece, score = (x[0] for x in pieces.edge(codes[:, start:end]))
-            if np.isfinite(score):
-                ending[end].append((start, int(piece), float(score)))
-                forward[end] = max(forward[end], forward[start] + float(score))
-    heap = [(-forward[-1], len(word), (), 0.0)]
+        forward.append(max(forward[start] + score for start, _, score in pieces.ending_at(word, end)))
+    order = itertools.count()  # equal estimates: first come, first served
+    heap: list[tuple] = [(-forward[-1], next(order), len(word), None, 0.0)]
     found: list[tuple[float, list[int]]] = []
     while heap and len(found) < n:
-        estimate, place, path, done = heapq.heappop(heap)
-        if not place:
-            found.append((-estimate, [i for piece in path for i in pieces.spelled(piece)]))
+        estimate, _, place, path, done = heapq.heappop(heap)
+        if place:
+            for start, piece, score in pieces.ending_at(word, place):
+                heapq.heappush(heap, (-(forward[start] + score + done), next(order), start, (piece, path), score + done))
             continue
-        for start, piece, score in ending[place]:
-            heapq.heappush(heap, (-(forward[start] + score + done), start, (piece, *path), score + done))
+        ids = []
+        while path:
+            piece, path = path
+            ids += pieces.spelled(piece)
+        found.append((-estimate, ids))
     return found
 
 
 def n_best_texts(pieces: Pieces, texts: list[str], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
-    """For each text its n best segmentations as (score, ids), best first."""
-    split = [_WORD.findall(t) for t in pieces.model.normalize(texts)]
+    """For each normalized text its n best segmentations as (score, ids), best first."""
+    split = [_WORD.findall(t) for t in texts]
     places: dict[str, int] = {}
     coded = [np.fromiter((places.setdefault(w, len(places)) for w in own), np.int64, len(own)) for own in split]
     words = list(places)
@@ -181,33 +231,42 @@ def n_best_texts(pieces: Pieces, texts: list[str], n: int) -> Iterator[list[tupl
         yield out
 
 
-def segmented(documents: DataFrame, model: str, n: int = 3) -> DataFrame:
-    """``doc_id``, ``rank`` (from 1), ``score`` and ``ids`` of each text's n best segmentations."""
+def segmented(documents: DataFrame, path: str, scores: np.ndarray, n: int = 3) -> DataFrame:
+    """``doc_id``, ``rank`` (from 1), ``score`` and ``ids`` of each text's n best segmentations.
+
+    ``normalized`` is the text as the model sees it, with spaces marked.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(scores)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_pieces(model)
-        for batch in chunked(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+        pieces = Pieces(path, sent.value)
+        for batch in chunked(batches, max_bytes=CHUNK_BYTES // 2):
+            texts = pieces.model.normalize(as_strings(batch.column("text")).to_pylist())
             rows = [
                 (place, rank, score, ids)
                 for place, found in enumerate(n_best_texts(pieces, texts, n))
                 for rank, (score, ids) in enumerate(found, 1)
             ]
             place, rank, score, ids = zip(*rows)
-            columns = [pa.array(rank, pa.int32()), pa.array(score), pa.array(ids, pa.list_(pa.int32()))]
-            owners = batch.column("doc_id").take(pa.array(place))
-            yield pa.RecordBatch.from_arrays([owners, *columns], names=["doc_id", "rank", "score", "ids"])
+            owners = [column.take(pa.array(place)) for column in (batch.column("doc_id"), pa.array(texts, pa.string()))]
+            columns = [owners[0], pa.array(rank, pa.int32()), pa.array(score), pa.array(ids, pa.list_(pa.int32())), owners[1]]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "rank", "score", "ids", "normalized"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(segment, "doc_id long, rank int, score double, ids array<int>, normalized string")
 
-    return documents.select("doc_id", "text").mapInArrow(segment, "doc_id long, rank int, score double, ids array<int>")
 
+def decoded_texts(path: str, ids: pa.Array) -> pa.Array:
+    """The texts that lists of piece ids stand for; a null list stands for an empty one."""
+    return pa.array(load_model(path).decode([i or [] for i in ids.to_pylist()], num_threads=1), pa.string())
 
-def decoded(segments: DataFrame, model: str) -> DataFrame:
+
+def decoded(segments: DataFrame, path: str) -> DataFrame:
     """``segments`` with the ``text`` that its ``ids`` stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode_ids = load_pieces(model).model.decode
         for batch in batches:
-            texts = pa.array([decode_ids(i.as_py() or []) for i in batch.column("ids")], pa.string())
+            texts = decoded_texts(path, batch.column("ids"))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in segments.schema)
@@ -215,16 +274,22 @@ def decoded(segments: DataFrame, model: str) -> DataFrame:
 
 
 def segmentation_digests(spark: SparkSession, base: str) -> DataFrame:
-    """Score, length and checksum of the three best segmentations of every document."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    found = segmented(read_table(spark, base, "documents"), model)
+    """Score, length and checksum of the three best segmentations of every document.
+
+    ``restored`` tells whether decoding gives the normalized text again.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    documents = read_table(spark, base, "documents")
+    found = segmented(documents, path, piece_scores(documents, path))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
             ends, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
             sums = [zlib.crc32(values[a:b].astype("<u4").tobytes()) for a, b in zip(ends[:-1], ends[1:])]
-            columns = [*batch.columns[:3], pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "rank", "score", "n_pieces", "ids_crc32"])
+            plain = pc.utf8_slice_codeunits(pc.replace_substring(batch.column("normalized"), "▁", " "), 1)
+            restored = pc.equal(decoded_texts(path, ids), plain)
+            columns = [*batch.columns[:3], pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64()), restored]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "rank", "score", "n_pieces", "ids_crc32", "restored"])
 
-    return found.mapInArrow(digest, "doc_id long, rank int, score double, n_pieces long, ids_crc32 long")
+    return found.mapInArrow(digest, "doc_id long, rank int, score double, n_pieces long, ids_crc32 long, restored boolean")

@@ -76,8 +76,12 @@ def test_toxicity_learns_invented_insults(spark):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.scored(docs, none).collect())
 
 
+PIECES = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL)
+
+
 def test_n_best_segmentations_match_enumeration():
-    pieces = segmentation.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL))
+    size = segmentation.load_model(PIECES).get_piece_size()
+    pieces = segmentation.Pieces(PIECES, np.log(np.random.default_rng(2).random(size) / size))
 
     def all_scores(text):
         for cuts in itertools.product((0, 1), repeat=len(text) - 1):
@@ -87,11 +91,47 @@ def test_n_best_segmentations_match_enumeration():
                 yield sum(pieces.scores[pieces.ids[p]] if p in pieces.ids else pieces.byte_score * len(p.encode()) for p in parts)
 
     for text in ("to be it", "hello", "a\tb", "the 中\x85"):
-        found = next(segmentation.n_best_texts(pieces, [text], 4))
-        assert [s for s, _ in found] == pytest.approx(sorted(all_scores(pieces.model.normalize(text)), reverse=True)[:4])
+        normal = pieces.model.normalize(text)
+        found = next(segmentation.n_best_texts(pieces, [normal], 4))
+        assert [s for s, _ in found] == pytest.approx(sorted(all_scores(normal), reverse=True)[:4])
         assert all(pieces.model.decode(ids.tolist()) == text for _, ids in found)
 
 
+def test_long_words_segment_like_short_ones(monkeypatch):
+    size = segmentation.load_model(PIECES).get_piece_size()
+    pieces = segmentation.Pieces(PIECES, np.log(np.random.default_rng(4).random(size) / size))
+    words = ["▁understanding", "▁x", "中\x85é", "▁" * 9, "▁international!"]
+    short = segmentation.best_of_words(pieces, words)
+    monkeypatch.setattr(segmentation, "LONG_WORD", 0)
+    long = segmentation.best_of_words(pieces, words)
+    assert long[0] == short[0]
+    assert long[1] == pytest.approx(short[1]) and long[2] == pytest.approx(short[2])
+    monkeypatch.undo()
+    [(_, ids)] = next(segmentation.n_best_texts(pieces, [pieces.model.normalize("ab中" * 20_000)], 1))
+    assert pieces.model.decode(ids.tolist()) == "ab中" * 20_000
+
+
+def test_common_words_stay_whole_and_texts_are_restored(spark):
+    # Made-up sentences of everyday words, each of them one piece of the model.
+    draw = random.Random(6)
+    common = "the world is not only water and people work there every day".split()
+    own = [" ".join(draw.choice(common) for _ in range(30)) for _ in range(40)]
+    rows = list(enumerate([*own, None, "", " ", "  two  spaces\n", "中\x85 é ▁ x", own[0]]))
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in rows], "doc_id int, text string, ids string, rank int")
+    scores = segmentation.piece_scores(docs, PIECES)
+    found = segmentation.decoded(segmentation.segmented(docs, PIECES, scores), PIECES).collect()
+    model = segmentation.load_model(PIECES)
+    best = {r.doc_id: r for r in found if r.rank == 1}
+    assert set(best) == {i for i, _ in rows}
+    assert all(best[i].ids == model.encode(text) for i, text in enumerate(own))
+    for row in found:
+        assert row.text == (rows[row.doc_id][1] or "").replace("▁", " ")
+    assert len({tuple(r.ids) for r in found if r.doc_id == 0}) == 3
+    none = segmentation.piece_scores(docs.where("false"), PIECES)
+    assert np.allclose(none, -np.log(len(none)))
+    assert segmentation.segmented(docs.where("false"), PIECES, none).count() == 0
+
+
 def test_top_inner_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 300)
     draw = np.random.default_rng(1)
