@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dimflow.llm.words import CHUNK_BYTES, as_strings, chunked, mixed
+from dimflow.llm.words import as_strings, chunked, mixed
 from dimflow.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -55,6 +55,13 @@ def plain_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     return {model.id_to_piece(i): i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
 
 
+def words_of(normalized: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of normalized texts, each with the spaces before it, and where each text begins."""
+    split = [_WORD.findall(text) for text in normalized]
+    words = pa.array(list(itertools.chain.from_iterable(split)), pa.string()).dictionary_encode()
+    return words, np.cumsum([0, *map(len, split)])
+
+
 def piece_scores(texts: DataFrame, path: str) -> np.ndarray:
     """Log probability of every piece of the model, from its encoding of all of ``text``.
 
@@ -66,9 +73,14 @@ def piece_scores(texts: DataFrame, path: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
+        model = load_model(path)
         for batch in chunked(batches):
-            encoded = load_model(path).encode(as_strings(batch.column("text")).to_pylist(), num_threads=1)
-            total += np.bincount(np.fromiter(itertools.chain.from_iterable(encoded), np.int64), minlength=size)
+            words = words_of(model.normalize(as_strings(batch.column("text")).to_pylist()))[0]
+            # The model marks the start of what it encodes, as it does for a word.
+            encoded = model.encode([w[1:].replace("▁", " ") for w in words.dictionary.to_pylist()], num_threads=1)
+            times = np.bincount(words.indices, minlength=len(encoded)).repeat([len(ids) for ids in encoded])
+            ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, len(times))
+            total += np.bincount(ids, times, size).astype(np.int64)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["piece", "n"])
 
@@ -96,6 +108,8 @@ class Pieces:
         hashes = np.concatenate([self.hashes(_codes(group, size)) for size, group in enumerate(by_size, 1)])
         order = np.argsort(hashes)
         self.known = hashes[order]
+        self.maybe = np.zeros(1 << 22, bool)  # few other hashes share their first 22 bits with a piece
+        self.maybe[hashes >> np.uint64(42)] = True
         self.known_ids = np.array([self.ids[p] for group in by_size for p in group])[order]
 
     @staticmethod
@@ -106,18 +120,32 @@ class Pieces:
             total = total * _BASE + column + np.uint64(1)
         return mixed(total)
 
-    def edge(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece id (or minus the character code) and score of each row; -inf where there is no piece."""
-        hashes = self.hashes(codes)
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        found = self.known[at] == hashes
-        ids = np.where(found, self.known_ids[at], 0)
-        scores = np.where(found, self.scores[ids], -np.inf)
-        if codes.shape[1] == 1:
-            code = codes[:, 0].astype(np.int64)
-            size = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-            ids, scores = np.where(found, ids, -code - 1), np.where(found, scores, self.byte_score * size)
-        return ids, scores
+    def edges(self, codes: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+        """By span of characters: piece id (or minus the character code) and score in each row of codes.
+
+        The score is -inf where a row has no piece; spans without any piece are left out.
+        """
+        found, size = {}, codes.shape[1]
+        for begin in range(size):
+            total = np.zeros(len(codes), np.uint64)
+            for end in range(begin + 1, min(size, begin + self.longest) + 1):
+                total = total * _BASE + codes[:, end - 1] + np.uint64(1)
+                hashes = mixed(total)
+                at = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
+                place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
+                known = self.known[place] == hashes[at]
+                at, pieces = at[known], self.known_ids[place[known]]
+                if end == begin + 1:
+                    code = codes[:, begin].astype(np.int64)
+                    ids = -code - 1
+                    scores = self.byte_score * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))
+                elif len(at):
+                    ids, scores = np.zeros(len(codes), np.int64), np.full(len(codes), -np.inf)
+                else:
+                    continue
+                ids[at], scores[at] = pieces, self.scores[pieces]
+                found[begin, end] = ids, scores
+        return found
 
     def ending_at(self, word: str, end: int) -> Iterator[tuple[int, int, float]]:
         """Start, id (or minus the character code) and score of every piece of ``word`` that ends there."""
@@ -145,12 +173,7 @@ def best_of_words(pieces: Pieces, words: list[str]) -> tuple[list[list[int]], np
         rows = np.flatnonzero(sizes == size)
         for part in np.array_split(rows, -(-len(rows) * size // CELLS)):
             codes = _codes([words[i] for i in part], size)
-            edges = {
-                (a, b): pieces.edge(codes[:, a:b])
-                for a in range(size)
-                for b in range(a + 1, min(size, a + pieces.longest) + 1)
-            }
-            edges = {span: edge for span, edge in edges.items() if np.isfinite(edge[1]).any()}
+            edges = pieces.edges(codes)
             forward, back = np.full((size + 1, len(part)), -np.inf), np.zeros((size + 1, len(part)), np.int64)
             backward = np.full((size + 1, len(part)), -np.inf)
             forward[0] = backward[size] = 0
@@ -202,15 +225,13 @@ def n_best_of_word(pieces: Pieces, word: str, n: int) -> list[tuple[float, list[
 
 def n_best_texts(pieces: Pieces, texts: list[str], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
     """For each normalized text its n best segmentations as (score, ids), best first."""
-    split = [_WORD.findall(t) for t in texts]
-    places: dict[str, int] = {}
-    coded = [np.fromiter((places.setdefault(w, len(places)) for w in own), np.int64, len(own)) for own in split]
-    words = list(places)
+    coded, starts = words_of(texts)
+    words = coded.dictionary.to_pylist()
     ids, scores, losses = best_of_words(pieces, words)
     flat = pa.array(ids, pa.list_(pa.int32()))
     values, ends = flat.flatten().to_numpy(), flat.offsets.to_numpy()
     options = functools.cache(lambda word: n_best_of_word(pieces, words[word], n))
-    for codes in coded:
+    for codes in np.split(coded.indices.to_numpy(), starts[1:-1]):
         begin, end = ends[codes], ends[codes + 1]
         steps = np.concatenate([[0], np.cumsum(end - begin)])
         best = values[np.repeat(begin - steps[:-1], end - begin) + np.arange(steps[-1])]
@@ -240,7 +261,7 @@ def segmented(documents: DataFrame, path: str, scores: np.ndarray, n: int = 3) -
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(path, sent.value)
-        for batch in chunked(batches, max_bytes=CHUNK_BYTES // 2):
+        for batch in chunked(batches):
             texts = pieces.model.normalize(as_strings(batch.column("text")).to_pylist())
             rows = [
                 (place, rank, score, ids)
@@ -256,9 +277,27 @@ def segmented(documents: DataFrame, path: str, scores: np.ndarray, n: int = 3) -
     return rows.mapInArrow(segment, "doc_id long, rank int, score double, ids array<int>, normalized string")
 
 
+@functools.lru_cache(maxsize=2)
+def piece_bytes(path: str) -> pa.Array:
+    """What every piece of the model decodes to; control pieces to nothing."""
+    model = load_model(path)
+    size = model.get_piece_size()
+    spelled = {i: piece.encode() for piece, i in plain_pieces(model).items()}
+    spelled |= {i: bytes([int(model.id_to_piece(i)[3:-1], 16)]) for i in range(size) if model.is_byte(i)}
+    return pa.array([spelled.get(i, b"") for i in range(size)], pa.binary())
+
+
 def decoded_texts(path: str, ids: pa.Array) -> pa.Array:
     """The texts that lists of piece ids stand for; a null list stands for an empty one."""
-    return pa.array(load_model(path).decode([i or [] for i in ids.to_pylist()], num_threads=1), pa.string())
+    pieces = pa.ListArray.from_arrays(ids.offsets, piece_bytes(path).take(ids.values))
+    joined = pc.binary_join(pieces, b"").to_pylist()
+    texts = pa.array([(own or b"").decode(errors="replace") for own in joined], pa.string())
+    return unmarked(texts)
+
+
+def unmarked(normalized: pa.Array) -> pa.Array:
+    """Normalized texts with plain spaces and without the mark at their start."""
+    return pc.replace_substring(pc.replace_substring_regex(normalized, "^▁", ""), "▁", " ")
 
 
 def decoded(segments: DataFrame, path: str) -> DataFrame:
@@ -287,8 +326,7 @@ def segmentation_digests(spark: SparkSession, base: str) -> DataFrame:
             ids = batch.column("ids")
             ends, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
             sums = [zlib.crc32(values[a:b].astype("<u4").tobytes()) for a, b in zip(ends[:-1], ends[1:])]
-            plain = pc.utf8_slice_codeunits(pc.replace_substring(batch.column("normalized"), "▁", " "), 1)
-            restored = pc.equal(decoded_texts(path, ids), plain)
+            restored = pc.equal(decoded_texts(path, ids), unmarked(batch.column("normalized")))
             columns = [*batch.columns[:3], pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64()), restored]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "rank", "score", "n_pieces", "ids_crc32", "restored"])
 

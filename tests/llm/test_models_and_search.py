@@ -125,7 +125,7 @@ def test_common_words_stay_whole_and_texts_are_restored(spark):
     assert set(best) == {i for i, _ in rows}
     assert all(best[i].ids == model.encode(text) for i, text in enumerate(own))
     for row in found:
-        assert row.text == (rows[row.doc_id][1] or "").replace("▁", " ")
+        assert row.text == (rows[row.doc_id][1] or "").replace("▁", " ") == model.decode(row.ids)
     assert len({tuple(r.ids) for r in found if r.doc_id == 0}) == 3
     none = segmentation.piece_scores(docs.where("false"), PIECES)
     assert np.allclose(none, -np.log(len(none)))
