@@ -1,8 +1,9 @@
 """N-best SentencePiece segmentation of whole texts, and decoding.
 
-A segmentation's score is the log probability of its pieces, each with its
-share of the model's own encoding of the whole corpus. The piece lattice of a
-text falls apart wherever a word begins, because no piece continues past a
+A segmentation's score is the log probability of its pieces. A model of merged
+pairs has no probabilities, but lists its pieces from the most to the least
+frequent, so a piece's place in that order gives its probability by the
+Zipf-Mandelbrot law, 1 / (place + shift). The piece lattice of a text falls apart wherever a word begins, because no piece continues past a
 space. Forward and backward Viterbi passes therefore run once over many
 different words at the same time, and show for each word its best segmentation
 and how much the second best would lose.
@@ -34,12 +35,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dimflow.llm.words import as_strings, chunked, mixed
+from dimflow.llm.words import CHUNK_BYTES, as_strings, chunked, mixed
 from dimflow.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 LONG_WORD = 64
 CELLS = 250_000
+MOST_WORDS = 400_000
+PLACE_SHIFT = 100
 _WORD = re.compile("▁*[^▁]+|▁+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,34 +65,6 @@ def words_of(normalized: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words, np.cumsum([0, *map(len, split)])
 
 
-def piece_scores(texts: DataFrame, path: str) -> np.ndarray:
-    """Log probability of every piece of the model, from its encoding of all of ``text``.
-
-    Each piece counts once more than it occurs, so none is impossible and
-    without any text all are equally likely. Only one number per piece of the
-    model reaches the driver.
-    """
-    size = load_model(path).get_piece_size()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        model = load_model(path)
-        for batch in chunked(batches):
-            words = words_of(model.normalize(as_strings(batch.column("text")).to_pylist()))[0]
-            # The model marks the start of what it encodes, as it does for a word.
-            encoded = model.encode([w[1:].replace("▁", " ") for w in words.dictionary.to_pylist()], num_threads=1)
-            times = np.bincount(words.indices, minlength=len(encoded)).repeat([len(ids) for ids in encoded])
-            ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, len(times))
-            total += np.bincount(ids, times, size).astype(np.int64)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["piece", "n"])
-
-    counts = np.ones(size)
-    for row in texts.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect():
-        counts[row.piece] += row.n
-    return np.log(counts / counts.sum())
-
-
 def _codes(words: list[str], size: int) -> np.ndarray:
     """Character codes of words of equal size, one row per word."""
     return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), size).astype(np.uint64)
@@ -98,12 +73,16 @@ def _codes(words: list[str], size: int) -> np.ndarray:
 class Pieces:
     """A model's pieces with their log probabilities, by text and by hash, and the byte pieces."""
 
-    def __init__(self, path: str, scores: np.ndarray):
-        self.model, self.scores = load_model(path), scores
+    def __init__(self, path: str):
+        self.model = load_model(path)
         self.ids = plain_pieces(self.model)
+        places = np.array([-self.model.get_score(i) for i in range(self.model.get_piece_size())])
+        chances = 1 / (np.maximum(places, 0) + PLACE_SHIFT)
+        plain = list(self.ids.values())
+        self.scores = np.log(chances / chances[plain].sum())
         self.longest = max(map(len, self.ids))
         self.first_byte = self.model.piece_to_id("<0x00>")
-        self.byte_score = float(scores.min()) - 10
+        self.byte_score = float(self.scores[plain].min()) - 10
         by_size = [[p for p in self.ids if len(p) == size] for size in range(1, self.longest + 1)]
         hashes = np.concatenate([self.hashes(_codes(group, size)) for size, group in enumerate(by_size, 1)])
         order = np.argsort(hashes)
@@ -161,13 +140,19 @@ class Pieces:
         return [piece] if piece >= 0 else [self.first_byte + b for b in chr(-piece - 1).encode()]
 
 
-def best_of_words(pieces: Pieces, words: list[str]) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
+@functools.lru_cache(maxsize=2)
+def load_pieces(path: str) -> Pieces:
+    return Pieces(path)
+
+
+def best_of_words(pieces: Pieces, words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Ids and score of every word's best segmentation and the loss of its second best."""
-    ids: list[list[int]] = [[]] * len(words)
+    ids: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
     scores, losses = np.zeros(len(words)), np.full(len(words), np.inf)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     for row in np.flatnonzero(sizes > LONG_WORD).tolist():
-        (scores[row], ids[row]), *others = n_best_of_word(pieces, words[row], 2)
+        (scores[row], best), *others = n_best_of_word(pieces, words[row], 2)
+        ids[row] = np.array(best, np.int32)
         losses[row] = scores[row] - others[0][0] if others else np.inf
     for size in np.unique(sizes[sizes <= LONG_WORD]).tolist():
         rows = np.flatnonzero(sizes == size)
@@ -195,9 +180,12 @@ def best_of_words(pieces: Pieces, words: list[str]) -> tuple[list[list[int]], np
                 second = np.maximum(second, np.where(best, -np.inf, forward[a] + score + backward[b]))
                 chosen[best, a] = piece[best]
             scores[part], losses[part] = forward[size], forward[size] - second
-            for row, own in zip(part, chosen.tolist()):
-                found = [x for x in own if x]
-                ids[row] = found if min(found) > 0 else [i for x in found for i in pieces.spelled(x)]
+            ends = np.cumsum((chosen != 0).sum(axis=1))
+            values = chosen[chosen != 0].astype(np.int32)
+            for row, begin, end in zip(part.tolist(), [0, *ends.tolist()], ends.tolist()):
+                ids[row] = values[begin:end]
+            for row in part[(chosen < 0).any(axis=1)].tolist():
+                ids[row] = np.array([i for x in ids[row].tolist() for i in pieces.spelled(x)], np.int32)
     return ids, scores, losses
 
 
@@ -223,15 +211,46 @@ def n_best_of_word(pieces: Pieces, word: str, n: int) -> list[tuple[float, list[
     return found
 
 
-def n_best_texts(pieces: Pieces, texts: list[str], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
+class SeenWords:
+    """Segmentations of the words met so far; forgets them all beyond :data:`MOST_WORDS`."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.scores, self.losses = np.zeros(0), np.zeros(0)
+        self.options: dict[str, list[tuple[float, list[int]]]] = {}
+
+    def places_of(self, words: list[str]) -> np.ndarray:
+        """Where the arrays hold these different words, after adding the new ones."""
+        if len(self.places) > MOST_WORDS:
+            self.forget()
+        new = [w for w in words if w not in self.places]
+        if new:
+            ids, scores, losses = best_of_words(self.pieces, new)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.ids = np.concatenate([self.ids, *ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
+            self.scores, self.losses = np.concatenate([self.scores, scores]), np.concatenate([self.losses, losses])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
+        if len(self.options.get(word, ())) < n:
+            self.options[word] = n_best_of_word(self.pieces, word, n)
+        return self.options[word][:n]
+
+
+def n_best_texts(seen: SeenWords, texts: list[str], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
     """For each normalized text its n best segmentations as (score, ids), best first."""
     coded, starts = words_of(texts)
     words = coded.dictionary.to_pylist()
-    ids, scores, losses = best_of_words(pieces, words)
-    flat = pa.array(ids, pa.list_(pa.int32()))
-    values, ends = flat.flatten().to_numpy(), flat.offsets.to_numpy()
-    options = functools.cache(lambda word: n_best_of_word(pieces, words[word], n))
-    for codes in np.split(coded.indices.to_numpy(), starts[1:-1]):
+    places = seen.places_of(words)
+    values, ends, scores, losses = seen.ids, seen.ends, seen.scores, seen.losses
+    for own in np.split(coded.indices.to_numpy(), starts[1:-1]):
+        codes = places[own]
         begin, end = ends[codes], ends[codes + 1]
         steps = np.concatenate([[0], np.cumsum(end - begin)])
         best = values[np.repeat(begin - steps[:-1], end - begin) + np.arange(steps[-1])]
@@ -239,8 +258,8 @@ def n_best_texts(pieces: Pieces, texts: list[str], n: int) -> Iterator[list[tupl
         ranked: list[tuple[float, dict[int, list[int]]]] = [(0.0, {})]
         # Changing any other word loses more than each of these alternatives.
         for place in np.argsort(losses[codes], kind="stable")[: n - 1].tolist():
-            top, *others = options(int(codes[place]))
-            more = [(loss + top[0] - score, kept | {place: own}) for loss, kept in ranked for score, own in others]
+            top, *others = seen.n_best(words[own[place]], n)
+            more = [(loss + top[0] - score, kept | {place: ids}) for loss, kept in ranked for score, ids in others]
             ranked = sorted(ranked + more, key=lambda r: r[0])[:n]
         out = []
         for loss, changed in ranked:
@@ -252,29 +271,28 @@ def n_best_texts(pieces: Pieces, texts: list[str], n: int) -> Iterator[list[tupl
         yield out
 
 
-def segmented(documents: DataFrame, path: str, scores: np.ndarray, n: int = 3) -> DataFrame:
+def segmented_batches(batches: Iterator[pa.RecordBatch], path: str, n: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``rank``, ``score``, ``ids`` and ``normalized`` of each text's n best segmentations."""
+    seen = SeenWords(load_pieces(path))
+    for batch in chunked(batches, max_bytes=CHUNK_BYTES // 4):
+        texts = seen.pieces.model.normalize(as_strings(batch.column("text")).to_pylist())
+        found = list(n_best_texts(seen, texts, n))
+        place = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        rank, score, ids = zip(*((rank, score, ids) for own in found for rank, (score, ids) in enumerate(own, 1)))
+        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate(ids))
+        columns = [pa.array(rank, pa.int32()), pa.array(score, pa.float64()), lists, pa.array(texts, pa.string()).take(pa.array(place))]
+        names = ["doc_id", "rank", "score", "ids", "normalized"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(place)), *columns], names=names)
+
+
+def segmented(documents: DataFrame, path: str, n: int = 3) -> DataFrame:
     """``doc_id``, ``rank`` (from 1), ``score`` and ``ids`` of each text's n best segmentations.
 
     ``normalized`` is the text as the model sees it, with spaces marked.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(scores)
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(path, sent.value)
-        for batch in chunked(batches):
-            texts = pieces.model.normalize(as_strings(batch.column("text")).to_pylist())
-            rows = [
-                (place, rank, score, ids)
-                for place, found in enumerate(n_best_texts(pieces, texts, n))
-                for rank, (score, ids) in enumerate(found, 1)
-            ]
-            place, rank, score, ids = zip(*rows)
-            owners = [column.take(pa.array(place)) for column in (batch.column("doc_id"), pa.array(texts, pa.string()))]
-            columns = [owners[0], pa.array(rank, pa.int32()), pa.array(score), pa.array(ids, pa.list_(pa.int32())), owners[1]]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "rank", "score", "ids", "normalized"])
-
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(segment, "doc_id long, rank int, score double, ids array<int>, normalized string")
+    schema = "doc_id long, rank int, score double, ids array<int>, normalized string"
+    return rows.mapInArrow(lambda batches: segmented_batches(batches, path, n), schema)
 
 
 @functools.lru_cache(maxsize=2)
@@ -318,11 +336,9 @@ def segmentation_digests(spark: SparkSession, base: str) -> DataFrame:
     ``restored`` tells whether decoding gives the normalized text again.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    documents = read_table(spark, base, "documents")
-    found = segmented(documents, path, piece_scores(documents, path))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in segmented_batches(batches, path, 3):
             ids = batch.column("ids")
             ends, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
             sums = [zlib.crc32(values[a:b].astype("<u4").tobytes()) for a, b in zip(ends[:-1], ends[1:])]
@@ -330,4 +346,5 @@ def segmentation_digests(spark: SparkSession, base: str) -> DataFrame:
             columns = [*batch.columns[:3], pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64()), restored]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "rank", "score", "n_pieces", "ids_crc32", "restored"])
 
-    return found.mapInArrow(digest, "doc_id long, rank int, score double, n_pieces long, ids_crc32 long, restored boolean")
+    rows = read_table(spark, base, "documents").select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(digest, "doc_id long, rank int, score double, n_pieces long, ids_crc32 long, restored boolean")

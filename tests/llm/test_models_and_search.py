@@ -80,8 +80,7 @@ PIECES = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL)
 
 
 def test_n_best_segmentations_match_enumeration():
-    size = segmentation.load_model(PIECES).get_piece_size()
-    pieces = segmentation.Pieces(PIECES, np.log(np.random.default_rng(2).random(size) / size))
+    pieces = segmentation.load_pieces(PIECES)
 
     def all_scores(text):
         for cuts in itertools.product((0, 1), repeat=len(text) - 1):
@@ -92,22 +91,21 @@ def test_n_best_segmentations_match_enumeration():
 
     for text in ("to be it", "hello", "a\tb", "the 中\x85"):
         normal = pieces.model.normalize(text)
-        found = next(segmentation.n_best_texts(pieces, [normal], 4))
+        found = next(segmentation.n_best_texts(segmentation.SeenWords(pieces), [normal], 4))
         assert [s for s, _ in found] == pytest.approx(sorted(all_scores(normal), reverse=True)[:4])
         assert all(pieces.model.decode(ids.tolist()) == text for _, ids in found)
 
 
 def test_long_words_segment_like_short_ones(monkeypatch):
-    size = segmentation.load_model(PIECES).get_piece_size()
-    pieces = segmentation.Pieces(PIECES, np.log(np.random.default_rng(4).random(size) / size))
+    pieces = segmentation.load_pieces(PIECES)
     words = ["▁understanding", "▁x", "中\x85é", "▁" * 9, "▁international!"]
     short = segmentation.best_of_words(pieces, words)
     monkeypatch.setattr(segmentation, "LONG_WORD", 0)
     long = segmentation.best_of_words(pieces, words)
-    assert long[0] == short[0]
+    assert [ids.tolist() for ids in long[0]] == [ids.tolist() for ids in short[0]]
     assert long[1] == pytest.approx(short[1]) and long[2] == pytest.approx(short[2])
     monkeypatch.undo()
-    [(_, ids)] = next(segmentation.n_best_texts(pieces, [pieces.model.normalize("ab中" * 20_000)], 1))
+    [(_, ids)] = next(segmentation.n_best_texts(segmentation.SeenWords(pieces), [pieces.model.normalize("ab中" * 20_000)], 1))
     assert pieces.model.decode(ids.tolist()) == "ab中" * 20_000
 
 
@@ -118,8 +116,7 @@ def test_common_words_stay_whole_and_texts_are_restored(spark):
     own = [" ".join(draw.choice(common) for _ in range(30)) for _ in range(40)]
     rows = list(enumerate([*own, None, "", " ", "  two  spaces\n", "中\x85 é ▁ x", own[0]]))
     docs = spark.createDataFrame([(i, text, "x", 1) for i, text in rows], "doc_id int, text string, ids string, rank int")
-    scores = segmentation.piece_scores(docs, PIECES)
-    found = segmentation.decoded(segmentation.segmented(docs, PIECES, scores), PIECES).collect()
+    found = segmentation.decoded(segmentation.segmented(docs, PIECES), PIECES).collect()
     model = segmentation.load_model(PIECES)
     best = {r.doc_id: r for r in found if r.rank == 1}
     assert set(best) == {i for i, _ in rows}
@@ -127,9 +124,19 @@ def test_common_words_stay_whole_and_texts_are_restored(spark):
     for row in found:
         assert row.text == (rows[row.doc_id][1] or "").replace("▁", " ") == model.decode(row.ids)
     assert len({tuple(r.ids) for r in found if r.doc_id == 0}) == 3
-    none = segmentation.piece_scores(docs.where("false"), PIECES)
-    assert np.allclose(none, -np.log(len(none)))
-    assert segmentation.segmented(docs.where("false"), PIECES, none).count() == 0
+    assert segmentation.segmented(docs.where("false"), PIECES).count() == 0
+
+
+def test_segmentations_stay_the_same_when_words_are_forgotten(monkeypatch):
+    draw = random.Random(8)
+    own = ["▁" + "▁".join("".join(draw.choice("abcdehint\n") for _ in range(6)) for _ in range(20)) for _ in range(9)]
+    pieces = segmentation.load_pieces(PIECES)
+    plain = list(segmentation.n_best_texts(segmentation.SeenWords(pieces), own, 3))
+    monkeypatch.setattr(segmentation, "MOST_WORDS", 30)
+    seen = segmentation.SeenWords(pieces)
+    for text, expected in zip(own, plain):
+        [found] = segmentation.n_best_texts(seen, [text], 3)
+        assert [(s, i.tolist()) for s, i in found] == [(pytest.approx(s), i.tolist()) for s, i in expected]
 
 
 def test_top_inner_products_match_brute_force(spark, monkeypatch):
