@@ -12,7 +12,8 @@ hashes they need there and get the counts back, so neither the driver nor a
 worker ever holds more than a part.
 
 The probability of a word mixes its own share of the corpus with its share
-after the word before it.
+after the word before it. After a word that the model has never seen, and at
+the start of a text, the word's own share counts alone.
 
 Words are lower-cased (A-Z); every text ends with an end token, so a null or
 blank text is that token alone. Repeated rows are scored once each.
@@ -239,7 +240,8 @@ def model_scores(counts: CountFilter | KnownCounts, found: np.ndarray, offsets:
     chance = (single + 0.1) / floor
     hashes, at = pairs(found, offsets)
     after = np.minimum(counts.counts(hashes), np.minimum(single[at], single[at - 1])) / np.maximum(single[at - 1], 1)
-    chance[at] = (1 - pair_share) * chance[at] + pair_share * after
+    share = np.where(single[at - 1] > 0, pair_share, 0)
+    chance[at] = (1 - share) * chance[at] + share * after
     return np.add.reduceat(np.log10(chance), offsets[:-1])
 
 

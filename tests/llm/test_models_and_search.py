@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,29 @@ def test_base_scores_are_exact_and_lookups_agree(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_model_scores_match_a_plain_bigram_model():
+    learned, scored = ["a b a c", "b a", "", "a a b"], ["a b", "x a b", "b x x a", "", "c c"]
+    own = [[*t.split(), None] for t in learned]
+    single, double = Counter(itertools.chain(*own)), Counter(p for t in own for p in itertools.pairwise(t))
+    floor = sum(single.values()) + 0.1 * (len(single) + 1)
+
+    def chance(before, word):
+        alone = (single[word] + 0.1) / floor
+        return 0.7 * alone + 0.3 * double[before, word] / single[before] if single[before] else alone
+
+    for before in ("a", "b", "x"):  # all words after one, and one share for those never seen
+        assert sum(chance(before, w) for w in [*single, "unseen"]) == pytest.approx(1)
+    found, offsets = language_model.tokens(pa.array(learned))
+    grams = np.concatenate([found, language_model.pairs(found, offsets)[0]])
+    scores = language_model.model_scores(
+        language_model.KnownCounts(*language_model.tally(grams)), *language_model.tokens(pa.array(scored)), floor, 0.3
+    )
+    for text, score in zip(scored, scores):
+        words = [*text.split(), None]
+        first = math.log10((single[words[0]] + 0.1) / floor)
+        assert score == pytest.approx(first + sum(math.log10(chance(*p)) for p in itertools.pairwise(words)))
+
+
 def test_count_filter_finds_counts_within_a_level():
     hashes = np.arange(1, 500, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     counts = np.arange(1, 500)
