@@ -6,10 +6,11 @@ level until one is missing, which gives the count to within half a step; the
 only errors are rare overestimates. The filter is built in segments, one per
 group of hashes, each as large as its n-grams need, so every n-gram is stored.
 
-While the filter and the exact vocabulary are small, every worker holds all of
-both. Beyond that they stay where they were built: chunks of texts send the
-hashes they need there and get the counts back, so neither the driver nor a
-worker ever holds more than a part.
+For a small corpus every worker holds the whole filter and the exact
+vocabulary. Otherwise each chunk of texts sends its n-grams to their segments
+once: the segments are built from them and answer with the counts straight
+away, so neither the driver nor a worker ever holds more than a part, and what
+is sent grows with the corpus.
 
 The probability of a word mixes its own share of the corpus with its share
 after the word before it. After a word that the model has never seen, and at
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm.words import CHUNK_BYTES, chunked, mixed, split_words, word_hashes
+from dimflow.llm.words import CHUNK_BYTES, chunked, distinct, mixed, split_words, word_hashes
 from dimflow.session import ensure_checkpoint_dir
 from dimflow.sources.tables import read_table
 
@@ -39,7 +40,9 @@ LEVEL_BASE = 1.5
 BITS_PER_LEVEL = 16
 MOST_LEVELS = 150
 SEGMENT_TOKENS = 8 << 20
-SENT_BYTES = 192 << 20
+SENT_BYTES = 16 << 20
+FEW_BUCKETS, BUCKET_BYTES = 256, 64 << 20
+LOOKED_UP = 1 << 20
 _KEY_BITS = np.uint64(40)
 _KEY_MASK = (np.uint64(1) << _KEY_BITS) - np.uint64(1)
 
@@ -139,6 +142,18 @@ def segment_of(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def _five_bytes(keys: np.ndarray) -> np.ndarray:
+    """Keys below 2**40 in five bytes each."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").reshape(-1)
+
+
+def _eight_bytes(short: bytes) -> np.ndarray:
+    """The keys that :func:`_five_bytes` wrote."""
+    keys = np.zeros((len(short) // 5, 8), np.uint8)
+    keys[:, :5] = np.frombuffer(short, np.uint8).reshape(-1, 5)
+    return keys.reshape(-1).view("<u8")
+
+
 class CountFilter:
     """A Bloom filter of (n-gram, level) in segments of different sizes."""
 
@@ -203,28 +218,19 @@ COUNT_AT = np.array([count_at(level) for level in range(MOST_LEVELS + 1)])
 def filter_segments(texts: DataFrame, segments: int) -> DataFrame:
     """Count all words and word pairs of ``text`` and store them: ``segment`` and its ``bits``."""
 
-    def five_bytes(keys: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").reshape(-1)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             found, offsets = tokens(batch.column("text"))
             hashes, counts = tally(np.concatenate([found, pairs(found, offsets)[0]]))
             segment, keys = placed(hashes, segments)
             once = counts == 1
-            single = {b: k for b, k in _by_bucket(segment[once], [five_bytes(keys[once])])}
-            several = {b: v for b, *v in _by_bucket(segment[~once], [five_bytes(keys[~once]), counts[~once].astype("<u4")])}
+            single = {b: k for b, k in _by_bucket(segment[once], [_five_bytes(keys[once])])}
+            several = {b: v for b, *v in _by_bucket(segment[~once], [_five_bytes(keys[~once]), counts[~once].astype("<u4")])}
             rows = ((b, single.get(b, b""), *several.get(b, (b"", b""))) for b in sorted(single | several))
             yield _rows(rows, ["segment", "single", "several", "counts"])
 
-    def eight_bytes(table: pa.Table, column: str) -> np.ndarray:
-        short = _joined(table, column, np.uint8).reshape(-1, 5)
-        keys = np.zeros((len(short), 8), np.uint8)
-        keys[:, :5] = short
-        return keys.reshape(-1).view("<u8")
-
     def build(table: pa.Table) -> pa.Table:
-        single, several = eight_bytes(table, "single"), eight_bytes(table, "several")
+        single, several = (_eight_bytes(_joined(table, c, np.uint8).tobytes()) for c in ("single", "several"))
         counts = np.concatenate([np.ones(len(single), np.int64), _joined(table, "counts", "<u4")])
         content = segment_of(*_summed(np.concatenate([single, several]), counts))
         return pa.table({"segment": [table.column("segment")[0].as_py()], "bits": pa.array([content], pa.binary())})
@@ -252,13 +258,14 @@ class Scorer:
     floor: float
     pair_share: float
 
-    def __call__(self, rows: pa.RecordBatch | pa.Table, exact: KnownCounts, model: CountFilter | KnownCounts) -> list[pa.Array]:
-        found, offsets = tokens(_one_array(rows.column("text")))
+    def __call__(
+        self, doc_id: pa.Array, found: np.ndarray, offsets: np.ndarray, exact: KnownCounts, model: CountFilter | KnownCounts
+    ) -> list[pa.Array]:
         count = exact.counts(found)
         known = np.add.reduceat((count > 0).astype(np.int64), offsets[:-1])
         base = np.add.reduceat(np.log10((count + 0.1) / self.floor), offsets[:-1])
         scores = model_scores(model, found, offsets, self.floor, self.pair_share)
-        return [_one_array(rows.column("doc_id")), *(pa.array(x) for x in (np.diff(offsets), known, base, scores))]
+        return [doc_id, *(pa.array(x) for x in (np.diff(offsets), known, base, scores))]
 
 
 SCORED = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -279,64 +286,104 @@ def _scored_by_broadcast(rows: DataFrame, vocabulary: DataFrame, stored: DataFra
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
-            yield pa.RecordBatch.from_arrays(scorer(batch, *sent.value), names=list(SCORED))
+            scores = scorer(batch.column("doc_id"), *tokens(batch.column("text")), *sent.value)
+            yield pa.RecordBatch.from_arrays(scores, names=list(SCORED))
 
     return rows.mapInArrow(score, SCORED_SCHEMA)
 
 
-def _questions(texts: pa.Array, buckets: int, segments: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """What a chunk of texts looks up: places in order, the hashes there, and how many of them are exact counts.
+@dataclass
+class Questions:
+    """What a chunk of texts looks up: its words in buckets of the vocabulary, its n-grams in segments of the filter.
+
+    Answers come back bucket after bucket and then segment after segment. In a
+    segment, the n-grams that the chunk holds once come first.
+    """
 
-    Buckets of the vocabulary are the places below 0, segments of the filter the others.
+    found: np.ndarray
+    offsets: np.ndarray
+    buckets: int
+    segments: int
+
+    def __post_init__(self):
+        self.words = distinct(self.found)
+        self.grams, self.counts = tally(np.concatenate([self.found, pairs(self.found, self.offsets)[0]]))
+        self.bucket = (self.words % np.uint64(self.buckets)).astype(np.int64)
+        self.segment, self.keys = placed(self.grams, self.segments)
+        self.by_bucket = np.argsort(self.bucket, kind="stable")
+        self.by_segment = np.argsort(2 * self.segment + (self.counts > 1), kind="stable")
+
+    def rows(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """Per place its hashes, and how often the chunk holds those n-grams that it holds several times.
+
+        Buckets are the places below 0.
+        """
+        at = self.by_bucket
+        for bucket, words in _by_bucket(self.bucket[at], [self.words[at]]):
+            yield bucket - self.buckets, words, b""
+        at = self.by_segment
+        for segment, keys, counts in _by_bucket(self.segment[at], [_five_bytes(self.keys[at]), self.counts[at].astype("<u4")]):
+            counts = np.frombuffer(counts, "<u4")
+            yield segment, keys, counts[counts > 1].tobytes()
+
+    def answered(self, answers: bytes) -> tuple[KnownCounts, KnownCounts]:
+        """Exact counts and the filter's counts, from the answers in the order of their places."""
+        exact, levels = np.empty(len(self.words), np.int64), np.empty(len(self.grams), np.uint8)
+        exact[self.by_bucket] = np.frombuffer(answers, "<i8", len(self.words))
+        levels[self.by_segment] = np.frombuffer(answers, np.uint8, offset=8 * len(self.words))
+        return KnownCounts(self.words, exact), KnownCounts(self.grams, COUNT_AT[levels])
+
+
+def _segment_answers(keys: list[np.ndarray], counts: list[np.ndarray], learned: np.ndarray) -> Iterator[bytes]:
+    """Build one segment from the n-grams of all chunks that are learned from; yield every chunk's levels."""
+    taught = [k for k, own in zip(keys, learned) if own]
+    often = [np.concatenate([np.ones(len(k) - len(c), np.int64), c]) for k, c, own in zip(keys, counts, learned) if own]
+    model = CountFilter(1, [(0, segment_of(*_summed(np.concatenate(taught), np.concatenate(often))))] if taught else [])
+    ends = np.cumsum([len(k) for k in keys])
+    begin = 0
+    while begin < len(keys):  # many small chunks are looked up together
+        end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + LOOKED_UP, side="right")))
+        levels = model.levels(np.concatenate(keys[begin:end]))
+        for part in np.split(levels, np.cumsum([len(k) for k in keys[begin : end - 1]])):
+            yield part.tobytes()
+        begin = end
+
+
+def _scored_by_lookup(rows: DataFrame, sizes: dict[bool, int], vocabulary: DataFrame, buckets: int, segments: int, scorer: Scorer) -> DataFrame:
+    """Chunks of texts send their n-grams to the segments, which learn from them and answer.
+
+    Texts that are learned from and others are in different chunks; those of
+    the others are numbered below 0. ``sizes`` has the bytes of both.
     """
-    found, offsets = tokens(texts)
-    words = np.unique(found)
-    grams = np.unique(np.concatenate([words, pairs(found, offsets)[0]]))
-    places = np.concatenate([-1 - (words % np.uint64(buckets)).astype(np.int64), placed(grams, segments)[0]])
-    order = np.argsort(places, kind="stable")
-    return places[order], np.concatenate([words, grams])[order], len(words)
-
-
-def _scored_by_lookup(
-    rows: DataFrame, vocabulary: DataFrame, stored: DataFrame, buckets: int, segments: int, scorer: Scorer
-) -> DataFrame:
-    """Chunks of texts ask for the counts they need where these are stored."""
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // CHUNK_BYTES))
-    chunks = rows.withColumn("chunk", chunk).groupBy("chunk")
+    place = lambda own: F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + sizes.get(own, 0) // CHUNK_BYTES))
+    chunk = F.when(F.col("learned"), place(True)).otherwise(-1 - place(False))
+    chunks = rows.select("doc_id", "text", chunk.alias("chunk")).groupBy("chunk")
+
+    def questions(table: pa.Table) -> Questions:
+        return Questions(*tokens(_one_array(table.column("text"))), buckets, segments)
 
     def ask(table: pa.Table) -> pa.Table:
-        places, hashes, _ = _questions(_one_array(table.column("text")), buckets, segments)
-        asked = pa.Table.from_batches([_rows(_by_bucket(places, [hashes]), ["place", "hashes"])])
+        asked = pa.Table.from_batches([_rows(questions(table).rows(), ["place", "hashes", "counts"])])
         return asked.append_column("chunk", pa.array([table.column("chunk")[0].as_py()] * len(asked), pa.int64()))
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        content = [held.column(c)[0].as_py() if len(held) else b"" for c in ("content", "counts")]
-        exact = len(asked) > 0 and asked.column("place")[0].as_py() < 0
-        if exact:
-            known = KnownCounts(np.frombuffer(content[0], "<u8"), np.frombuffer(content[1], "<i8"))
+        hashes = [h.as_py() for h in asked.column("hashes")]
+        if len(asked) and asked.column("place")[0].as_py() < 0:
+            words, known = (held.column(c)[0].as_py() if len(held) else b"" for c in ("words", "known"))
+            exact = KnownCounts(np.frombuffer(words, "<u8"), np.frombuffer(known, "<i8"))
+            found = [exact.counts(np.frombuffer(h, "<u8")).astype("<i8").tobytes() for h in hashes]
         else:
-            model = CountFilter(1, [(0, content[0])] if content[0] else [])
-        found = []
-        for hashes in asked.column("hashes"):
-            hashes = np.frombuffer(hashes.as_buffer(), "<u8")
-            found.append((known.counts(hashes).astype("<i8") if exact else model.levels(hashes)).tobytes())
+            counts = [np.frombuffer(c.as_py(), "<u4") for c in asked.column("counts")]
+            found = list(_segment_answers([_eight_bytes(h) for h in hashes], counts, asked.column("chunk").to_numpy() >= 0))
         return pa.table([_one_array(asked.column("chunk")), _one_array(asked.column("place")), pa.array(found, pa.binary())], names=["chunk", "place", "found"])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        _, hashes, n_words = _questions(_one_array(table.column("text")), buckets, segments)
-        found = b"".join(v.as_py() for v in answers.sort_by("place").column("found"))
-        exact, levels = np.frombuffer(found, "<i8", n_words), np.frombuffer(found, np.uint8, offset=8 * n_words)
-        counts = []
-        for keys, values in ((hashes[:n_words], exact), (hashes[n_words:], COUNT_AT[levels])):
-            order = np.argsort(keys)
-            counts.append(KnownCounts(keys[order], values[order]))
-        return pa.table(scorer(table, *counts), names=list(SCORED))
-
-    held = vocabulary.select((-1 - F.col("bucket")).alias("place"), F.col("words").alias("content"), "counts").unionByName(
-        stored.select(F.col("segment").alias("place"), F.col("bits").alias("content"), F.lit(b"").alias("counts"))
-    )
-    asked = chunks.applyInArrow(ask, "place long, hashes binary, chunk long")
+        own = questions(table)
+        counts = own.answered(b"".join(v.as_py() for v in answers.sort_by("place").column("found")))
+        return pa.table(scorer(_one_array(table.column("doc_id")), own.found, own.offsets, *counts), names=list(SCORED))
+
+    held = vocabulary.select((F.col("bucket") - buckets).alias("place"), "words", F.col("counts").alias("known"))
+    asked = chunks.applyInArrow(ask, "place long, hashes binary, counts binary, chunk long")
     answers = asked.groupBy("place").cogroup(held.groupBy("place")).applyInArrow(answer, "chunk long, place long, found binary")
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORED_SCHEMA)
 
@@ -346,23 +393,25 @@ def scored_texts(documents: DataFrame, training: Column, pair_share: float = 0.1
 
     ``base_score`` is the plain unigram score from exact counts, ``score``
     that of the model. Both are the same whether the counts are sent to all
-    workers, as up to :data:`SENT_BYTES` of them are, or looked up.
+    workers, as for up to :data:`SENT_BYTES` of text, or looked up.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    learned = documents.where(training)
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("learned"))
+    sizes = {r.learned: r.size or 0 for r in rows.groupBy("learned").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    size = sum(sizes.values())
+    # Every chunk asks every bucket, so there are only as many as keep each one small.
+    buckets = max(min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), FEW_BUCKETS), size // BUCKET_BYTES)
+    learned = rows.where("learned")
     vocabulary = word_counts(learned, buckets).checkpoint()
     n_words, n_tokens = vocabulary.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     segments = max(buckets, -(-n_tokens // SEGMENT_TOKENS))
-    stored = filter_segments(learned, segments).checkpoint()
-    size = 16 * n_words + (stored.agg(F.sum(F.octet_length("bits"))).first()[0] or 0)
     scorer = Scorer(n_tokens + 0.1 * (n_words + 1), pair_share)
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
     if size <= SENT_BYTES:
-        scores = _scored_by_broadcast(rows, vocabulary, stored, segments, scorer)
+        stored = filter_segments(learned, segments).checkpoint()
+        scores = _scored_by_broadcast(rows.select("doc_id", "text"), vocabulary, stored, segments, scorer)
     else:
-        scores = _scored_by_lookup(rows, vocabulary, stored, buckets, segments, scorer)
+        scores = _scored_by_lookup(rows, sizes, vocabulary, buckets, segments, scorer)
     train_tokens = F.lit(n_tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 

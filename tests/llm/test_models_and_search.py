@@ -78,6 +78,25 @@ def test_count_filter_grows_with_its_ngrams():
         assert (filled.counts(keys[:size] + np.uint64(1 << 30)) > 0).mean() < 0.02
 
 
+def test_chunks_send_every_ngram_once_and_segments_answer_from_them():
+    learned, other = (language_model.Questions(*language_model.tokens(pa.array(t)), 2, 3) for t in (["a b a b c", "a", None], ["b a x"]))
+    sent = [list(q.rows()) for q in (learned, other)]
+    assert [sum(len(h) for place, h, _ in rows if place >= 0) for rows in sent] == [5 * len(q.grams) for q in (learned, other)]
+    answers = [b"", b""]
+    for q, rows in enumerate(sent):  # exact counts are looked up elsewhere
+        answers[q] = b"".join(h for place, h, _ in rows if place < 0)
+    for segment in range(3):
+        asked = [(q, h, c) for q, rows in enumerate(sent) for place, h, c in rows if place == segment]
+        keys, counts = [language_model._eight_bytes(h) for _, h, _ in asked], [np.frombuffer(c, "<u4") for *_, c in asked]
+        for (q, *_), found in zip(asked, language_model._segment_answers(keys, counts, np.array([q == 0 for q, *_ in asked]))):
+            answers[q] += found
+    known = learned.answered(answers[0])[1]
+    assert (known.values >= learned.counts / 1.5).all()
+    _, again = other.answered(answers[1])
+    shared = np.isin(other.grams, learned.grams)
+    assert shared.any() and (again.values[shared] == known.counts(other.grams[shared])).all()
+
+
 def test_grammar_weighs_context():
     grammar = toxicity.clause_grammar()
     weigh = lambda text: toxicity.clause_weight(grammar, [toxicity.classify(w, {"moron": 1.0}) for w in text.split()])
