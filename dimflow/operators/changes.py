@@ -12,12 +12,15 @@ reduced batch (one change per key) to a keyed table:
 after every batch to a :class:`~dimflow.sources.tables.VersionedTable`. The
 log records the last applied batch, so a stopped run resumes at the next
 unapplied batch and no batch is applied twice. Each batch reads the state
-the previous one wrote, which also keeps the lineage one batch long.
+the previous one wrote, which also keeps the lineage one batch long. The
+states of a large table are clustered by key, so it is shuffled once and not
+again for every batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +28,13 @@ from pyspark.sql import types as T
 
 from dimflow.operators.latest import latest_per_key, non_null_key
 from dimflow.operators.merge import SOURCE, Delete, Insert, Update, keyed_merge
-from dimflow.sources.tables import VersionedTable
+from dimflow.sources.tables import VersionedTable, read_clustered
 
 BATCH_ATTACHMENT = "batch"
 QUARANTINE_ATTACHMENT = "quarantine"
 DIGEST_ATTACHMENT = "digest"
+BUCKETS_ATTACHMENT = "buckets"
+CLUSTERED_ROWS = 1_000_000
 _KEYED = "_keyed"
 
 
@@ -99,6 +104,7 @@ class BatchReplay:
         self.step = step
         self._head = None
         self._fresh = fresh
+        self._buckets = None
 
     def head(self) -> tuple[int, str, dict] | None:
         """Newest published ``(version, folder, attachments)``.
@@ -134,6 +140,22 @@ class BatchReplay:
             self._head = (0, self.table.publish(initial, version=0, attachments=attachments), attachments)
         self._fresh = False
 
+    def _read(self, folder: str, attachments: dict) -> DataFrame:
+        """A published state, with its clustering if it has one."""
+        buckets = int(attachments.get(BUCKETS_ATTACHMENT) or 0)
+        return read_clustered(self.spark, folder, self.keys, buckets) if buckets else self.spark.read.parquet(folder)
+
+    def _clustered(self, state: DataFrame, attachments: dict) -> tuple[DataFrame, int]:
+        """The state to merge a batch into and the buckets of the next one: 0 while the table is small."""
+        if self._buckets is None:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._buckets = int(attachments.get(BUCKETS_ATTACHMENT) or 0)
+            if self._buckets < partitions:
+                self._buckets = partitions if state.count() >= CLUSTERED_ROWS else 0
+        if self._buckets and attachments.get(BUCKETS_ATTACHMENT) != str(self._buckets):
+            state = state.repartition(self._buckets, *self.keys)
+        return state, self._buckets
+
     def apply(
         self, batch_no: int, rows: DataFrame, quarantine: str | None = None, digest: str = ""
     ) -> bool:
@@ -147,15 +169,17 @@ class BatchReplay:
         last = self.last_applied()
         if last is not None and batch_no <= last:
             return False
-        version, folder, _ = self.head()
+        version, folder, before = self.head()
         keyed, null_keys = non_null_key(rows, self.keys)
-        state = self.spark.read.parquet(folder)
+        state, buckets = self._clustered(self._read(folder, before), before)
         if quarantine is None:
             quarantine = self.table.new_folder(f"quarantine-b{batch_no}")
             null_keys.write.mode("errorifexists").parquet(quarantine)
         attachments = {BATCH_ATTACHMENT: str(batch_no), QUARANTINE_ATTACHMENT: quarantine}
         attachments[DIGEST_ATTACHMENT] = digest
-        published = self.table.publish(self.step(state, keyed), version=version + 1, attachments=attachments)
+        if buckets:
+            attachments[BUCKETS_ATTACHMENT] = str(buckets)
+        published = self.table.publish(self.step(state, keyed), version + 1, attachments, self.keys, buckets)
         self._head = (version + 1, published, attachments)
         return True
 
@@ -242,14 +266,14 @@ class BatchReplay:
         log = self.table.attachments().where((applied == "") | (applied.try_cast("int") <= batch_no))
         return self.spark.read.parquet(log.orderBy(F.desc("version")).first()["path"])
 
-    def published_steps(self) -> list[tuple[int, str, str]]:
-        """Per applied batch, in order, the folders of the states before and after it."""
+    def published_steps(self) -> list[tuple[int, Callable[[], tuple[DataFrame, DataFrame]]]]:
+        """Per applied batch, in order, a function that reads the states before and after it."""
         log = self.table.attachments()
         if log is None:
             return []
-        batch = F.col("attachments")[BATCH_ATTACHMENT]
-        states = log.select("version", "path", batch.alias("b")).orderBy("version").collect()
-        return [(int(after["b"]), before["path"], after["path"]) for before, after in zip(states, states[1:])]
+        states = log.select("version", "path", "attachments").orderBy("version").collect()
+        read = lambda *entries: tuple(self._read(e["path"], e["attachments"]) for e in entries)
+        return [(int(pair[1]["attachments"][BATCH_ATTACHMENT]), partial(read, *pair)) for pair in zip(states, states[1:])]
 
     def quarantine_folders(self) -> dict[int, str]:
         """Folder of the quarantined rows of every applied batch.

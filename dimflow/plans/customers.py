@@ -496,12 +496,12 @@ def customer_dimension_changes(
     changes = dimension_changes(spark, root, read_table(spark, base, "customer_versions"))
     written = changes.published()
     pending = []
-    for batch_no, before, after in replay.published_steps():
+    for batch_no, states in replay.published_steps():
         if str(batch_no) in written:
             continue
         touched = feed.where((F.col("batch_no") == batch_no) & F.col(KEY).isNotNull()).select(KEY).distinct()
-        states = [spark.read.parquet(path).join(touched, KEY, "left_semi") for path in (before, after)]
-        pending.append((batch_no, signed_difference(*states).withColumn("batch_no", F.lit(batch_no))))
+        own = [state.join(touched, KEY, "left_semi") for state in states()]
+        pending.append((batch_no, signed_difference(*own).withColumn("batch_no", F.lit(batch_no))))
     if pending:
         rows = reduce(DataFrame.unionByName, [rows for _, rows in pending])
         changes.publish(rows.withColumn(TABLE, F.lit("changes")), [batch_no for batch_no, _ in pending])

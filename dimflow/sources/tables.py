@@ -12,7 +12,7 @@ never a mix, and a crash between the two steps leaves the old state current.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,13 +95,21 @@ class VersionedTable:
         df: DataFrame,
         version: int | None = None,
         attachments: Mapping[str, str] | None = None,
+        clustered_by: Sequence[str] = (),
+        buckets: int = 0,
     ) -> str:
-        """Write ``df`` as the new state and then log it; returns the state's folder."""
+        """Write ``df`` as the new state and then log it; returns the state's folder.
+
+        With ``buckets`` the state is clustered for :func:`read_clustered`.
+        """
         if version is None:
             head = self.head()
             version = 0 if head is None else head[0] + 1
         folder = self.new_folder(f"v{version}")
-        df.write.mode("errorifexists").parquet(folder)
+        if buckets:
+            write_clustered(df, folder, clustered_by, buckets)
+        else:
+            df.write.mode("errorifexists").parquet(folder)
         self.commit(version, folder, attachments)
         return folder
 
@@ -123,6 +131,28 @@ class VersionedTable:
         entry.write.mode("append").parquet(self.log_path)
 
 
+def write_clustered(df: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
+    """Write ``df`` to the new ``folder`` as Parquet files that each hold one bucket of ``keys``."""
+    name = f"dimflow_clustered_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, *keys).format("parquet").option("path", folder).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")  # an external table: its files stay
+
+
+def read_clustered(spark: SparkSession, folder: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Read what :func:`write_clustered` wrote, so that joins and groups on ``keys`` need not shuffle it.
+
+    Spark uses the buckets if there are at least ``spark.sql.shuffle.partitions`` of them.
+    """
+    name = f"dimflow_clustered_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema.fields)
+    by = ", ".join(f"`{k}`" for k in keys)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def recreate_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:
     """Drop table ``name`` if present and create it empty with the typed schema ``ddl``.
 

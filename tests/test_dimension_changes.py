@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from dimflow.operators import changes as replays
 from dimflow.operators.changes import signed_difference
 from dimflow.plans import customers
 from dimflow.sources.tables import read_table
@@ -93,3 +96,23 @@ def test_changes_turn_each_state_into_the_next(spark, small, tmp_path):
         assert Counter(tuple(r)[2:] for r in own if r.change == "added") == following - state
         assert Counter(tuple(r)[2:] for r in own if r.change == "removed") == state - following
         state = following
+
+
+def test_a_large_dimension_is_not_shuffled_for_every_batch(spark, small, tmp_path, monkeypatch):
+    plain = Counter(customers.customer_dimension_changes(spark, small, str(tmp_path / "plain")).collect())
+    monkeypatch.setattr(replays, "CLUSTERED_ROWS", 1)
+    root = str(tmp_path / "clustered")
+    customers.customer_dimension_changes(spark, small, root, stop_after=3)
+    assert Counter(customers.customer_dimension_changes(spark, small, root).collect()) == plain  # goes on from batch 4
+
+    replay = replays.BatchReplay(spark, f"{root}/dimension", ["customer_id"], "batch_no", customers.type2_batch_step)
+    _, states = replay.published_steps()[-1]
+    feed = read_table(spark, small, "customer_feed").where("customer_id IS NOT NULL")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(plan):
+            customers.type2_batch_step(states()[0], feed).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan.getvalue() and "Bucketed: false" not in plan.getvalue()
