@@ -116,3 +116,13 @@ def test_a_large_dimension_is_not_shuffled_for_every_batch(spark, small, tmp_pat
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Bucketed: true" in plan.getvalue() and "Bucketed: false" not in plan.getvalue()
+
+
+def test_a_clustered_replay_resumes_and_ends_in_the_same_dimension(spark, small, tmp_path, monkeypatch):
+    plain = Counter(customers.customer_type2_batch_replay(spark, small).collect())
+    monkeypatch.setattr(replays, "CLUSTERED_ROWS", 1)
+    root = str(tmp_path)
+    customers.customer_type2_batch_replay(spark, small, root, stop_after=10)
+    assert Counter(customers.customer_type2_batch_replay(spark, small, root).collect()) == plain
+    buckets = [r.attachments.get(replays.BUCKETS_ATTACHMENT) for r in replays.VersionedTable(spark, root).attachments().orderBy("version").collect()]
+    assert buckets[0] is None and set(buckets[1:]) == {"8"}
