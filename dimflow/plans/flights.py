@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from dimflow.functions.dates import days_between
 from dimflow.operators.joins import ROWS_PER_PIECE, split_join
+from dimflow.operators.repeats import gather_repeats
 from dimflow.operators.windows import global_row_number, pct_change
 from dimflow.session import new_run_dir
 from dimflow.sources import csv
@@ -88,7 +89,7 @@ SELECT *, 'no_distance' FROM flights WHERE distance IS NULL
 
 def flights_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct flights row (all columns, NULLs equal)."""
-    return _flights(spark, base).dropDuplicates()
+    return gather_repeats(_flights(spark, base)).dropDuplicates()
 
 
 FLIGHTS_DEDUP_SQL = "SELECT DISTINCT * FROM flights"

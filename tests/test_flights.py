@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
+from dimflow.operators.repeats import gather_repeats
 from dimflow.plans import flights
 from dimflow.sources.tables import read_table
 from tests.oracle import assert_same_rows
@@ -39,6 +43,25 @@ def test_scan_profile_counts_every_row(spark, medium):
     assert all(r.bytes > 0 and r.splits >= 1 for r in prof)
 
 
+def test_repeats_meet_in_tasks_of_bounded_size(spark):
+    rows = spark.range(20000).selectExpr("id % 10000 AS k", "IF(id < 10000, 0D, -0D) AS zero", "IF(id % 2 = 0, NULL, 'x') AS t")
+    gathered = gather_repeats(rows, rows_per_task=1000)
+    tasks = gathered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 20 and max(r["count"] for r in tasks) < 2000
+    assert gathered.dropDuplicates().count() == 10000
+    assert gather_repeats(rows.select("zero")).dropDuplicates().count() == 1
+
+
+@pytest.mark.parametrize("unrepeated", [flights.flights_dedup])
+def test_rows_are_compared_only_after_they_are_spread(spark, small, unrepeated):
+    # One input split may hold millions of rows, so no task may gather the distinct rows of a split.
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        unrepeated(spark, small).explain()
+    compared, spread, scanned = plan.getvalue().partition("Exchange")
+    assert "Aggregate" in compared and spread and "Aggregate" not in scanned and "Exchange" not in scanned
+
+
 def test_connections_do_not_depend_on_how_hubs_are_split(spark, small):
     table = read_table(spark, small, "flights")
     whole = {tuple(r) for r in flights.connections(table).collect()}
