@@ -109,15 +109,19 @@ def monthly_flights(spark: SparkSession, root: str, schema: T.StructType) -> Par
     return PartitionedTables(spark, root, T.StructType([*schema.fields, *added.fields]), by="month")
 
 
+def counted_repeats(flights: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its ``copies``."""
+    return gather_repeats(flights).groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def publish_monthly(flights: DataFrame, root: str) -> DataFrame:
     """Publish an export by month and account for its rows: one row per month of the export.
 
     Months that the export does not hold stay as they were published before.
-    Repeats are counted and dropped by one aggregate, which combines them before
-    the shuffle, and clean and rejected rows are written in the same pass.
+    Repeats are gathered first, then counted and dropped by one aggregate, and
+    clean and rejected rows are written in the same pass.
     """
-    distinct = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))
-    judged = distinct.withColumn("reasons", quarantine_reasons()).withColumn("month", _month())
+    judged = counted_repeats(flights).withColumn("reasons", quarantine_reasons()).withColumn("month", _month())
     placed = judged.withColumn(TABLE, F.when(F.size("reasons") == 0, F.lit(CLEAN)).otherwise(F.lit(REJECTED)))
     written = monthly_flights(flights.sparkSession, root, flights.schema).publish(placed)
     return written.groupBy("month").agg(

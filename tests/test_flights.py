@@ -52,7 +52,11 @@ def test_repeats_meet_in_tasks_of_bounded_size(spark):
     assert gather_repeats(rows.select("zero")).dropDuplicates().count() == 1
 
 
-@pytest.mark.parametrize("unrepeated", [flights.flights_dedup])
+def counted_flights(spark, base):
+    return flights.counted_repeats(read_table(spark, base, "flights"))
+
+
+@pytest.mark.parametrize("unrepeated", [flights.flights_dedup, counted_flights])
 def test_rows_are_compared_only_after_they_are_spread(spark, small, unrepeated):
     # One input split may hold millions of rows, so no task may gather the distinct rows of a split.
     plan = io.StringIO()
