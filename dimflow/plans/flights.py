@@ -12,14 +12,16 @@ Delay statistics count only rows that were not cancelled and have a value.
 from __future__ import annotations
 
 import time
+from math import ceil
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimflow.functions.counting import points_in_ranges
 from dimflow.functions.dates import days_between
-from dimflow.operators.joins import ROWS_PER_PIECE, split_join
-from dimflow.operators.repeats import gather_repeats
+from dimflow.operators.repeats import ROWS_PER_TASK, gather_repeats
 from dimflow.operators.windows import global_row_number, pct_change
 from dimflow.session import new_run_dir
 from dimflow.sources import csv
@@ -157,19 +159,21 @@ FROM c JOIN (SELECT strftime(flight_date, '%Y-%m') AS month, count(*) AS n FROM
 
 # Minutes between a planned arrival and a planned departure that make a connection, and that changing planes takes.
 EARLIEST, LATEST, CHANGE = 45, 240, 45
-SLOT = LATEST - EARLIEST + 1
+DAY = 1440
+# Minutes beyond this are no dates.
+FAR = 1 << 52
 
 
-def planned_times(flights: DataFrame) -> DataFrame:
+def planned_times(flights: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each distinct flight with its planned departure and arrival, in minutes since 1970.
 
     Cancelled flights and those without a valid departure time are left out.
     """
     hour, minute = F.floor(F.col("crs_dep_time") / 100), F.col("crs_dep_time") % 100
     valid = F.col("crs_dep_time").between(0, 2359) & (minute < 60) & ~F.coalesce("cancelled", F.lit(False))
-    departs = F.unix_date("flight_date").cast("long") * 1440 + hour * 60 + minute
+    departs = F.unix_date("flight_date").cast("long") * DAY + hour * 60 + minute
     number = lambda c: F.when(~F.isnan(c), F.col(c))
-    return flights.dropDuplicates().where(valid).select(
+    return gather_repeats(flights, rows_per_task).dropDuplicates().where(valid).select(
         "origin",
         "dest",
         _month().alias("month"),
@@ -180,35 +184,60 @@ def planned_times(flights: DataFrame) -> DataFrame:
     )
 
 
-def connections(flights: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+def _met_and_missed(moves: pd.DataFrame) -> pd.DataFrame:
+    """Connections and missed ones per airport and month, among the arrivals and departures of some airports' days."""
+    airport = pd.factorize(moves["airport"])[0].astype("int64")
+    begin = moves["first"].min()
+    width = moves["last"].max() - begin + 1
+    first, last = (airport * width + (moves[c] - begin).to_numpy() for c in ("first", "last"))
+    moment, leaves = moves["moment"].to_numpy(), moves["departing"].to_numpy(dtype=bool)
+    met, missed = points_in_ranges(first[leaves], moment[leaves], first[~leaves], last[~leaves], moment[~leaves])
+    arrivals = moves.loc[~leaves, ["airport", "month"]].assign(connections=met, missed=missed)
+    return arrivals.groupby(["airport", "month"], as_index=False).sum()
+
+
+def connections(flights: DataFrame, rows_per_piece: int = ROWS_PER_TASK) -> DataFrame:
     """Planned connections per arriving flight's airport and month, and how many were missed.
 
-    Flights with equal times at an airport are counted first and joined once, so
-    the number of pairs depends on the minutes of a day, not on the number of
-    flights. Each arrival meets the departures of the one or two time slots that
-    its connections can fall into. A hub's slots are split over several tasks.
+    No pairs of flights are built: the departures that an arrival meets, and the
+    earlier ones among them that it misses, are counted as points in ranges. So
+    the work grows with the flights, however many of them meet at a hub. The
+    days of all airports are dealt to pieces of about ``rows_per_piece`` flights.
     """
-    timed = planned_times(flights)
-    arrivals = (
-        timed.where(F.col("arr_delay").isNotNull() & F.col("arrives").isNotNull())
-        .groupBy(F.col("dest").alias("airport"), "month", "arrives", (F.col("arrives") + F.col("arr_delay")).alias("arrived"))
-        .agg(F.count(F.lit(1)).alias("incoming"))
+    timed = planned_times(flights, rows_per_piece)
+    departure = F.when(
+        F.col("dep_delay").isNotNull() & F.col("departs").isNotNull(),
+        F.struct(
+            F.col("origin").alias("airport"), F.lit(None).cast("string").alias("month"), F.lit(True).alias("departing"),
+            F.col("departs").alias("first"), F.col("departs").alias("last"),
+            (F.col("departs") + F.col("dep_delay")).alias("moment"),
+        ),
     )
-    slot = lambda minute: F.floor(minute / SLOT).cast("long")
-    slots = F.sequence(slot(F.col("arrives") + EARLIEST), slot(F.col("arrives") + LATEST))
-    departures = (
-        timed.where(F.col("dep_delay").isNotNull())
-        .groupBy(F.col("origin").alias("airport"), "departs", (F.col("departs") + F.col("dep_delay")).alias("departed"))
-        .agg(F.count(F.lit(1)).alias("outgoing"))
-        .withColumn("slot", slot(F.col("departs")))
+    arrival = F.when(
+        F.col("arr_delay").isNotNull() & (F.abs("arrives") < FAR),
+        F.struct(
+            F.col("dest").alias("airport"), "month", F.lit(False).alias("departing"),
+            F.ceil(F.col("arrives") + EARLIEST).alias("first"), F.floor(F.col("arrives") + LATEST).alias("last"),
+            (F.col("arrives") + F.col("arr_delay") + CHANGE).alias("moment"),
+        ),
     )
-    in_time = (F.col("departs") - F.col("arrives")).between(EARLIEST, LATEST)
-    pairs = split_join(
-        arrivals.withColumn("slot", F.explode(slots)), departures, ["airport", "slot"], in_time, rows_per_piece=rows_per_piece
+    moves = timed.select(F.explode(F.array(departure, arrival)).alias("m")).where("m IS NOT NULL").select("m.*")
+    # Connections after midnight are counted with the next day's departures.
+    day = lambda minute: F.floor(F.col(minute) / DAY)
+    placed = moves.where("airport IS NOT NULL").withColumn("day", F.explode(F.sequence(day("first"), day("last"))))
+    pieces = max(1, ceil(flights.count() / rows_per_piece))
+    dealt = placed.select(
+        F.pmod(F.xxhash64("airport", "day"), F.lit(pieces)).alias("piece"),
+        "airport",
+        "month",
+        "departing",
+        F.greatest("first", F.col("day") * DAY).alias("first"),
+        F.least("last", F.col("day") * DAY + DAY - 1).alias("last"),
+        "moment",
     )
-    both = F.col("incoming") * F.col("outgoing")
-    missed = F.when(F.col("departed") - F.col("arrived") < CHANGE, both).otherwise(0)
-    return pairs.groupBy("airport", "month").agg(F.sum(both).alias("connections"), F.sum(missed).alias("missed"))
+    counted = dealt.groupBy("piece").applyInPandas(_met_and_missed, "airport string, month string, connections long, missed long")
+    totals = counted.groupBy("airport", "month").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+    return totals.where("connections > 0")
 
 
 def missed_connections(spark: SparkSession, base: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dimflow.functions.counting import points_in_ranges
 from dimflow.operators.repeats import gather_repeats
 from dimflow.plans import flights
 from dimflow.sources.tables import read_table
@@ -72,6 +74,25 @@ def test_connections_do_not_depend_on_how_hubs_are_split(spark, small):
     assert {tuple(r) for r in flights.connections(table, rows_per_piece=3).collect()} == whole
 
 
+def test_connections_are_counted_without_pairs_of_flights(spark, small):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        flights.connections(read_table(spark, small, "flights")).explain()
+    assert "Exchange" in plan.getvalue() and "Join" not in plan.getvalue()
+
+
+@pytest.mark.parametrize("points, ranges", [(0, 3), (1, 5), (8, 0), (200, 300), (256, 99)])
+def test_points_in_ranges_equal_a_plain_count(points, ranges):
+    draw = np.random.default_rng(7).integers
+    x, y = draw(0, 50, points), draw(0, 30, points) * 1.0
+    first, below = draw(-5, 55, ranges), draw(-3, 35, ranges) * 1.0
+    last = first + draw(0, 20, ranges)
+    inside = (x >= first[:, None]) & (x <= last[:, None])
+    all_points, lower = points_in_ranges(x, y, first, last, below)
+    assert all_points.tolist() == inside.sum(axis=1).tolist()
+    assert lower.tolist() == (inside & (y < below[:, None])).sum(axis=1).tolist()
+
+
 def test_publishing_again_replaces_only_the_months_present(spark, small, tmp_path):
     export = read_table(spark, small, "flights")
     month = F.month("flight_date")
